@@ -4,7 +4,7 @@ Features stay in columns of their own until a vector is asked for. That keeps th
 lets distances compile to plain arithmetic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,15 +26,26 @@ def one_hot(index: Column, categories: int, drop_last: bool = True) -> Column:
     return F.slice(F.concat(zeros_before, F.array(F.lit(1.0)), zeros_after), 1, slots)
 
 
-def squared_distance(features: Sequence[str], point: Sequence[float]) -> Column:
-    """The squared Euclidean distance from the row's features to ``point``."""
-    terms = (
+def _squared_distance_sql(features: Sequence[str], point: Sequence[float]) -> str:
+    return " + ".join(
         f"pow({identifier(feature)} - {double_literal(coordinate)}, 2D)"
         for feature, coordinate in zip(features, point, strict=True)
     )
-    return F.expr(" + ".join(terms))
 
 
-def least_of(values: Sequence[Column]) -> Column:
-    """The least of one or more values, ignoring nulls."""
-    return F.least(*values) if len(values) > 1 else values[0]
+def nearest(
+    features: Sequence[str], points: Mapping[int, Sequence[float]]
+) -> tuple[Column, Column]:
+    """The key of the first of the points nearest to the row, and the squared distance to it.
+
+    Use the two in a projection, outside any condition or filter. There Spark gives each distance
+    a method of its own; elsewhere it generates a single one that is too long for the JIT compiler.
+    """
+    if not points:
+        return F.lit(None).cast("long"), F.lit(None).cast("double")
+    distances = ", ".join(_squared_distance_sql(features, point) for point in points.values())
+    least = f"least({distances})" if len(points) > 1 else distances
+    keys = [f"{key}L" for key in points]
+    key = f"element_at(array({', '.join(keys)}), int(array_position(array({distances}), {least})))"
+    # A key that can't be null keeps joins from pushing a null check, and so all this, into a filter.
+    return F.expr(f"coalesce({key}, {keys[0]})"), F.expr(least)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import least_of, squared_distance
+from kerbside.functions.vectors import nearest
 from kerbside.schema import TABLE_SCHEMAS
 from kerbside.sources.tables import collect_model, local_table
 
@@ -59,12 +59,7 @@ class Centers:
 
     def nearest(self) -> tuple[Column, Column]:
         """The id of a row's nearest center, ties to the lowest, and the squared distance to it."""
-        if not self.positions:
-            return F.lit(None).cast("long"), F.lit(None).cast("double")
-        distances = [squared_distance(self.features, point) for point in self.positions.values()]
-        least = least_of(distances)
-        place = F.array_position(F.array(*distances), least).cast("int")
-        return F.element_at(F.lit(list(self.positions)), place).cast("long"), least
+        return nearest(self.features, self.positions)
 
     def moved_to_means(self, totals: Mapping[int, Totals]) -> "Centers":
         """Each center at the mean of its rows; one without rows stays where it is."""
@@ -86,9 +81,8 @@ def assign(rows: DataFrame, centers: Centers) -> DataFrame:
 def assign_usable(flagged: DataFrame, centers: Centers, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and a ``cluster_id`` that is null where the row isn't ``usable``."""
     cluster_id, _ = centers.nearest()
-    return flagged.withColumn("cluster_id", cluster_id).select(
-        *keep, F.when(F.col("usable"), F.col("cluster_id")).alias("cluster_id")
-    )
+    null_unless_usable = F.when(F.col("usable"), 0)
+    return flagged.select(*keep, (cluster_id + null_unless_usable).alias("cluster_id"))
 
 
 def weighted_cost() -> Column:

@@ -2,47 +2,51 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import squared_distance, vector
+from kerbside.functions.vectors import vector
+from kerbside.operators import point_tasks
 from kerbside.operators.centers import Centers, Totals, assign
 from kerbside.operators.dictionary import field_values
 from kerbside.operators.features import count_distinct_rows
+from kerbside.operators.lloyd import cluster_totals, sum_by_cluster
 from kerbside.operators.ranking import top_per_group
 from kerbside.sources.scratch import materialize
+from kerbside.sources.tables import local_table
 
 
-def silhouettes(points: DataFrame, centers: Centers, totals: Mapping[int, Totals]) -> DataFrame:
-    """Each non-empty cluster's ``row_count`` and mean ``silhouette``; null if it is the only one.
+def silhouettes(
+    points: DataFrame, centers: Centers, totals: Mapping[int, Totals]
+) -> dict[int, float | None]:
+    """The mean silhouette of each non-empty cluster's rows; None if it is the only such cluster.
 
-    ``totals`` are the clusters' totals over the same points. A row's mean squared distance to the
-    rows of a cluster equals its squared distance to their mean plus their variance, so the exact
-    score needs no pairs of rows.
+    Distances are squared, so the exact score follows from the clusters' ``totals`` over the same
+    points, in one pass and without any pairs of rows.
     """
-    by_cluster = assign(points, centers)
-    score = F.lit(None).cast("double")
-    if len(totals) > 1:
-        own, others = [], []
-        for cluster_id, total in totals.items():
-            off_center = math.dist(total.mean, centers.positions[cluster_id]) ** 2
-            variance = max(total.cost / total.rows - off_center, 0.0)
-            mean_distance = squared_distance(centers.features, total.mean) + variance
-            inside = F.col("cluster_id") == cluster_id
-            # The row itself is left out of its own cluster's mean; if it is alone, there is none.
-            leave_out = total.rows / (total.rows - 1) if total.rows > 1 else None
-            own.append(F.when(inside, mean_distance * F.lit(leave_out)))
-            others.append(F.when(~inside, mean_distance))
-        by_cluster = by_cluster.select(
-            "cluster_id", "row_count", F.coalesce(*own).alias("a"), F.least(*others).alias("b")
-        )
-        ratio = F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b"))
-        score = F.coalesce(ratio, F.lit(0.0))
-    return by_cluster.groupBy("cluster_id").agg(
-        F.sum("row_count").alias("row_count"),
-        (F.sum(score * F.col("row_count")) / F.sum("row_count")).alias("silhouette"),
-    )
+    if len(totals) < 2:
+        return dict.fromkeys(totals)
+    means = centers.moved_to_means(totals).positions
+    sizes, variances = np.zeros(len(means)), np.full(len(means), np.inf)
+    for place, (cluster_id, center) in enumerate(centers.positions.items()):
+        if total := totals.get(cluster_id):
+            sizes[place] = total.rows
+            variances[place] = max(total.cost / total.rows - math.dist(total.mean, center) ** 2, 0)
+    measure = partial(point_tasks.silhouette, np.array([list(means.values())]), variances, sizes)
+    scores = sum_by_cluster(points, F.lit(""), {"": centers}, measure, width=1)
+    return {cluster_id: score / rows for _, cluster_id, rows, (score,) in scores}
+
+
+def silhouette_table(points: DataFrame, centers: Centers) -> DataFrame:
+    """Each non-empty cluster's ``row_count`` and mean ``silhouette``."""
+    totals = cluster_totals(points, centers)
+    scores = silhouettes(points, centers, totals)
+    rows = ((cluster_id, totals[cluster_id].rows, score) for cluster_id, score in scores.items())
+    schema = "cluster_id bigint, row_count bigint, silhouette double"
+    return local_table(points.sparkSession, rows, schema)
 
 
 def with_shares(clusters: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ def leaf_rules(codes: DataFrame, forests: TaskForests) -> DataFrame:
             if not node.children
         ),
         "forest string, tree_no bigint, node_no bigint, "
-        "conditions array<struct<feature: string, comparison: string, threshold: double>>, vote int",
+        "conditions array<struct<feature: string, comparison: string, threshold: double>>, "
+        "vote int",
     )
     vote, positives = F.col("vote"), F.col("positives")
     correct = F.when(vote == 1, positives).when(vote == 0, F.col("row_count") - positives)

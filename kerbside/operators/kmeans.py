@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from statistics import fmean
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import rows_where
@@ -53,6 +54,8 @@ def fit_model(
         initMode=settings.start,
         seed=settings.seed,
         weightCol="row_count",
+        # The block solver fails when the start finds fewer than k distinct centers.
+        solver="row",
     )
     model = estimator.fit(vectors)
     if len(model.clusterCenters()) < min(settings.k, points.rows):
@@ -87,8 +90,8 @@ def compare_cluster_counts(
         centers = fit_centers(points, features, KMeansSettings(k, _UNTIL_SETTLED, seed=seed))
         totals = cluster_totals(points.frame, centers)
         scores = silhouettes(points.frame, centers, totals)
-        overall = F.sum(F.col("silhouette") * F.col("row_count")) / F.sum("row_count")
-        return list(describe(centers, totals)), scores.agg(overall).first()[0]
+        overall = fmean(scores.values(), [totals[cluster_id].rows for cluster_id in scores])
+        return list(describe(centers, totals)), overall
 
     counts = sorted(k for k in counts if k <= points.rows)
     results = dict(zip(counts, map_concurrently(spark, evaluate, counts)))

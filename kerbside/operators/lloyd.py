@@ -6,18 +6,21 @@ large group is shared among as many tasks as it needs. The pass uses NumPy on Ar
 because an expression would have to be compiled anew for the centers of every iteration.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators import point_tasks
 from kerbside.operators.centers import Centers, Totals
 
+# The tasks' code travels with them, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(point_tasks)
+
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
@@ -41,54 +44,39 @@ class Fit(NamedTuple):
         return Fit(moved, 0 if settled else self.iterations_left - 1)
 
 
-def _partial_totals(groups: list[str], positions: np.ndarray, columns: list[str]):
-    """A task that sums its points by cell, which is a group's number times k plus a cluster's.
+def sum_by_cluster(
+    points: DataFrame, group: Column, centers: Mapping[str, Centers], measure: Callable, width: int
+) -> Iterator[tuple[str, int, int, list[float]]]:
+    """One pass: ``(group, cluster_id, rows, sums)`` for each non-empty cluster of each group.
 
-    ``positions`` has the shape (groups, k, features). The function refers to nothing in this
-    package, so the executors need no copy of it.
+    ``group`` is a text column; points of groups without centers are ignored. All groups have the
+    same features and cluster ids. ``measure``, from ``point_tasks``, gives ``width`` values a row.
     """
-    _, clusters, width = positions.shape
-    cells = len(groups) * clusters
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(columns), cells))
-        for batch in batches:
-            numbers = pc.index_in(batch.column(0), pa.array(groups, batch.column(0).type))
-            weight, *features = (c.to_numpy() for c in batch.filter(numbers.is_valid()).columns[1:])
-            group = numbers.drop_null().to_numpy()
-            distances = np.zeros((len(group), clusters))
-            for axis in range(width):
-                distances += (features[axis][:, None] - positions[group, :, axis]) ** 2
-            cell = group * clusters + distances.argmin(axis=1)
-            for total, values in zip(totals, (1.0, distances.min(axis=1), *features)):
-                total += np.bincount(cell, weight * values, cells)
-        filled = np.flatnonzero(totals[0])
-        yield pa.record_batch([filled, *totals[:, filled]], ["cell", *columns])
-
-    return task
-
-
-def group_totals(
-    points: DataFrame, group: Column, centers: Mapping[str, Centers]
-) -> dict[str, dict[int, Totals]]:
-    """The totals of each group's non-empty clusters; points of other groups are ignored.
-
-    ``group`` is a text column. Every group has the same features and cluster ids.
-    """
-    totals = defaultdict(dict)
     first = next(iter(centers.values()), None)
     if first is None or not first.positions:
-        return totals
+        return
     groups, cluster_ids = list(centers), list(first.positions)
     positions = np.array([list(each.positions.values()) for each in centers.values()])
-    columns = ["rows", "cost", *(f"sum_{axis}" for axis in range(len(first.features)))]
+    columns = [f"sum_{number}" for number in range(width + 1)]
     partials = points.select(group.alias("group"), "row_count", *first.features).mapInArrow(
-        _partial_totals(groups, positions, columns),
+        partial(point_tasks.sum_by_cell, groups, positions, measure),
         ", ".join(["cell long", *(f"{name} double" for name in columns)]),
     )
-    for cell, rows, cost, *sums in partials.groupBy("cell").sum(*columns).collect():
+    for cell, rows, *sums in partials.groupBy("cell").sum(*columns).collect():
         number, place = divmod(cell, len(cluster_ids))
-        totals[groups[number]][cluster_ids[place]] = Totals(int(rows), cost, sums)
+        yield groups[number], cluster_ids[place], int(rows), sums
+
+
+def group_totals(
+    points: DataFrame, group: Column, centers: Mapping[str, Centers]
+) -> dict[str, dict[int, Totals]]:
+    """The totals of each group's non-empty clusters."""
+    width = 1 + max((len(each.features) for each in centers.values()), default=0)
+    totals = {name: {} for name in centers}
+    for name, cluster_id, rows, (cost, *sums) in sum_by_cluster(
+        points, group, centers, point_tasks.totals, width
+    ):
+        totals[name][cluster_id] = Totals(rows, cost, sums)
     return totals
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.limits import BROADCAST_BYTES
-from kerbside.sources.sizing import Measured, row_bytes
+from kerbside.sources.sizing import Measured, row_bytes_sql
 
 
 def look_up(rows: DataFrame, key: Column, entries: Measured, name: str, row_key: str) -> DataFrame:
@@ -49,7 +49,7 @@ def _frequency_threshold(table: DataFrame) -> int:
     copies of the largest entry that fit the limit therefore bounds the broadcast.
     """
     limit = BROADCAST_BYTES.get(table.sparkSession)
-    size = row_bytes(table.schema)
+    size = F.expr(row_bytes_sql(table.schema))
     total_size, largest, total_rows = table.agg(
         F.sum(size), F.max(size), F.sum("entry_rows")
     ).first()

@@ -59,18 +59,11 @@ def estimate_frequent(records: DataFrame, fields: Sequence[str], share: float) -
             ),
         )
     )
-    merged = lanes.agg(
-        F.sum("total_rows").alias("total_rows"),
-        *(
-            F.expr(
-                f"approx_top_k_estimate(approx_top_k_combine({identifier(name)}, {tracked}), "
-                f"{most_reported})"
-            ).alias(name)
-            for name in fields
-        ),
-    )
+    candidates = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most_reported})"
     return (
-        merged.unpivot(["total_rows"], list(fields), "field", "candidates")
+        lanes.unpivot(["total_rows"], list(fields), "field", "sketch")
+        .groupBy("field")
+        .agg(F.sum("total_rows").alias("total_rows"), F.expr(candidates).alias("candidates"))
         .select("field", "total_rows", F.inline("candidates").alias("value", "count_estimate"))
         .where(F.col("count_estimate") >= 0.75 * share * F.col("total_rows"))
         .drop("total_rows")

@@ -71,7 +71,7 @@ class VersionedTable:
         return base.join(changed, "row_id", "left_anti").unionByName(winners)
 
     def changes_from(self, delivered: Measured) -> DataFrame:
-        """What a delivery that isn't committed yet does to its records: ``(row_id, before, after)``.
+        """What a delivery, not yet committed, does to its records: ``(row_id, before, after)``.
 
         ``before`` is null for a new record, and equals ``after`` if the delivered version is stale.
         """

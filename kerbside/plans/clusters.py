@@ -10,12 +10,11 @@ from kerbside.operators.cluster_quality import (
     commonest_combinations,
     farthest_rows,
     profile_values,
-    silhouettes,
+    silhouette_table,
     with_shares,
 )
 from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import count_distinct_rows
-from kerbside.operators.lloyd import cluster_totals
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.sketches import estimate_percentiles
 from kerbside.presets import BASE16, REPORT_FIELDS
@@ -71,10 +70,9 @@ def cluster_outliers(spark: SparkSession, data_dir: str, count: int = 100) -> Da
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored cluster is separated from the others, over all its records."""
-    centers = stored_centers(spark, data_dir)
     codes = usable_codes(read_table(spark, data_dir, "stops"))
     points = materialize(count_distinct_rows(codes, BASE16)).frame
-    return silhouettes(points, centers, cluster_totals(points, centers))
+    return silhouette_table(points, stored_centers(spark, data_dir))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

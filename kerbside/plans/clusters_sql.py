@@ -74,7 +74,8 @@ FROM counts QUALIFY place <= 10
 OUTLIERS = f"""
 WITH {_ASSIGNED_CTE}
 SELECT cluster_id,
-    row_number() OVER (PARTITION BY cluster_id ORDER BY squared_distance DESC, row_id)::INT AS place,
+    row_number() OVER (PARTITION BY cluster_id ORDER BY squared_distance DESC, row_id)::INT
+        AS place,
     row_id, squared_distance, {list(BASE16)}[list_position(gaps, list_max(gaps))] AS main_feature
 FROM assigned QUALIFY place <= 100
 """

@@ -46,12 +46,9 @@ SELECT update_id, row_id, {", ".join(INDEX_COLUMNS)},
 FROM indexed
 """
 
-DECODED_INDICES = f"""
-WITH {INDEXED_STOPS_CTES}
-SELECT row_id,
-    {", ".join(f"{name}_index, coalesce({name}, '') AS {name}_decoded" for name in DICTIONARY_FIELDS)}
-FROM indexed
-"""
+_DECODED = [f"{name}_index, coalesce({name}, '') AS {name}_decoded" for name in DICTIONARY_FIELDS]
+
+DECODED_INDICES = f"WITH {INDEXED_STOPS_CTES} SELECT row_id, {', '.join(_DECODED)} FROM indexed"
 
 EXTENDED_DICTIONARIES = f"""
 WITH {MESSAGES_CTE}, {dictionaries_cte("stops")},
@@ -60,7 +57,8 @@ delivered AS (
     FROM ({field_values("messages", DICTIONARY_FIELDS)}) GROUP BY field, value
 )
 SELECT field, value,
-    row_number() OVER (PARTITION BY field ORDER BY idx NULLS LAST, new_count DESC, value) - 1 AS idx,
+    row_number() OVER (PARTITION BY field ORDER BY idx NULLS LAST, new_count DESC, value) - 1
+        AS idx,
     coalesce(row_count, 0) AS old_count, coalesce(new_count, 0) AS new_count
 FROM dictionaries FULL JOIN delivered USING (field, value)
 """

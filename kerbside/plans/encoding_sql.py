@@ -21,7 +21,8 @@ CODES = {
         WHEN 'OTHER' THEN 3 WHEN 'No' THEN 4 WHEN 'NATIVE AMERICAN' THEN 5 WHEN 'HISPANIC' THEN 6
         ELSE -1 END""",
     "gender": "CASE gender WHEN 'M' THEN 0 WHEN 'F' THEN 1 ELSE -1 END",
-    "violation_type": "CASE violation_type WHEN 'Citation' THEN 0 WHEN 'Warning' THEN 1 ELSE -1 END",
+    "violation_type": """CASE violation_type WHEN 'Citation' THEN 0 WHEN 'Warning' THEN 1
+        ELSE -1 END""",
     **{name: f"CASE {name} WHEN 'No' THEN 0 WHEN 'Yes' THEN 1 ELSE -1 END" for name in FLAG_FIELDS},
 }
 _CODE_COLUMNS = ", ".join(f"{code} AS {name}" for name, code in CODES.items())

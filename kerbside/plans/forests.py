@@ -29,7 +29,7 @@ def forest_vote_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forest's success rate and confusion counts, beside always guessing the commoner label."""
+    """Each forest's success rate and confusion counts, beside guessing the commoner label."""
     forests = stored_forests(spark, data_dir)
     return forest_evaluation.confusion_counts(_codes(spark, data_dir), forests)
 

@@ -60,5 +60,5 @@ def materialize(frame: DataFrame) -> Measured:
     """Compute a table once, measuring it on the way, and return it as read back from scratch."""
     spark = frame.sparkSession
     path, observation = scratch_path(spark, "table"), Observation()
-    frame.observe(observation, size_metrics(frame.schema).alias("table")).write.parquet(path)
+    frame.observe(observation, size_metrics("table", frame.schema)).write.parquet(path)
     return Measured(spark.read.schema(frame.schema).parquet(path), *observation.get["table"])

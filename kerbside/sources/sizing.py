@@ -37,7 +37,7 @@ class Measured:
         return Measured(frame, self.rows + other.rows, self.size + other.size)
 
 
-def row_bytes(schema: StructType) -> Column:
+def row_bytes_sql(schema: StructType) -> str:
     """The bytes that a row of scalars, texts and arrays of numbers takes in memory."""
     terms = [f"{WORD_BYTES * (len(schema) + 1)}L"]
     for field in schema:
@@ -46,11 +46,10 @@ def row_bytes(schema: StructType) -> Column:
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"{WORD_BYTES}L * coalesce(array_size({name}), 0)")
-    return F.expr(" + ".join(terms))
+    return " + ".join(terms)
 
 
-def size_metrics(schema: StructType, selected: Column | None = None) -> Column:
-    """Aggregate: the ``rows`` and ``size`` of a table, or of its ``selected`` rows."""
-    size = row_bytes(schema) if selected is None else F.when(selected, row_bytes(schema))
-    rows = F.count(F.lit(1)) if selected is None else F.count_if(selected)
-    return F.struct(rows.alias("rows"), F.coalesce(F.sum(size), F.lit(0)).alias("size"))
+def size_metrics(name: str, schema: StructType, selected: str = "true") -> Column:
+    """Aggregate: a struct of the rows and bytes for which the SQL condition ``selected`` holds."""
+    size = f"coalesce(sum(if({selected}, {row_bytes_sql(schema)}, 0)), 0)"
+    return F.expr(f"struct(count_if({selected}), {size}) AS {identifier(name)}")

@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.errors import StoreConflictError
+from kerbside.functions.sql_text import identifier, string_literal
 from kerbside.sources.filesystem import Folder, unique_name
 from kerbside.sources.scratch import scratch_path
 from kerbside.sources.sizing import Measured, size_metrics
@@ -182,27 +182,24 @@ class Commit:
             table: StructType([frame.schema[name] for name in names])
             for table, names in columns.items()
         }
-        observation, destination = Observation(), F.col("output")
-        sizes = [
-            size_metrics(schema, destination == table).alias(table)
-            for table, schema in schemas.items()
-        ]
-        kept = [
-            F.when(destination.isin(owners), F.col(name)).alias(name)
-            for name in frame.columns
-            if (owners := [table for table, names in columns.items() if name in names])
-        ]
-        folder = _new_folder("_and_".join(columns))
-        routed = frame.withColumn("output", route).select(destination, *kept)
-        routed.observe(observation, *sizes).write.partitionBy("output").parquet(
-            self.store.path(folder)
-        )
+        selected = {table: f"output = {string_literal(table)}" for table in columns}
+        kept = []
+        for name in frame.columns:
+            wanted = " OR ".join(selected[table] for table in columns if name in columns[table])
+            if wanted:
+                kept.append(f"if({wanted}, {identifier(name)}, NULL) AS {identifier(name)}")
+
+        folder, observation = _new_folder("_and_".join(columns)), Observation()
+        sizes = (size_metrics(table, schemas[table], selected[table]) for table in columns)
+        routed = frame.withColumn("output", route).selectExpr("output", *kept)
+        writer = routed.observe(observation, *sizes).write.partitionBy("output")
+        writer.parquet(self.store.path(folder))
         for table, size in observation.get.items():
             self._extend(table, schemas[table], Segment(f"{folder}/output={table}", *size))
 
     def _write_segment(self, table: str, frame: DataFrame) -> Segment:
         folder, observation = _new_folder(table), Observation()
-        observed = frame.observe(observation, size_metrics(frame.schema).alias("table"))
+        observed = frame.observe(observation, size_metrics("table", frame.schema))
         observed.write.parquet(self.store.path(folder))
         return Segment(folder, *observation.get["table"])
 

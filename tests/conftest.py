@@ -70,3 +70,14 @@ def tight_limits(spark):
     yield
     for limit in settings:
         spark.conf.unset(limit.setting)
+
+
+@pytest.fixture
+def plain_shuffles(spark):
+    """Keep Spark from broadcasting or rebalancing of its own accord."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
