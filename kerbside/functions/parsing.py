@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from kerbside.schema import FILE_FIELDS, RECORD_FIELDS
 
+# A quoted or a plain CSV field. Possessive quantifiers keep matching linear and off the stack.
+_CSV_FIELD = '(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout(ABC):
@@ -26,7 +29,11 @@ class Layout(ABC):
 
     @abstractmethod
     def split(self, line: Column) -> Column:
-        """The line's fields as an array, or null if the line can't be split."""
+        """An array whose first ``field_count`` elements are the line's fields."""
+
+    @abstractmethod
+    def field_count(self, line: Column, fields: Column) -> Column:
+        """The number of fields of a line that ``split`` gave; null if it isn't of this format."""
 
     def reject_reason(self, field_count: Column) -> Column:
         """Why a line with that many fields is no record; null if it is one."""
@@ -51,10 +58,13 @@ class ExportLayout(Layout):
             raise ValueError(f"the delimiter must be one character, not {self.delimiter!r}")
 
     def split(self, line: Column) -> Column:
-        body_length = F.length(line) - self.suffix_length
-        body = F.rtrim(F.left(line, body_length), F.lit(self.delimiter))
-        fields = F.split(body, re.escape(self.delimiter))
-        return F.when(body != "", fields).when(body_length >= 0, F.array())
+        body = F.left(line, F.length(line) - self.suffix_length)
+        return F.split(F.rtrim(body, F.lit(self.delimiter)), re.escape(self.delimiter))
+
+    def field_count(self, line: Column, fields: Column) -> Column:
+        has_fields = F.element_at(fields, -1) != ""
+        has_suffix = F.length(line) >= self.suffix_length
+        return F.when(has_fields, F.array_size(fields)).when(has_suffix, 0)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,14 +77,13 @@ class QuotedCsvLayout(Layout):
     unsplittable_reason = "malformed_quotes"
 
     def split(self, line: Column) -> Column:
-        # Possessive quantifiers keep the match linear and off the stack, however long the field.
-        field = '"(?:[^"]++|"")*+"|[^",]*+'
-        terminated = F.concat(line, F.lit(","))
-        # With the quoting known to be sound, a line feed can stand for each separating comma.
-        separated = F.regexp_replace(terminated, r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),', "$1$2\n")
-        unquoted = F.replace(separated, F.lit('""'), F.lit('"'))
-        fields = F.split(F.left(unquoted, F.length(unquoted) - 1), "\n")
-        return F.when(terminated.rlike(rf"^(?:(?:{field}),)++\z"), fields)
+        # No line holds a line feed, so one can stand for each comma that ends a field.
+        separated = F.regexp_replace(F.concat(line, F.lit(",")), rf"\G{_CSV_FIELD},", "$1$2\n")
+        return F.split(F.replace(separated, F.lit('""'), F.lit('"')), "\n")
+
+    def field_count(self, line: Column, fields: Column) -> Column:
+        # Splitting stops at the first malformed field, and leaves the rest as the last element.
+        return F.when(F.element_at(fields, -1) == "", F.array_size(fields) - 1)
 
 
 EXPORT = ExportLayout()

@@ -26,6 +26,15 @@ def one_hot(index: Column, categories: int, drop_last: bool = True) -> Column:
     return F.slice(F.concat(zeros_before, F.array(F.lit(1.0)), zeros_after), 1, slots)
 
 
+def point_of(key: str, points: Mapping[int, Sequence[float]]) -> Column:
+    """The point whose key is in the given column, as an ``array<double>``."""
+    entries = ", ".join(
+        f"{number}L, array({', '.join(map(double_literal, point))})"
+        for number, point in points.items()
+    )
+    return F.expr(f"CAST(map({entries}) AS map<bigint, array<double>>)[{identifier(key)}]")
+
+
 def _squared_distance_sql(features: Sequence[str], point: Sequence[float]) -> str:
     return " + ".join(
         f"pow({identifier(feature)} - {double_literal(coordinate)}, 2D)"
@@ -45,7 +54,7 @@ def nearest(
         return F.lit(None).cast("long"), F.lit(None).cast("double")
     distances = ", ".join(_squared_distance_sql(features, point) for point in points.values())
     least = f"least({distances})" if len(points) > 1 else distances
-    keys = [f"{key}L" for key in points]
-    key = f"element_at(array({', '.join(keys)}), int(array_position(array({distances}), {least})))"
-    # A key that can't be null keeps joins from pushing a null check, and so all this, into a filter.
-    return F.expr(f"coalesce({key}, {keys[0]})"), F.expr(least)
+    keys = ", ".join(f"{key}L" for key in points)
+    place = f"int(array_position(array({distances}), {least}))"
+    # A key that can't be null keeps a later join from copying all this into a null filter.
+    return F.expr(f"coalesce(element_at(array({keys}), {place}), 0)"), F.expr(least)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import nearest
+from kerbside.functions.vectors import nearest, point_of
 from kerbside.schema import TABLE_SCHEMAS
 from kerbside.sources.tables import collect_model, local_table
 
@@ -61,6 +61,10 @@ class Centers:
         """The id of a row's nearest center, ties to the lowest, and the squared distance to it."""
         return nearest(self.features, self.positions)
 
+    def position_of(self, cluster_id: str) -> Column:
+        """The center of the cluster that the column names."""
+        return point_of(cluster_id, self.positions)
+
     def moved_to_means(self, totals: Mapping[int, Totals]) -> "Centers":
         """Each center at the mean of its rows; one without rows stays where it is."""
         means = {cluster_id: total.mean for cluster_id, total in totals.items()}
@@ -85,20 +89,15 @@ def assign_usable(flagged: DataFrame, centers: Centers, keep: Sequence[str]) ->
     return flagged.select(*keep, (cluster_id + null_unless_usable).alias("cluster_id"))
 
 
-def weighted_cost() -> Column:
-    """Aggregate: the summed squared distance of assigned points to their centers."""
-    return F.sum(F.col("squared_distance") * F.col("row_count"))
-
-
 def summarize_clusters(points: DataFrame, centers: Centers, sums: Sequence[str] = ()) -> DataFrame:
     """One row per center, empty or not: ``(cluster_id, center, row_count, cost, *sums)``."""
-    totals = (
+    every_cluster = centers.to_table(points.sparkSession).select("cluster_id")
+    totals = ["row_count", "cost", *sums]
+    return (
         assign(points, centers)
+        .withColumn("cost", F.col("squared_distance") * F.col("row_count"))
+        .unionByName(every_cluster, allowMissingColumns=True)
         .groupBy("cluster_id")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            weighted_cost().alias("cost"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals))
+        .select("cluster_id", centers.position_of("cluster_id").alias("center"), *totals)
     )
-    return centers.to_table(points.sparkSession).join(totals, "cluster_id", "left").fillna(0)

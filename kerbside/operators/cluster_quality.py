@@ -58,6 +58,18 @@ def with_shares(clusters: DataFrame) -> DataFrame:
     return together.select(F.inline("clusters"), "all_rows").select(*clusters.columns, share)
 
 
+def centers_by_feature(clusters: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per cluster and feature: its ``center``, and the ``overall`` mean of the centers.
+
+    That mean is weighted by the clusters' rows, so for a settled fit it is the mean of all rows.
+    """
+    coordinates = F.explode(F.map_from_arrays(F.lit(list(features)), "center"))
+    of_feature, rows = Window.partitionBy("feature"), F.col("row_count")
+    overall = F.sum(F.col("center") * rows).over(of_feature) / F.sum(rows).over(of_feature)
+    by_feature = clusters.select("cluster_id", rows, coordinates.alias("feature", "center"))
+    return by_feature.withColumn("overall", overall)
+
+
 def profile_values(assigned: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each text's ``share`` of each cluster, and its ``lift`` over its share of all rows."""
     values = field_values(assigned, fields, keep=["cluster_id"])
@@ -101,6 +113,6 @@ def farthest_rows(codes: DataFrame, centers: Centers, row_key: str, count: int)
     main_feature = F.element_at(F.lit(list(centers.features)), widest).alias("main_feature")
     return (
         top_per_group(candidates, "cluster_id", order, count)
-        .join(centers.to_table(codes.sparkSession), "cluster_id")
+        .withColumn("center", centers.position_of("cluster_id"))
         .select("cluster_id", "place", row_key, "squared_distance", main_feature)
     )

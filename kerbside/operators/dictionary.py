@@ -50,6 +50,15 @@ def _entries(dictionaries: Measured, field: str, key: Column, result: Column) ->
     return dictionaries.bounding(of_field.select(key, result, "row_count"))
 
 
+def _needed_by(records: DataFrame, fields: Sequence[str], indices: DataFrame) -> Measured:
+    """Dictionaries of just the records' own values, with their ``idx`` in ``indices`` or null.
+
+    The values are counted anew, because one may be frequent only in these records.
+    """
+    key = ["field", "value"]
+    return materialize(count_values(records, fields).join(indices.select(*key, "idx"), key, "left"))
+
+
 def index_records(
     records: DataFrame,
     dictionaries: Measured,
@@ -82,10 +91,7 @@ def index_new_records(
     If ``strict``, a value that the dictionaries lack raises ``UnseenValueError`` instead.
     """
     if strict or not dictionaries.fits_broadcast:
-        # Keep just the entries needed, counted anew: a value may be frequent only in these records.
-        indices = dictionaries.frame.select("field", "value", "idx")
-        needed = count_values(records, fields).join(indices, ["field", "value"], "left")
-        dictionaries = materialize(needed)
+        dictionaries = _needed_by(records, fields, dictionaries.frame)
     if strict and (unseen := dictionaries.frame.where(F.col("idx").isNull()).first()):
         raise UnseenValueError(f"the {unseen['field']} dictionary lacks {unseen['value']!r}")
 
@@ -155,20 +161,21 @@ def with_sorted_positions(records: DataFrame, fields: Sequence[str], row_key: st
     return records
 
 
-def with_list_positions(records: DataFrame, fields: Sequence[str], known: DataFrame) -> DataFrame:
+def with_list_positions(
+    records: DataFrame, fields: Sequence[str], known: DataFrame, row_key: str
+) -> DataFrame:
     """Add ``<field>_position``: the text's alphabetical place in a one-column list, or -1.
 
     The list's repeats, nulls and lone spaces are left out.
     """
-    entry = F.col("entry")
-    entries = materialize(
-        known.toDF("entry").where(entry != " ").distinct().withColumn("list", F.lit(0))
-    )
-    ranked = with_position(entries, "list", [entry], "position").drop("list")
-    positions = entries.bounding(ranked).for_join()
+    value = F.col("value")
+    distinct = known.toDF("value").where(value != " ").distinct()
+    listed = materialize(distinct.withColumn("field", F.explode(F.lit(list(fields)))))
+    ranked = with_position(listed, "field", [value], "idx")
+    positions = listed.bounding(ranked.withColumn("row_count", F.lit(0)))
+    if not positions.fits_broadcast:
+        positions = _needed_by(records, fields, ranked)
     for field in fields:
-        position = F.coalesce(F.col("position").cast("int"), F.lit(UNKNOWN))
-        records = records.join(positions, F.col(field) == entry, "left").select(
-            *records.columns, position.alias(f"{field}_position")
-        )
-    return records
+        entries = _entries(positions, field, value, F.col("idx").cast("int"))
+        records = look_up(records, F.col(field), entries, f"{field}_position", row_key)
+    return records.fillna(UNKNOWN, [f"{field}_position" for field in fields])

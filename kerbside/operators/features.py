@@ -73,7 +73,7 @@ def summarize_features(codes: DataFrame, features: Sequence[str]) -> DataFrame:
             F.lit(slot).alias("slot"),
             F.min(name).alias("min_code"),
             F.max(name).alias("max_code"),
-            F.avg(name).alias("mean"),
+            F.try_divide(F.sum(name), F.count("*")).alias("mean"),
             F.var_pop(name).alias("variance"),
         )
         for slot, name in enumerate(features)

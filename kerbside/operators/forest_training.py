@@ -27,6 +27,8 @@ from kerbside.sources.tables import collect_model
 # The most units into which the bootstrap divides the copies of one example.
 _BOOTSTRAP_UNITS = 16
 
+_EXAMPLES_PER_FILE = 10_000
+
 _TASK_FILE = "task.json"
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
@@ -126,7 +128,8 @@ def train_forest(
 
 def distinct_examples(codes: DataFrame, tasks: Sequence[Task], by: Sequence[str] = ()) -> DataFrame:
     """Collapse encoded records to a written table that can train and test the tasks."""
-    return materialize(count_distinct_rows(codes, [*by, *task_columns(tasks)])).frame
+    examples = count_distinct_rows(codes, [*by, *task_columns(tasks)])
+    return materialize(examples, _EXAMPLES_PER_FILE).frame
 
 
 def train_forests(

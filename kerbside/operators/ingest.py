@@ -49,9 +49,11 @@ def mark_table_headers(lines: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame, layout: Layout = EXPORT) -> DataFrame:
     """Add each line's ``fields``, its ``field_count`` and the ``reason`` to reject it, if any."""
+    # Filters can't be pushed through a generator, so each line is split only once.
+    split_once = F.explode(F.array(layout.split(F.col("line_text"))))
     return (
-        lines.withColumn("fields", layout.split(F.col("line_text")))
-        .withColumn("field_count", F.array_size("fields"))
+        lines.withColumn("fields", split_once)
+        .withColumn("field_count", layout.field_count(F.col("line_text"), F.col("fields")))
         .withColumn("reason", layout.reject_reason(F.col("field_count")))
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.sampling import held_out
 from kerbside.jobs.classification import (
     classified_records,
     classify_files,
@@ -11,10 +12,11 @@ from kerbside.jobs.classification import (
 from kerbside.jobs.loading import restore_archive
 from kerbside.operators.decision_tree import grow_tree
 from kerbside.operators.encode import usable_codes
+from kerbside.operators.forest_evaluation import confusion_counts
 from kerbside.operators.forest_training import distinct_examples, train_forests
 from kerbside.operators.forest_tuning import Size, cross_validate
 from kerbside.operators.forests import describe_forests, node_table
-from kerbside.presets import GENDER, INJURY, TASKS, Task
+from kerbside.presets import GENDER, HELD_OUT_SHARE, INJURY, SEED, TASKS, Task
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 
@@ -29,14 +31,22 @@ def classify_injury_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train an injury forest on 70% of the export files' records, and test it on the rest."""
-    return _classify(Store(spark, output), data_dir, INJURY)
+    return _classify(Store(spark, output, data_dir), data_dir, INJURY)
 
 
 def classify_gender_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train a gender forest on 70% of the export files' records, and test it on the rest."""
-    return _classify(Store(spark, output), data_dir, GENDER)
+    return _classify(Store(spark, output, data_dir), data_dir, GENDER)
+
+
+def forest_held_out_rates(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Train both forests on 70% of the stored records, and count their errors on the rest."""
+    for_testing = held_out("row_id", HELD_OUT_SHARE, seed)
+    records = read_table(spark, data_dir, "stops")
+    forests = train_forests(usable_codes(records.where(~for_testing)), TASKS)
+    return confusion_counts(usable_codes(records.where(for_testing)), forests)
 
 
 def injury_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> DataFrame:
@@ -48,7 +58,8 @@ def injury_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 4)
 def forest_model_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train both forests on all records, and store them as a node table for the scoring jobs."""
     forests = train_forests(usable_codes(read_table(spark, data_dir, "stops")), TASKS)
-    return Store(spark, output).write("forest_nodes", node_table(spark, forests.values())).frame
+    nodes = node_table(spark, forests.values())
+    return Store(spark, output, data_dir).write("forest_nodes", nodes).frame
 
 
 def forest_description_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +78,12 @@ def injury_forest_tuning(
     codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id"])
     sizes = [Size(trees, depth) for trees in (3, 15) for depth in (5, 10)]
     tuning = cross_validate(codes, INJURY, sizes, "row_id")
-    Store(spark, output).write("tuning_rates", tuning.rates)
+    Store(spark, output, data_dir).write("tuning_rates", tuning.rates)
     return tuning.predictions
 
 
 def score_new_stops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save an injury forest trained on the stored records, and score the new ones with it."""
-    store, records = Store(spark, output), read_table(spark, data_dir, "stops")
+    store, records = Store(spark, output, data_dir), read_table(spark, data_dir, "stops")
     save_forest(store, records, INJURY)
     return score_new_records(store, records, read_table(spark, data_dir, "stop_updates"), INJURY)

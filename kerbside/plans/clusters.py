@@ -41,7 +41,7 @@ def nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of each stored cluster, empty ones included, with their share and cost."""
-    points = count_distinct_rows(usable_codes(read_table(spark, data_dir, "stops")), BASE16)
+    points = usable_codes(read_table(spark, data_dir, "stops"), [F.lit(1).alias("row_count")])
     summary = summarize_clusters(points, stored_centers(spark, data_dir))
     return with_shares(summary).select("cluster_id", "row_count", "share", "cost")
 
@@ -87,7 +87,7 @@ def refresh_cluster_assignments(
 ) -> DataFrame:
     """Bring the stored assignments up to date with the delivery, and report what moved."""
     return refresh_assignments(
-        Store(spark, output),
+        Store(spark, output, data_dir),
         read_table(spark, data_dir, "stops"),
         read_table(spark, data_dir, "stop_updates"),
         stored_centers(spark, data_dir),

@@ -28,12 +28,13 @@ def _field_columns(*suffixes: str) -> list[str]:
 
 def dictionary_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the frequency dictionaries of the seven hand-typed fields."""
-    return store_dictionaries(Store(spark, output), read_table(spark, data_dir, "stops")).frame
+    store = Store(spark, output, data_dir)
+    return store_dictionaries(store, read_table(spark, data_dir, "stops")).frame
 
 
 def index_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the export files, fit dictionaries to them, and give every record its indices."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     load_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))
     index_loaded(store)
     return store.read("indexed_records").select(restored_file_id(), *_field_columns("", "_index"))
@@ -46,7 +47,8 @@ def dictionary_apply(
 
     A value that they lack gives a null index, or fails the run if ``strict``.
     """
-    dictionaries = store_dictionaries(Store(spark, output), read_table(spark, data_dir, "stops"))
+    store = Store(spark, output, data_dir)
+    dictionaries = store_dictionaries(store, read_table(spark, data_dir, "stops"))
     updates = read_table(spark, data_dir, "stop_updates")
     messages = updates.select("update_id", "row_id", *DICTIONARY_FIELDS).distinct()
     indexed = index_new_records(messages, dictionaries, "update_id", strict=strict)
@@ -55,7 +57,7 @@ def dictionary_apply(
 
 def dictionary_invert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the records as indices alone, then recover their text from the dictionaries."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     texts = read_table(spark, data_dir, "stops").select("row_id", *DICTIONARY_FIELDS)
     dictionaries = store_dictionaries(store, texts)
     indices = index_records(texts, dictionaries, "row_id").drop(*DICTIONARY_FIELDS)
@@ -65,7 +67,7 @@ def dictionary_invert(spark: SparkSession, data_dir: str, output: str | None = N
 
 def dictionary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered values into the stored dictionaries, changing no index in use."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     store_dictionaries(store, read_table(spark, data_dir, "stops"))
     extended = extend_stored_dictionaries(store, read_table(spark, data_dir, "stop_updates"))
     return extended.frame.withColumnRenamed("row_count", "old_count")
@@ -85,7 +87,7 @@ def state_list_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["state", "driver_state", "dl_state"]
     states = read_table(spark, data_dir, "stops").select("row_id", *fields)
     known = read_table(spark, data_dir, "state_list")
-    return with_list_positions(states, fields, known).drop(*fields)
+    return with_list_positions(states, fields, known, "row_id").drop(*fields)
 
 
 def sorted_position_codes(spark: SparkSession, data_dir: str) -> DataFrame:

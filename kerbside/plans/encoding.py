@@ -15,7 +15,7 @@ from kerbside.sources.tables import read_table
 def encode_stops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the 17 integer codes of every record; a field that can't be read is null."""
     encoded = encode(read_table(spark, data_dir, "stops"), ["row_id"])
-    return Store(spark, output).write("encoded_stops", encoded).frame
+    return Store(spark, output, data_dir).write("encoded_stops", encoded).frame
 
 
 def encoding_failures(
@@ -23,7 +23,7 @@ def encoding_failures(
 ) -> DataFrame:
     """Quarantine each unreadable time, vehicle type and year; if ``strict``, then fail on any."""
     failures = find_failures(read_table(spark, data_dir, "stops"), ["row_id"])
-    quarantine = Store(spark, output).write("encoding_failures", failures).frame
+    quarantine = Store(spark, output, data_dir).write("encoding_failures", failures).frame
     if strict:
         refuse_failures(quarantine)
     return quarantine

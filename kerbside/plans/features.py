@@ -30,7 +30,7 @@ from kerbside.sources.tables import read_table
 
 def feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the three feature vectors of each usable record, and quarantine the other records."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     records = read_table(spark, data_dir, "stops").select("row_id", *CODEBOOK)
     vectors = {name: vector(features) for name, features in FEATURE_SETS.items()}
     store_features(store, records, [F.col("row_id")], vectors)
@@ -51,7 +51,7 @@ def wide_feature_vectors(
     """Store each usable record's base16 and seven dictionary indices as a single vector."""
     codes = wide_codes(read_table(spark, data_dir, "stops"), "row_id")
     vectors = codes.select("row_id", vector(WIDE23).alias("features"))
-    return Store(spark, output).write("wide_features", vectors).frame
+    return Store(spark, output, data_dir).write("wide_features", vectors).frame
 
 
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def train_test_split(
     spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Store about 70% of the usable records for training and the rest for testing, repeatably."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id"])
     store_split(store, codes, "row_id", seed=seed)
     training = store.read("training_set").select("row_id", F.lit(False).alias("held_out"))

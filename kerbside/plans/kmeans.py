@@ -14,6 +14,7 @@ from kerbside.jobs.clustering import (
 from kerbside.jobs.encoding import report_text
 from kerbside.jobs.loading import restore_archive
 from kerbside.operators.centers import summarize_clusters
+from kerbside.operators.cluster_quality import centers_by_feature
 from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import count_distinct_rows, wide_codes
 from kerbside.operators.kmeans import (
@@ -37,7 +38,7 @@ def _base_points(spark: SparkSession, data_dir: str) -> Measured:
 
 def cluster_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: load the export files, store dictionaries, and fit two clusters."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     return cluster_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))
 
 
@@ -46,25 +47,32 @@ def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None
 
     The centers and the size of each cluster are stored beside the report, as ``centers``.
     """
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id", report_text()])
     store_report(store, codes, store_clusters(store, codes), "row_id")
     return store.read("cluster_report")
 
 
+def cluster_center_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit two clusters and list their centers by feature name, beside the mean of all records."""
+    points = _base_points(spark, data_dir)
+    return centers_by_feature(summarize_clusters(points.frame, fit_centers(points, BASE16)), BASE16)
+
+
 def kmeans_from_given_centers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Refit from the stored centers, so that cluster numbers keep their meaning; resumable."""
     codes = usable_codes(read_table(spark, data_dir, "stops"))
-    return refit_centers(Store(spark, output), codes, stored_centers(spark, data_dir))
+    return refit_centers(Store(spark, output, data_dir), codes, stored_centers(spark, data_dir))
 
 
 def kmeans_per_district(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the stored clusters for each district, to compare how the groups differ by place."""
     district = text_of("district").alias("district")
     codes = usable_codes(read_table(spark, data_dir, "stops"), [district])
-    return refit_per_group(Store(spark, output), codes, "district", stored_centers(spark, data_dir))
+    store = Store(spark, output, data_dir)
+    return refit_per_group(store, codes, "district", stored_centers(spark, data_dir))
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +111,5 @@ def kmeans_start_stability(
         .select(F.posexplode(F.array("center_0", "center_1")).alias("cluster_id", "center"))
         .withColumn("cluster_id", F.col("cluster_id").cast("long"))
     )
-    Store(spark, output).write("best_centers", best)
+    Store(spark, output, data_dir).write("best_centers", best)
     return results

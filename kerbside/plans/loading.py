@@ -23,19 +23,21 @@ def _ingest(store: Store, lines: DataFrame, layout: Layout) -> DataFrame:
 
 def ingest_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the semicolon export files into the record table, quarantining malformed lines."""
-    return _ingest(Store(spark, output), read_table(spark, data_dir, "stop_lines"), EXPORT)
+    store = Store(spark, output, data_dir)
+    return _ingest(store, read_table(spark, data_dir, "stop_lines"), EXPORT)
 
 
 def ingest_quoted_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the quoted CSV files into the record table, quarantining malformed lines."""
-    return _ingest(Store(spark, output), read_table(spark, data_dir, "stop_csv_lines"), QUOTED_CSV)
+    store = Store(spark, output, data_dir)
+    return _ingest(store, read_table(spark, data_dir, "stop_csv_lines"), QUOTED_CSV)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export line that loading loses, with its place and the reason, for mending."""
     lost = rejects(mark_table_headers(read_table(spark, data_dir, "stop_lines")))
     columns = ["file_id", "line_no", "reason", "field_count", "line_text"]
-    return Store(spark, output).write("rejected_lines", lost.select(columns)).frame
+    return Store(spark, output, data_dir).write("rejected_lines", lost.select(columns)).frame
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +66,14 @@ def union_record_sources(
         records.select(F.lit(name).alias("source_table"), *RECORD_FIELDS)
         for name, records in sources.items()
     )
-    return Store(spark, output).write("all_records", reduce(DataFrame.unionByName, tagged)).frame
+    combined = reduce(DataFrame.unionByName, tagged)
+    return Store(spark, output, data_dir).write("all_records", combined).frame
 
 
 def merge_stop_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the new and corrected records into the stored ones, and return the current table."""
     table = merge_updates(
-        Store(spark, output),
+        Store(spark, output, data_dir),
         read_table(spark, data_dir, "stops"),
         read_table(spark, data_dir, "stop_updates"),
     )
@@ -79,5 +82,5 @@ def merge_stop_updates(spark: SparkSession, data_dir: str, output: str | None =
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run or resume the whole analysis of the export files, and count the rows of each output."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     return analyze_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))

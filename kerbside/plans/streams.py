@@ -32,7 +32,7 @@ def _feed(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BY
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load export files as they land, appending each record once and quarantining bad lines."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     records = ingest_arrivals(store, _export_files(store, data_dir))
     return records.select(restored_file_id(), *RECORD_FIELDS)
 
@@ -41,7 +41,7 @@ def stream_dictionary_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the seven frequency dictionaries current while export files land."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     return refresh_dictionaries(store, _export_files(store, data_dir))
 
 
@@ -50,14 +50,14 @@ def stream_feature_upsert(
 ) -> DataFrame:
     """Keep the stored records' feature vectors current from the feed."""
     records = read_table(spark, data_dir, "stops")
-    return upsert_features(Store(spark, output), _feed(spark, data_dir), records)
+    return upsert_features(Store(spark, output, data_dir), _feed(spark, data_dir), records)
 
 
 def stream_unseen_values(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Watch the feed for values that the stored dictionaries lack, which would break indexing."""
-    store = Store(spark, output)
+    store = Store(spark, output, data_dir)
     dictionaries = store_dictionaries(store, read_table(spark, data_dir, "stops"))
     return watch_unseen_values(store, _feed(spark, data_dir), dictionaries)
 
@@ -67,7 +67,7 @@ def stream_daily_cluster_sizes(
 ) -> DataFrame:
     """Count the feed's records by stop day and stored cluster, following their corrections."""
     centers = stored_centers(spark, data_dir)
-    return count_daily_clusters(Store(spark, output), _feed(spark, data_dir), centers)
+    return count_daily_clusters(Store(spark, output, data_dir), _feed(spark, data_dir), centers)
 
 
 def stream_forest_monitor(
@@ -75,7 +75,7 @@ def stream_forest_monitor(
 ) -> DataFrame:
     """Score the feed with the stored forests, and track their success rate by day of sending."""
     forests = stored_forests(spark, data_dir)
-    return monitor_forests(Store(spark, output), _feed(spark, data_dir), forests)
+    return monitor_forests(Store(spark, output, data_dir), _feed(spark, data_dir), forests)
 
 
 def stream_center_updates(
@@ -83,4 +83,4 @@ def stream_center_updates(
 ) -> DataFrame:
     """Let the stored centers follow the feed, one day of sending after another."""
     backlog = _feed(spark, data_dir, batch_bytes=None)
-    return follow_centers(Store(spark, output), backlog, stored_centers(spark, data_dir))
+    return follow_centers(Store(spark, output, data_dir), backlog, stored_centers(spark, data_dir))

@@ -56,9 +56,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> Measured:
-    """Compute a table once, measuring it on the way, and return it as read back from scratch."""
+def materialize(frame: DataFrame, rows_per_file: int = 0) -> Measured:
+    """Compute a table once, measuring it on the way, and return it as read back from scratch.
+
+    ``rows_per_file`` spreads a compact table that is costly to process over more tasks.
+    """
     spark = frame.sparkSession
     path, observation = scratch_path(spark, "table"), Observation()
-    frame.observe(observation, size_metrics("table", frame.schema)).write.parquet(path)
+    observed = frame.observe(observation, size_metrics("table", frame.schema))
+    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return Measured(spark.read.schema(frame.schema).parquet(path), *observation.get["table"])

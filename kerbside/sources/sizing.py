@@ -1,4 +1,4 @@
-"""Tables with a known size. Every broadcast of data in this package is decided from one."""
+"""Tables with a known size, from which it is decided whether they may be broadcast."""
 
 from dataclasses import dataclass, replace
 

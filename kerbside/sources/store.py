@@ -37,17 +37,23 @@ class Segment(NamedTuple):
 class Store:
     """Named tables and small JSON notes under one folder, for one writing application at a time.
 
-    Without a folder, the store lies in scratch space.
+    Without a folder, the store lies in scratch space. If a ``source`` is named, a store that was
+    filled from another one is refused, so that its outputs aren't taken for this one's.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, source: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "store")
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
         self._lock = threading.Lock()
+        source = source and str(source).rstrip("/")
         latest = self._manifests.last_name("*.json")
-        empty = {"version": 0, "tables": {}, "notes": {}}
+        empty = {"version": 0, "tables": {}, "notes": {"source": source}}
         self._manifest = self._manifests.read_json(latest) if latest else empty
+        if source and self.note("source") != source:
+            raise StoreConflictError(
+                f"{self.folder} wasn't filled from {source}; choose another output folder"
+            )
 
     @property
     def tables(self) -> list[str]:

@@ -41,7 +41,7 @@ def upsert_features(store: Store, feed: DataFrame, records: DataFrame) -> DataFr
     """
     table = VersionedTable(store, "feature_table")
     table.create(_feature_versions(as_first_versions(records)))
-    drain(_feature_versions(feed), store, table.upsert)
+    drain("features", _feature_versions(feed), store, table.upsert)
     table.compact_if_due()
     return table.current().where(F.col("base16").isNotNull()).drop("changed_at")
 
@@ -76,7 +76,8 @@ def count_daily_clusters(store: Store, feed: DataFrame, centers: Centers) -> Dat
         commit.write("daily_cluster_sizes", sizes.where(F.col("row_count") > 0))
 
     flagged = flagged_codes(feed, [*VERSION_COLUMNS, us_date("stop_date").alias("stop_day")])
-    drain(assign_usable(flagged, centers, [*VERSION_COLUMNS, "stop_day"]), store, recount)
+    placed = assign_usable(flagged, centers, [*VERSION_COLUMNS, "stop_day"])
+    drain("daily_clusters", placed, store, recount)
     placements.compact_if_due()
     return store.read("daily_cluster_sizes")
 
@@ -104,7 +105,7 @@ def watch_unseen_values(store: Store, feed: DataFrame, dictionaries: Measured) -
         commit.append("new_findings", unseen)
 
     messages = with_sent_day(feed).select("update_id", "sent_day", "sent_at", *DICTIONARY_FIELDS)
-    drain(messages, store, examine)
+    drain("unseen_values", messages, store, examine)
     if store.segments("new_findings"):
         totals = (
             store.read("unseen_values")
@@ -150,5 +151,5 @@ def monitor_forests(store: Store, feed: DataFrame, forests: TaskForests) -> Data
 
     message = ["update_id", "row_id", "sent_day"]
     codes = usable_codes(with_sent_day(feed), message)
-    drain(score_with_labels(codes, forests, message), store, track)
+    drain("forest_monitor", score_with_labels(codes, forests, message), store, track)
     return store.read("daily_success")

@@ -17,7 +17,7 @@ def ingest_arrivals(store: Store, lines: DataFrame, layout: Layout = EXPORT) ->
     """Append the new files to ``records`` and ``rejected_lines``, and return all records."""
     fields = ", ".join(f"{name} string" for name in layout.kept)
     store.declare(records=f"source_file string, line_id bigint, {fields}")
-    drain(lines, store, partial(load_lines, layout=layout))
+    drain("ingest", lines, store, partial(load_lines, layout=layout))
     return store.read("records")
 
 
@@ -36,7 +36,7 @@ def refresh_dictionaries(store: Store, lines: DataFrame, layout: Layout = EXPORT
         records = accepted_records(mark_file_headers(batch), layout)
         commit.append("new_counts", count_values(records))
 
-    drain(lines, store, count)
+    drain("dictionaries", lines, store, count)
     if store.segments("new_counts"):
         counts = (
             store.read("dictionaries")

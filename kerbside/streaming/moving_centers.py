@@ -72,5 +72,5 @@ def follow_centers(store: Store, feed: DataFrame, start: Centers) -> DataFrame:
         progress.save(commit)
 
     codes = usable_codes(with_sent_day(feed), ["update_id", "sent_day"])
-    drain(codes.select("update_id", "sent_day", *start.features), store, advance)
+    drain("centers", codes.select("update_id", "sent_day", *start.features), store, advance)
     return local_table(store.spark, _Progress.load(store, start).rows(), _CENTER_COLUMNS)

@@ -17,7 +17,8 @@ BATCH_BYTES = 256 * 1024**3
 
 
 def _reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default, Spark ignores a new file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
@@ -36,20 +37,23 @@ def watch_feed(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_B
     return reader.schema(TABLE_SCHEMAS["stop_updates"]).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def drain(stream: DataFrame, store: Store, apply: Callable[[Commit, DataFrame], object]) -> None:
-    """Apply every waiting micro-batch to the store, each in one commit.
+def drain(
+    name: str, stream: DataFrame, store: Store, apply: Callable[[Commit, DataFrame], object]
+) -> None:
+    """Apply every waiting micro-batch of the named job to the store, each in one commit.
 
     After a stop, Spark may offer the last batch again. Its number is committed together with its
     effects, so it is either skipped or applied for the first time.
     """
+    last_batch = f"last_batch/{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.note("last_batch", -1):
+        if batch_id > store.note(last_batch, -1):
             with scratch_scope(store.spark), store.commit() as commit:
                 apply(commit, batch)
-                commit.note("last_batch", batch_id)
+                commit.note(last_batch, batch_id)
 
-    writer = stream.writeStream.option("checkpointLocation", store.path("_stream"))
+    writer = stream.writeStream.option("checkpointLocation", store.path(f"_streams/{name}"))
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -41,13 +41,13 @@ def _close(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_same_rows(actual: list, expected: list) -> None:
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+def assert_same_rows(actual: list, expected: list, source: str = "result") -> None:
+    assert len(actual) == len(expected), f"{source}: {len(actual)} rows, not {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert _close(found, wanted), f"{found} is not {wanted}"
+        assert _close(found, wanted), f"{source}: {found} is not {wanted}"
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    assert result.columns == expected.column_names, f"{result.columns} are the wrong columns"
+    assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist(), data_dir)

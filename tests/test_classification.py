@@ -68,6 +68,13 @@ def test_classifier_on_held_out_records(spark, larger_sample, query, task, class
     assert rate == pytest.approx(100 - 100 * errors / len(tested))
 
 
+def test_held_out_rates_of_the_stored_records(spark, larger_sample):
+    tested = train_test_split(spark, larger_sample).where("held_out").count()
+    result = classifiers.forest_held_out_rates(spark, larger_sample).orderBy("forest").collect()
+    assert [row[:2] for row in result] == [("gender", tested), ("injury", tested)]
+    assert all(row.success_rate > row.majority_rate for row in result)
+
+
 def test_held_out_labels_do_not_reach_the_forest(spark, tmp_path):
     def run(name: str, flipped: set[int]) -> list:
         lines = [

@@ -59,6 +59,13 @@ def test_two_planted_cohorts_are_found(spark, tmp_path):
     ]
 
 
+def test_centers_by_feature_name(spark, tmp_path):
+    result = kmeans.cluster_center_features(spark, tables_of_years(tmp_path, [1950, 2009, 2011]))
+    years = result.where("feature = 'year'").select("row_count", "center", "overall")
+    assert result.count() == 2 * 16
+    assert sorted(years.collect()) == [(1, 1950, 1990), (2, 2010, 1990)]
+
+
 def test_alternative_features(spark, awkward):
     result = kmeans.kmeans_alt15(spark, awkward).orderBy("cluster_id").collect()
     rows, points = usable_rows(awkward, ALT15)

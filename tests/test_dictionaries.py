@@ -50,7 +50,7 @@ def test_sorted_positions_count_duplicates(spark):
 
 def test_list_positions_skip_blank_and_repeated_entries(spark):
     known = words(spark, ["QK", " ", "BA", None, "MD", "BA"]).select("word")
-    coded = with_list_positions(words(spark, ["MD", "QK", "ZZ", " ", None]), ["word"], known)
+    coded = with_list_positions(words(spark, ["MD", "QK", "ZZ", " ", None]), ["word"], known, "id")
     assert column(coded, "word_position") == [1, 2, -1, -1, -1]
 
 

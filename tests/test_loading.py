@@ -53,7 +53,8 @@ def test_quoted_fields_come_back_as_python_reads_them(spark):
 
     lines = [",".join(field() for _ in range(rng.randint(2, 6))) for _ in range(500)]
     lines.append('a,"' + 'long ""text"", ' * 5000 + '"')
-    assert [row.fields for row in split(spark, lines, QUOTED_CSV)] == list(csv.reader(lines))
+    rows = split(spark, lines, QUOTED_CSV)
+    assert [row.fields[: row.field_count] for row in rows] == list(csv.reader(lines))
 
 
 def test_stray_and_unclosed_quotes_reject_a_line(spark):

@@ -18,6 +18,7 @@ from kerbside.plans import (
     streams,
     streams_sql,
 )
+from kerbside.session import map_concurrently
 from tests import made_up
 from tests.compare import assert_matches_sql
 
@@ -98,10 +99,12 @@ def _name(query) -> str:
     return query.__name__
 
 
-@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("query", SQL, ids=_name)
-def test_query(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+def test_query(spark, query, sample, awkward, empty):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+
+    map_concurrently(spark, check, [sample, awkward, empty])
 
 
 @pytest.mark.usefixtures("tight_limits")

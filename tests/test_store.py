@@ -77,6 +77,13 @@ def test_a_stage_runs_once_and_is_not_resumed_with_other_arguments(spark, store)
         store.once("stage", runs.append, "input b")
 
 
+def test_a_store_is_not_reused_for_another_source(spark, tmp_path):
+    Store(spark, tmp_path, source="tables/a").write("numbers", spark.range(1))
+    assert Store(spark, tmp_path, source="tables/a/").tables == ["numbers"]
+    with pytest.raises(StoreConflictError):
+        Store(spark, tmp_path, source="tables/b")
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         (file,) = materialize(spark.range(3, numPartitions=1)).frame.inputFiles()
