@@ -1,6 +1,7 @@
 """The command line: ``python -m kerbside --help``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -117,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
     try:
         options.run(Store(spark, options.output), options).show(options.rows, truncate=False)

@@ -17,6 +17,13 @@ def vector(features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(f'double({identifier(name)})' for name in features)})")
 
 
+def standardized(feature: str, mean: float, deviation: float) -> Column:
+    """The feature, under its own name, in deviations from its mean; 0 if it is constant."""
+    name = identifier(feature)
+    scaled = f"({name} - {double_literal(mean)}) / {double_literal(deviation)}"
+    return F.expr(f"{scaled if deviation else '0D'} AS {name}")
+
+
 def one_hot(index: Column, categories: int, drop_last: bool = True) -> Column:
     """An array of zeros with a one at ``index``; a dropped last category is all zeros."""
     slots = max(categories - 1, 0) if drop_last else categories

@@ -10,6 +10,7 @@ from kerbside.functions.trees import prediction
 from kerbside.functions.vectors import vector
 from kerbside.jobs.encoding import encode_loaded
 from kerbside.jobs.loading import load_files
+from kerbside.jobs.reporting import report
 from kerbside.operators.encode import flagged_codes, usable_codes
 from kerbside.operators.forest_training import (
     ForestSettings,
@@ -58,6 +59,7 @@ def classify_loaded(store: Store, task: Task, settings: ForestSettings = ForestS
         commit.write(f"{task.name}_success_rate", rate)
 
     store.once(f"classify {task.name}", train_and_test, task, settings)
+    report("held-out test", store.read(f"{task.name}_success_rate"))
 
 
 def classify_files(

@@ -11,6 +11,7 @@ from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.encoding import encode_loaded
 from kerbside.jobs.indexing import store_dictionaries
 from kerbside.jobs.loading import load_files
+from kerbside.jobs.reporting import report
 from kerbside.limits import GROUPS_PER_FIT
 from kerbside.operators import lloyd
 from kerbside.operators.centers import Centers, assign, assign_usable, summarize_clusters
@@ -45,17 +46,18 @@ def store_clusters(
         )
 
     store.once("cluster", fit, features, settings)
+    report("cluster", store.read("centers"))
     return Centers(tuple(features), dict(store.note("centers")))
 
 
 def store_report(store: Store, codes: DataFrame, centers: Centers, row_key: str) -> None:
     """Stage: write ``cluster_report``, each record's ``report`` text beside its cluster."""
 
-    def report(commit: Commit) -> None:
+    def write(commit: Commit) -> None:
         assigned = assign(codes, centers)
         commit.write("cluster_report", assigned.select(row_key, "report.*", "cluster_id"))
 
-    store.once("report", report)
+    store.once("report", write)
 
 
 def cluster_files(
@@ -85,7 +87,7 @@ def refit_centers(store: Store, codes: DataFrame, start: Centers) -> DataFrame:
     """
     distinct = count_distinct_rows(codes, start.features)
     store.once("points", lambda commit: commit.write("points", distinct), start)
-    points = store.read("points")
+    points = store.measured("points")
 
     fit = lloyd.Fit(start)
     if saved := store.note("refit"):
@@ -111,8 +113,8 @@ def refit_per_group(store: Store, codes: DataFrame, group: str, start: Centers)
     memory, they are hashed into lots, which are fitted and stored one after another.
     """
     spark, key = store.spark, F.col(group)
-    points = materialize(count_distinct_rows(codes, [group, *start.features])).frame
-    groups = points.select(group).distinct()
+    points = materialize(count_distinct_rows(codes, [group, *start.features]))
+    groups = points.frame.select(group).distinct()
     lots = max(math.ceil(groups.count() / GROUPS_PER_FIT.get(spark)), 1)
 
     def fit_lot(commit: Commit, lot: int) -> None:

@@ -16,11 +16,12 @@ from kerbside.operators.features import count_distinct_rows
 from kerbside.operators.lloyd import cluster_totals, sum_by_cluster
 from kerbside.operators.ranking import top_per_group
 from kerbside.sources.scratch import materialize
+from kerbside.sources.sizing import Measured
 from kerbside.sources.tables import local_table
 
 
 def silhouettes(
-    points: DataFrame, centers: Centers, totals: Mapping[int, Totals]
+    points: Measured, centers: Centers, totals: Mapping[int, Totals]
 ) -> dict[int, float | None]:
     """The mean silhouette of each non-empty cluster's rows; None if it is the only such cluster.
 
@@ -40,13 +41,13 @@ def silhouettes(
     return {cluster_id: score / rows for _, cluster_id, rows, (score,) in scores}
 
 
-def silhouette_table(points: DataFrame, centers: Centers) -> DataFrame:
+def silhouette_table(points: Measured, centers: Centers) -> DataFrame:
     """Each non-empty cluster's ``row_count`` and mean ``silhouette``."""
     totals = cluster_totals(points, centers)
     scores = silhouettes(points, centers, totals)
     rows = ((cluster_id, totals[cluster_id].rows, score) for cluster_id, score in scores.items())
     schema = "cluster_id bigint, row_count bigint, silhouette double"
-    return local_table(points.sparkSession, rows, schema)
+    return local_table(points.frame.sparkSession, rows, schema)
 
 
 def with_shares(clusters: DataFrame) -> DataFrame:

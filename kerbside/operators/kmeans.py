@@ -6,11 +6,11 @@ from statistics import fmean
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import rows_where
-from kerbside.functions.vectors import vector
+from kerbside.functions.vectors import standardized, vector
 from kerbside.operators.centers import Centers, summarize_clusters
 from kerbside.operators.cluster_quality import silhouettes
 from kerbside.operators.lloyd import (
@@ -88,8 +88,8 @@ def compare_cluster_counts(
 
     def evaluate(k: int) -> tuple[list[tuple], float]:
         centers = fit_centers(points, features, KMeansSettings(k, _UNTIL_SETTLED, seed=seed))
-        totals = cluster_totals(points.frame, centers)
-        scores = silhouettes(points.frame, centers, totals)
+        totals = cluster_totals(points, centers)
+        scores = silhouettes(points, centers, totals)
         overall = fmean(scores.values(), [totals[cluster_id].rows for cluster_id in scores])
         return list(describe(centers, totals)), overall
 
@@ -146,15 +146,11 @@ def fit_standardized(
     A constant feature becomes 0. ``center`` and ``cost`` are in scaled units, and ``raw_center``
     is the center in the original ones.
     """
-    rows = materialize(codes.select(*features))
-    statistics = rows.frame.agg(
-        F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-    ).first()
-    means, deviations = ([value or 0.0 for value in values] for values in statistics)
-    scaled = (
-        ((F.col(name) - mean) / deviation if deviation else F.lit(0.0)).alias(name)
-        for name, mean, deviation in zip(features, means, deviations)
-    )
+    observation = Observation()
+    statistics = (F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features)))
+    rows = materialize(codes.select(*features).observe(observation, *statistics))
+    means, deviations = ([x or 0.0 for x in values] for values in observation.get.values())
+    scaled = map(standardized, features, means, deviations)
     points = rows.bounding(rows.frame.select(*scaled, F.lit(1).alias("row_count")))
 
     spread = F.zip_with("center", F.lit(deviations), lambda x, deviation: x * deviation)

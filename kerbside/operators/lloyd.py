@@ -6,17 +6,19 @@ large group is shared among as many tasks as it needs. The pass uses NumPy on Ar
 because an expression would have to be compiled anew for the centers of every iteration.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerbside.operators import point_tasks
 from kerbside.operators.centers import Centers, Totals
+from kerbside.sources.sizing import Measured
 
 # The tasks' code travels with them, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(point_tasks)
@@ -45,7 +47,7 @@ class Fit(NamedTuple):
 
 
 def sum_by_cluster(
-    points: DataFrame, group: Column, centers: Mapping[str, Centers], measure: Callable, width: int
+    points: Measured, group: Column, centers: Mapping[str, Centers], measure: Callable, width: int
 ) -> Iterator[tuple[str, int, int, list[float]]]:
     """One pass: ``(group, cluster_id, rows, sums)`` for each non-empty cluster of each group.
 
@@ -58,17 +60,23 @@ def sum_by_cluster(
     groups, cluster_ids = list(centers), list(first.positions)
     positions = np.array([list(each.positions.values()) for each in centers.values()])
     columns = [f"sum_{number}" for number in range(width + 1)]
-    partials = points.select(group.alias("group"), "row_count", *first.features).mapInArrow(
+    partials = points.frame.select(group.alias("group"), "row_count", *first.features).mapInArrow(
         partial(point_tasks.sum_by_cell, groups, positions, measure),
         ", ".join(["cell long", *(f"{name} double" for name in columns)]),
     )
-    for cell, rows, *sums in partials.groupBy("cell").sum(*columns).collect():
+    # There are never more partial sums than points, so few points need no shuffle to merge them.
+    if not points.fits_broadcast:
+        partials = partials.groupBy("cell").sum(*columns)
+    merged = defaultdict(float)
+    for cell, *sums in partials.collect():
+        merged[cell] += np.array(sums)
+    for cell, sums in sorted(merged.items()):
         number, place = divmod(cell, len(cluster_ids))
-        yield groups[number], cluster_ids[place], int(rows), sums
+        yield groups[number], cluster_ids[place], int(sums[0]), sums[1:].tolist()
 
 
 def group_totals(
-    points: DataFrame, group: Column, centers: Mapping[str, Centers]
+    points: Measured, group: Column, centers: Mapping[str, Centers]
 ) -> dict[str, dict[int, Totals]]:
     """The totals of each group's non-empty clusters."""
     width = 1 + max((len(each.features) for each in centers.values()), default=0)
@@ -80,13 +88,13 @@ def group_totals(
     return totals
 
 
-def cluster_totals(points: DataFrame, centers: Centers) -> dict[int, Totals]:
+def cluster_totals(points: Measured, centers: Centers) -> dict[int, Totals]:
     """The totals of the non-empty clusters."""
     return group_totals(points, F.lit(""), {"": centers})[""]
 
 
 def fit_groups(
-    points: DataFrame,
+    points: Measured,
     group: Column,
     starts: Mapping[str, Centers],
     max_iterations: int = MAX_ITERATIONS,

@@ -16,30 +16,29 @@ def look_up(rows: DataFrame, key: Column, entries: Measured, name: str, row_key:
     Entries that fit are broadcast, and the rows stay where they are. Otherwise only the frequent
     entries are broadcast, and the rest are joined by a shuffle that no frequent key takes part in.
     """
-    table = entries.frame.toDF("entry_key", "entry_result", "entry_rows")
+    table = entries.frame.toDF("entry_key", name, "entry_rows")
 
     def join(left: DataFrame, on: Column, right: DataFrame) -> DataFrame:
         return left.join(right.drop("entry_rows"), on == F.col("entry_key"), "left")
 
-    def finish(joined: DataFrame, result: Column) -> DataFrame:
-        return joined.select(*rows.columns, result.alias(name))
-
     threshold = 0 if entries.fits_broadcast else _frequency_threshold(table)
     if not threshold:
-        return finish(join(rows, key, F.broadcast(table)), F.col("entry_result"))
-
-    frequent = F.col("entry_rows") >= threshold
-    settled = F.col("settled")
-    first_try = join(rows, key, F.broadcast(table.where(frequent))).select(
-        *rows.columns,
-        (F.col("entry_key").isNotNull() | key.isNull()).alias("settled"),
-        F.col("entry_result").alias("frequent_result"),
+        return join(rows, key, F.broadcast(table)).drop("entry_key")
+
+    frequent, settled = F.col("entry_rows") >= threshold, F.col("settled")
+    first_try = (
+        join(rows, key, F.broadcast(table.where(frequent)))
+        .withColumn("settled", F.col("entry_key").isNotNull() | key.isNull())
+        .withColumnRenamed(name, "frequent_result")
+        .drop("entry_key")
     )
     # Settled rows travel under a key that scatters them evenly; what it matches is ignored.
     scattered = F.xxhash64(row_key).cast(table.schema["entry_key"].dataType)
-    second_try = join(first_try, F.when(settled, scattered).otherwise(key), table.where(~frequent))
-    result = F.when(settled, F.col("frequent_result")).otherwise(F.col("entry_result"))
-    return finish(second_try, result)
+    return (
+        join(first_try, F.when(settled, scattered).otherwise(key), table.where(~frequent))
+        .withColumn(name, F.when(settled, F.col("frequent_result")).otherwise(F.col(name)))
+        .drop("entry_key", "settled", "frequent_result")
+    )
 
 
 def _frequency_threshold(table: DataFrame) -> int:

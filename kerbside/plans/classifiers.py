@@ -10,6 +10,7 @@ from kerbside.jobs.classification import (
     score_new_records,
 )
 from kerbside.jobs.loading import restore_archive
+from kerbside.jobs.reporting import report
 from kerbside.operators.decision_tree import grow_tree
 from kerbside.operators.encode import usable_codes
 from kerbside.operators.forest_evaluation import confusion_counts
@@ -79,6 +80,7 @@ def injury_forest_tuning(
     sizes = [Size(trees, depth) for trees in (3, 15) for depth in (5, 10)]
     tuning = cross_validate(codes, INJURY, sizes, "row_id")
     Store(spark, output, data_dir).write("tuning_rates", tuning.rates)
+    report("cross-validation", tuning.rates)
     return tuning.predictions
 
 

@@ -71,7 +71,7 @@ def cluster_outliers(spark: SparkSession, data_dir: str, count: int = 100) -> Da
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored cluster is separated from the others, over all its records."""
     codes = usable_codes(read_table(spark, data_dir, "stops"))
-    points = materialize(count_distinct_rows(codes, BASE16)).frame
+    points = materialize(count_distinct_rows(codes, BASE16))
     return silhouette_table(points, stored_centers(spark, data_dir))
 
 

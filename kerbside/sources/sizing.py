@@ -32,6 +32,9 @@ class Measured:
         """Some of this table's rows or columns, under the same bounds."""
         return replace(self, frame=part)
 
+    def where(self, condition: Column) -> "Measured":
+        return self.bounding(self.frame.where(condition))
+
     def union(self, other: "Measured") -> "Measured":
         frame = self.frame.unionByName(other.frame)
         return Measured(frame, self.rows + other.rows, self.size + other.size)

@@ -6,6 +6,7 @@ that no manifest names, so readers never see them. Nothing is overwritten or del
 """
 
 import json
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,13 +15,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbside.errors import StoreConflictError
+from kerbside.errors import KerbsideError, StoreConflictError
 from kerbside.functions.sql_text import identifier, string_literal
 from kerbside.sources.filesystem import Folder, unique_name
 from kerbside.sources.scratch import scratch_path
 from kerbside.sources.sizing import Measured, size_metrics
 from kerbside.sources.tables import local_table
 
+_log = logging.getLogger(__name__)
+
 # Appending merges a table's small segments once there are more than this many of them.
 MAX_SMALL_SEGMENTS = 32
 SMALL_SEGMENT_BYTES = 1024**3
@@ -67,7 +70,7 @@ class Store:
     def measured(self, table: str) -> Measured:
         """A table as last committed, with the size recorded when it was written."""
         if table not in self.tables:
-            raise KeyError(f"{self.folder} holds no table {table!r}, only {self.tables}")
+            raise KerbsideError(f"{self.folder} holds no table {table!r}, only {self.tables}")
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
         return self.read_segments(self.segments(table), schema)
 
@@ -131,15 +134,18 @@ class Store:
         as it would pass off the old outputs as new ones.
         """
         key, signature = f"finished/{stage}", repr(arguments)
-        if self.note(key) is None:
-            with self.commit() as commit:
-                action(commit)
-                commit.note(key, signature)
-        elif self.note(key) != signature:
+        if self.note(key, signature) != signature:
             raise StoreConflictError(
                 f"stage {stage!r} in {self.folder} was run with {self.note(key)}, "
                 f"not {signature}; choose another output folder"
             )
+        if self.note(key):
+            _log.info("stage %r is already finished", stage)
+            return
+        _log.info("running stage %r", stage)
+        with self.commit() as commit:
+            action(commit)
+            commit.note(key, signature)
 
 
 class Commit:

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.loading import load_lines
@@ -16,7 +17,9 @@ from kerbside.streaming.runner import drain
 def ingest_arrivals(store: Store, lines: DataFrame, layout: Layout = EXPORT) -> DataFrame:
     """Append the new files to ``records`` and ``rejected_lines``, and return all records."""
     fields = ", ".join(f"{name} string" for name in layout.kept)
-    store.declare(records=f"source_file string, line_id bigint, {fields}")
+    schema = StructType.fromDDL(f"source_file string, line_id bigint, {fields}")
+    # Taking the place of the load stage keeps a batch load from adding the same files again.
+    store.once("load", lambda commit: commit.create("records", schema), "a stream", layout)
     drain("ingest", lines, store, partial(load_lines, layout=layout))
     return store.read("records")
 

@@ -10,13 +10,11 @@ from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import count_distinct_rows
 from kerbside.operators.lloyd import cluster_totals, describe
 from kerbside.operators.versions import first_deliveries, with_sent_day
-from kerbside.sources.scratch import materialize
+from kerbside.sources.sizing import Measured
 from kerbside.sources.store import Commit, Store
 from kerbside.sources.tables import local_table
 from kerbside.streaming.runner import drain
 
-_CENTER_COLUMNS = "cluster_id bigint, center array<double>, row_count bigint"
-
 
 @dataclass
 class _Progress:
@@ -28,49 +26,65 @@ class _Progress:
 
     @classmethod
     def load(cls, store: Store, start: Centers) -> "_Progress":
-        day, positions, totals = store.note("progress", ("", start.positions, []))
+        day, positions, totals = store.note("moving_centers", ("", start.positions, []))
         frozen = Centers(start.features, dict(positions))
         return cls(day, frozen, {cluster_id: Totals(*total) for cluster_id, total in totals})
 
     def save(self, commit: Commit) -> None:
         positions, totals = list(self.frozen.positions.items()), list(self.totals.items())
-        commit.note("progress", (self.day, positions, totals))
+        commit.note("moving_centers", (self.day, positions, totals))
+
+    def centers(self) -> Centers:
+        return self.frozen.moved_to_means(self.totals)
 
-    def add(self, day: str, points: DataFrame) -> None:
+    def add(self, day: str, points: Measured) -> None:
         if day > self.day:
-            self.day, self.frozen = day, self.frozen.moved_to_means(self.totals)
+            self.day, self.frozen = day, self.centers()
         for cluster_id, total in cluster_totals(points, self.frozen).items():
             earlier = self.totals.get(cluster_id)
             self.totals[cluster_id] = earlier.plus(total) if earlier else total
 
-    def rows(self) -> list[tuple]:
-        current = self.frozen.moved_to_means(self.totals)
-        return [(key, center, rows) for key, center, rows, _ in describe(current, self.totals)]
+
+def _assign_waiting_days(store: Store, progress: _Progress) -> None:
+    """Work off ``waiting_points`` in order of their day, committing after each day."""
+    if not store.segments("waiting_points"):
+        return
+    waiting, sent_day = store.measured("waiting_points"), F.col("sent_day")
+    for day in sorted(waiting.frame.agg(F.collect_set(sent_day)).first()[0]):
+        if day.isoformat() > store.note("assigned_through", ""):
+            progress.add(day.isoformat(), waiting.where(sent_day == day))
+            with store.commit() as commit:
+                progress.save(commit)
+                commit.note("assigned_through", day.isoformat())
+    with store.commit() as commit:
+        commit.clear("waiting_points")
+        commit.note("assigned_through", "")
 
 
 def follow_centers(store: Store, feed: DataFrame, start: Centers) -> DataFrame:
     """Move the centers with each day of the feed, and return them with their row counts.
 
-    A day's messages go to the nearest center as it stood before that day, however many batches
-    the day is spread over. Each center then becomes the mean of all it has ever been given.
-    ``center_history`` gets the centers and counts after each day, or part of a day.
+    A day's messages go to the nearest center as it stood before that day, however many runs the
+    day is spread over. Each center then becomes the mean of all it has ever been given.
 
-    Days are put in order within a batch, so read a backlog whose files are in no order as a single
-    batch. A message that first turns up after a later day has begun joins that later day.
+    Files come in no order, so batches only queue their points, and the days are taken in turn once
+    the stream is drained. A message that is first seen after an earlier run has begun a later day
+    joins that day, because assignments are never revised.
     """
 
-    def advance(commit: Commit, batch: DataFrame) -> None:
-        fresh = commit.append("assigned", first_deliveries(store, "assigned", batch))
-        by_day = count_distinct_rows(fresh.frame, ["sent_day", *start.features])
-        points = materialize(by_day.sortWithinPartitions("sent_day")).frame
-        progress, history = _Progress.load(store, start), []
-        for day in sorted(points.agg(F.collect_set("sent_day")).first()[0]):
-            progress.add(day.isoformat(), points.where(F.col("sent_day") == day))
-            history += [(day, *row) for row in progress.rows()]
-        schema = f"sent_day date, {_CENTER_COLUMNS}"
-        commit.append("center_history", local_table(store.spark, history, schema))
-        progress.save(commit)
+    def queue(commit: Commit, batch: DataFrame) -> None:
+        fresh = commit.append("queued_updates", first_deliveries(store, "queued_updates", batch))
+        points = count_distinct_rows(fresh.frame, ["sent_day", *start.features])
+        commit.append("waiting_points", points.sortWithinPartitions("sent_day"))
 
+    progress = _Progress.load(store, start)
+    if store.note("assigned_through"):
+        # A run stopped between two days. Its queue is finished before new points can join it.
+        _assign_waiting_days(store, progress)
     codes = usable_codes(with_sent_day(feed), ["update_id", "sent_day"])
-    drain("centers", codes.select("update_id", "sent_day", *start.features), store, advance)
-    return local_table(store.spark, _Progress.load(store, start).rows(), _CENTER_COLUMNS)
+    drain("centers", codes.select("update_id", "sent_day", *start.features), store, queue)
+    _assign_waiting_days(store, progress)
+
+    rows = (cluster[:3] for cluster in describe(progress.centers(), progress.totals))
+    schema = "cluster_id bigint, center array<double>, row_count bigint"
+    return local_table(store.spark, rows, schema)

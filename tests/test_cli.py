@@ -45,5 +45,6 @@ def test_load_a_csv_file_and_show_it(tmp_path, capsys):
 
 def test_an_output_folder_is_not_reused_for_other_input(folders):
     main(["load", *folders])
-    with pytest.raises(SystemExit, match="choose another output folder"):
-        main(["load", "--suffix-length", "0", *folders])
+    for command in (["load", "--suffix-length", "0"], ["watch"]):
+        with pytest.raises(SystemExit, match="choose another output folder"):
+            main([*command, *folders])

@@ -15,7 +15,7 @@ from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.filesystem import Folder
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
-from kerbside.streaming import feed, files
+from kerbside.streaming import feed, files, moving_centers
 from kerbside.streaming.moving_centers import follow_centers
 from kerbside.streaming.runner import watch_feed, watch_files
 from tests import brute_force, made_up
@@ -142,19 +142,36 @@ def test_forest_monitor(spark, awkward, tmp_path, rough_run, feed_files):
     assert written.count() == written.distinct().count() == sum(r.scored for r in result.collect())
 
 
-def test_centers_follow_days_that_straddle_batches(spark, awkward, tmp_path, rough_run):
+def test_centers_follow_days_that_arrive_in_no_order(spark, awkward, rough_run, feed_files):
+    def job(store, stream):
+        return follow_centers(store, stream, stored_centers(spark, awkward))
+
+    result = rough_run(job, watch_feed, feed_files)
+    assert_same_rows(result.collect(), brute_force.daily_centers(awkward))
+
+
+def test_centers_resume_between_days_and_within_a_day(spark, awkward, tmp_path, monkeypatch):
     messages = sql_rows(awkward, "SELECT * FROM stop_updates ORDER BY sent_at")
-    parts = [messages[:100], messages[100:190], messages[190:] + messages[:20]]
-    for number, part in enumerate(parts):
-        made_up.write_rows(tmp_path / f"{number}.parquet", "stop_updates", part)
+    passes, real_pass = [], moving_centers.cluster_totals
 
-    def job(store, stream):
+    def fail_second_day(points, centers):
+        passes.append(centers)
+        if len(passes) == 2:
+            raise InterruptedError
+        return real_pass(points, centers)
+
+    def deliver(name: str, part: list[dict]):
+        made_up.write_rows(tmp_path / "landing" / f"{name}.parquet", "stop_updates", part)
+        store, stream = Store(spark, tmp_path / "store"), watch_feed(spark, tmp_path / "landing")
         return follow_centers(store, stream, stored_centers(spark, awkward))
 
-    result = rough_run(job, watch_feed, sorted(tmp_path.glob("*.parquet")))
+    monkeypatch.setattr(moving_centers, "cluster_totals", fail_second_day)
+    with pytest.raises(InterruptedError):
+        deliver("first", messages[:120])
+    deliver("second", messages[120:190])
+    result = deliver("third", messages[190:] + messages[:20])
+    assert passes[2] == passes[1] != passes[0]
     assert_same_rows(result.collect(), brute_force.daily_centers(awkward))
-    history = Store(spark, tmp_path / "store").read("center_history").collect()
-    assert {row.sent_day for row in history} == {row["sent_at"].date() for row in messages}
 
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
