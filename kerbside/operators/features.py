@@ -11,8 +11,8 @@ from kerbside.functions.encoders import UNKNOWN
 from kerbside.functions.labels import label_of, rows_where
 from kerbside.functions.vectors import vector
 from kerbside.operators.dictionary import fit_and_index
-from kerbside.operators.encode import usable_codes
-from kerbside.presets import INDEX_COLUMNS, Task
+from kerbside.operators.encode import flagged_codes
+from kerbside.presets import DICTIONARY_FIELDS, Task
 
 
 def count_distinct_rows(frame: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -31,8 +31,11 @@ def task_columns(tasks: Sequence[Task]) -> list[str]:
 
 
 def wide_codes(records: DataFrame, row_key: str) -> DataFrame:
-    """The codes and dictionary indices of the usable records; all records shape the indices."""
-    return usable_codes(fit_and_index(records, row_key), [row_key, *INDEX_COLUMNS])
+    """Each record's dictionary indices and codes; the codes only count where ``usable`` is true.
+
+    Encoding comes first, so that a dictionary too large to broadcast shuffles codes and not text.
+    """
+    return fit_and_index(flagged_codes(records, [row_key, *DICTIONARY_FIELDS]), row_key)
 
 
 def stack_vectors(frame: DataFrame, keep: Sequence[str], vectors: dict[str, Column]) -> DataFrame:

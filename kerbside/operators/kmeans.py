@@ -40,6 +40,18 @@ class KMeansSettings:
     seed: int = SEED
 
 
+def _evenly_weighted(vectors: DataFrame) -> DataFrame:
+    """The same total weight on at most twice the rows, none of them above the average weight.
+
+    The estimator's start draws rows regardless of weight. This way it draws where the records
+    are, and not among the many vectors that hardly any record has.
+    """
+    average = vectors.agg(F.avg("row_count")).first()[0]
+    shares = F.ceil(F.col("row_count") / average).cast("int")
+    weights = F.explode(F.array_repeat(F.col("row_count") / shares, shares))
+    return vectors.select("features", weights.alias("row_count"))
+
+
 def fit_model(
     points: Measured, features: Sequence[str], settings: KMeansSettings = KMeansSettings()
 ) -> KMeansModel | None:
@@ -57,9 +69,9 @@ def fit_model(
         # The block solver fails when the start finds fewer than k distinct centers.
         solver="row",
     )
-    model = estimator.fit(vectors)
+    model = estimator.fit(_evenly_weighted(vectors))
     if len(model.clusterCenters()) < min(settings.k, points.rows):
-        # The k-means|| start samples its candidates and can come up short; this one can't.
+        # A start can draw the same vector twice. One drawn from the distinct points can't.
         model = estimator.setInitMode("random").fit(vectors)
     return model
 

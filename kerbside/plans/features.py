@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.vectors import vector
 from kerbside.jobs.encoding import store_features, store_split
-from kerbside.operators.dictionary import fit_and_index
-from kerbside.operators.encode import flagged_codes, usable_codes
+from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import (
     examples,
     label_rates,
@@ -14,16 +13,7 @@ from kerbside.operators.features import (
     summarize_features,
     wide_codes,
 )
-from kerbside.presets import (
-    BASE16,
-    CODEBOOK,
-    DICTIONARY_FIELDS,
-    FEATURE_SETS,
-    INDEX_COLUMNS,
-    SEED,
-    TASKS,
-    WIDE23,
-)
+from kerbside.presets import BASE16, CODEBOOK, DICTIONARY_FIELDS, FEATURE_SETS, SEED, TASKS, WIDE23
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 
@@ -39,10 +29,10 @@ def feature_vectors(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def stacked_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One long table: each record's seven indices as one-element vectors, and its base16."""
-    indexed = fit_and_index(read_table(spark, data_dir, "stops"), "row_id")
+    codes = wide_codes(read_table(spark, data_dir, "stops"), "row_id")
     vectors = {field: vector([f"{field}_index"]) for field in DICTIONARY_FIELDS}
     vectors["base16"] = F.when(F.col("usable"), vector(BASE16))
-    return stack_vectors(flagged_codes(indexed, ["row_id", *INDEX_COLUMNS]), ["row_id"], vectors)
+    return stack_vectors(codes, ["row_id"], vectors)
 
 
 def wide_feature_vectors(
@@ -50,7 +40,7 @@ def wide_feature_vectors(
 ) -> DataFrame:
     """Store each usable record's base16 and seven dictionary indices as a single vector."""
     codes = wide_codes(read_table(spark, data_dir, "stops"), "row_id")
-    vectors = codes.select("row_id", vector(WIDE23).alias("features"))
+    vectors = codes.where("usable").select("row_id", vector(WIDE23).alias("features"))
     return Store(spark, output, data_dir).write("wide_features", vectors).frame
 
 

@@ -97,7 +97,8 @@ def kmeans_alt15(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_wide_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster on codes and dictionary indices, standardised so that no feature drowns the rest."""
-    return fit_standardized(wide_codes(read_table(spark, data_dir, "stops"), "row_id"), WIDE23)
+    codes = wide_codes(read_table(spark, data_dir, "stops"), "row_id")
+    return fit_standardized(codes.where("usable"), WIDE23)
 
 
 def kmeans_start_stability(
