@@ -1,6 +1,7 @@
 """The command line: ``python -m kerbside --help``."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -16,6 +17,7 @@ from kerbside.jobs.indexing import index_loaded
 from kerbside.jobs.loading import load_files
 from kerbside.operators.forest_training import ForestSettings
 from kerbside.operators.kmeans import KMeansSettings
+from kerbside.plans.catalog import all_queries
 from kerbside.presets import SEED, TASKS
 from kerbside.session import start_session
 from kerbside.sources.store import Store
@@ -24,6 +26,7 @@ from kerbside.streaming.files import ingest_arrivals
 from kerbside.streaming.runner import watch_files
 
 _TASKS = {task.name: task for task in TASKS}
+_QUERIES = all_queries()
 
 
 def _layout(options: argparse.Namespace) -> Layout:
@@ -37,47 +40,70 @@ def _contents(store: Store) -> DataFrame:
     return local_table(store.spark, rows, "table string, row_count bigint")
 
 
-def _load(store: Store, options: argparse.Namespace) -> DataFrame:
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files into the record table, setting malformed lines aside."""
+    store = Store(spark, options.output)
     load_files(store, options.input, _layout(options))
     return _contents(store)
 
 
-def _watch(store: Store, options: argparse.Namespace) -> DataFrame:
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the files that have landed since the last run to the record table."""
+    store = Store(spark, options.output)
     ingest_arrivals(store, watch_files(store.spark, options.input), _layout(options))
     return _contents(store)
 
 
-def _index(store: Store, options: argparse.Namespace) -> DataFrame:
+def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, fit the dictionaries, and give every record its indices."""
+    store = Store(spark, options.output)
     load_files(store, options.input, _layout(options))
     index_loaded(store)
     return _contents(store)
 
 
-def _cluster(store: Store, options: argparse.Namespace) -> DataFrame:
+def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, fit the dictionaries and k-means, and print the cluster centers."""
+    store = Store(spark, options.output)
     settings = KMeansSettings(options.clusters, options.max_iterations, seed=options.seed)
     return cluster_files(store, options.input, _layout(options), settings)
 
 
-def _classify(store: Store, options: argparse.Namespace) -> DataFrame:
+def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, train a random forest, and print its success rate on held-out records."""
+    store = Store(spark, options.output)
     settings = ForestSettings(options.trees, options.max_depth, seed=options.seed)
     return classify_files(store, options.input, _TASKS[options.task], _layout(options), settings)
 
 
-def _analyze(store: Store, options: argparse.Namespace) -> DataFrame:
+def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run every stage: records, dictionaries, clusters, their report and both classifiers."""
+    store = Store(spark, options.output)
     return analyze_files(store, options.input, _layout(options))
 
 
-def _show(store: Store, options: argparse.Namespace) -> DataFrame:
+def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print the first rows of a stored table, or list the tables."""
+    store = Store(spark, options.output)
     return store.read(options.table) if options.table else _contents(store)
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query on a folder of tables, and print its first rows."""
+    query = _QUERIES[options.name]
+    if options.output is None:
+        return query(spark, options.tables)
+    if "output" in inspect.signature(query).parameters:
+        return query(spark, options.tables, options.output)
+    store = Store(spark, options.output, options.tables)
+    return store.write(options.name, query(spark, options.tables)).frame
+
+
+def _query_list() -> str:
+    summaries = (f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in _QUERIES.items())
+    return "\n".join(["queries:", *summaries])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="kerbside",
@@ -85,34 +111,50 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, reads_files: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, **settings) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **settings)
+        options.add_argument("--rows", type=int, default=20, help="how many rows to print")
         options.set_defaults(run=run)
-        if reads_files:
-            options.add_argument("input", help="folder of delivered files, or one file")
-            options.add_argument("--format", choices=["export", "csv"], default="export")
-            options.add_argument("--delimiter", default=EXPORT.delimiter, help="of export files")
-            options.add_argument(
-                "--suffix-length", type=int, default=EXPORT.suffix_length, help="of export lines"
-            )
+        return options
+
+    def file_command(name: str, run: Callable) -> argparse.ArgumentParser:
+        options = command(name, run)
+        options.add_argument("input", help="folder of delivered files, or one file")
         options.add_argument("output", help="folder of the stored outputs")
-        options.add_argument("--rows", type=int, default=20, help="how many rows to print")
+        options.add_argument("--format", choices=["export", "csv"], default="export")
+        options.add_argument("--delimiter", default=EXPORT.delimiter, help="of export files")
+        options.add_argument(
+            "--suffix-length", type=int, default=EXPORT.suffix_length, help="of export lines"
+        )
         return options
 
-    command("load", _load)
-    command("watch", _watch)
-    command("index", _index)
-    cluster = command("cluster", _cluster)
+    file_command("load", _load)
+    file_command("watch", _watch)
+    file_command("index", _index)
+
+    cluster = file_command("cluster", _cluster)
     cluster.add_argument("--clusters", type=int, default=KMeansSettings.k)
     cluster.add_argument("--max-iterations", type=int, default=KMeansSettings.max_iterations)
     cluster.add_argument("--seed", type=int, default=SEED)
-    classify = command("classify", _classify)
+
+    classify = file_command("classify", _classify)
     classify.add_argument("--task", choices=list(_TASKS), required=True)
     classify.add_argument("--trees", type=int, default=ForestSettings.tree_count)
     classify.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     classify.add_argument("--seed", type=int, default=SEED)
-    command("analyze", _analyze)
-    command("show", _show, reads_files=False).add_argument("table", nargs="?")
+
+    file_command("analyze", _analyze)
+
+    query = command(
+        "query", _query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    query.add_argument("name", choices=list(_QUERIES), metavar="name", help="one of those below")
+    query.add_argument("tables", help="folder of Parquet tables")
+    query.add_argument("--output", help="folder in which to store the query's outputs")
+
+    show = command("show", _show)
+    show.add_argument("output", help="folder of the stored outputs")
+    show.add_argument("table", nargs="?")
     return parser
 
 
@@ -122,6 +164,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
     try:
-        options.run(Store(spark, options.output), options).show(options.rows, truncate=False)
+        options.run(spark, options).show(options.rows, truncate=False)
     except KerbsideError as error:
         sys.exit(f"kerbside: {error}")

@@ -39,11 +39,9 @@ def store_clusters(
         model = fit_model(points, features, settings)
         centers = centers_of(model, features)
         commit.note("centers", list(centers.positions.items()))
-        run_concurrently(
-            store.spark,
-            lambda: commit.write("centers", summarize_clusters(points.frame, centers)),
-            lambda: model and model.save(commit.attach("cluster_model")),
-        )
+        commit.write("centers", summarize_clusters(points.frame, centers))
+        if model:
+            model.save(commit.attach("cluster_model"))
 
     store.once("cluster", fit, features, settings)
     report("cluster", store.read("centers"))
@@ -150,7 +148,7 @@ def refresh_assignments(
         return assign_usable(flagged_codes(versions, VERSION_COLUMNS), centers, VERSION_COLUMNS)
 
     table = VersionedTable(store, "assignments")
-    table.create(assignments(as_first_versions(records)))
+    table.create(assignments(as_first_versions(records)), centers)
     with store.commit() as commit:
         changes = table.changes_from(table.upsert(commit, assignments(updates)))
     table.compact_if_due()

@@ -168,14 +168,15 @@ def with_list_positions(
 
     The list's repeats, nulls and lone spaces are left out.
     """
-    value = F.col("value")
+    value, position = F.col("value"), F.col("idx").cast("int")
     distinct = known.toDF("value").where(value != " ").distinct()
-    listed = materialize(distinct.withColumn("field", F.explode(F.lit(list(fields)))))
+    listed = materialize(distinct.withColumn("field", F.lit("")))
     ranked = with_position(listed, "field", [value], "idx")
-    positions = listed.bounding(ranked.withColumn("row_count", F.lit(0)))
-    if not positions.fits_broadcast:
-        positions = _needed_by(records, fields, ranked)
     for field in fields:
-        entries = _entries(positions, field, value, F.col("idx").cast("int"))
+        if listed.fits_broadcast:
+            entries = listed.bounding(ranked.select(value, position, F.lit(0)))
+        else:
+            needed = _needed_by(records, [field], ranked.withColumn("field", F.lit(field)))
+            entries = _entries(needed, field, value, position)
         records = look_up(records, F.col(field), entries, f"{field}_position", row_key)
     return records.fillna(UNKNOWN, [f"{field}_position" for field in fields])

@@ -25,6 +25,12 @@ def count_distinct_rows(frame: DataFrame, columns: Sequence[str | Column]) -> Da
     return frame.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
+def split_weight(parts: Column, most_parts: int) -> Column:
+    """Generator: a row's ``row_count`` shared equally among ``parts`` rows, or ``most_parts``."""
+    count = F.least(parts, F.lit(most_parts)).cast("int")
+    return F.explode(F.array_repeat(F.col("row_count") / count, count)).alias("weight")
+
+
 def task_columns(tasks: Sequence[Task]) -> list[str]:
     """The encoded fields that the tasks need, as features or as targets."""
     return list(dict.fromkeys(name for task in tasks for name in (*task.features, task.target)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.labels import label_of
 from kerbside.functions.trees import Forest, Node
 from kerbside.functions.vectors import vector
-from kerbside.operators.features import count_distinct_rows, task_columns
+from kerbside.operators.features import count_distinct_rows, split_weight, task_columns
 from kerbside.operators.forests import MAX_NODES
 from kerbside.presets import SEED, Task
 from kerbside.session import map_concurrently
@@ -55,12 +55,11 @@ def _training_rows(examples: DataFrame, task: Task) -> DataFrame:
     them all a third of the time. So they share their weight among several rows: one each if they
     are few, which is the ordinary bootstrap, and ``_BOOTSTRAP_UNITS`` rows if they are many.
     """
-    units = F.least(F.col("row_count"), F.lit(_BOOTSTRAP_UNITS)).cast("int")
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     return examples.select(
         array_to_vector(vector(task.features)).alias("features"),
         label_of(task).alias("label", metadata=two_classes),
-        F.explode(F.array_repeat(F.col("row_count") / units, units)).alias("weight"),
+        split_weight(F.col("row_count"), _BOOTSTRAP_UNITS),
     )
 
 

@@ -13,6 +13,7 @@ from kerbside.functions.labels import rows_where
 from kerbside.functions.vectors import standardized, vector
 from kerbside.operators.centers import Centers, summarize_clusters
 from kerbside.operators.cluster_quality import silhouettes
+from kerbside.operators.features import split_weight
 from kerbside.operators.lloyd import (
     DESCRIPTION_SCHEMA,
     MAX_ITERATIONS,
@@ -29,6 +30,8 @@ from kerbside.sources.tables import local_table
 # Stands for "until the centers settle"; Spark's estimator needs some number.
 _UNTIL_SETTLED = 10_000
 
+_MOST_PARTS_PER_POINT = 10_000
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -41,15 +44,14 @@ class KMeansSettings:
 
 
 def _evenly_weighted(vectors: DataFrame) -> DataFrame:
-    """The same total weight on at most twice the rows, none of them above the average weight.
+    """The same total weight on at most twice the rows, with heavy points split into lighter ones.
 
     The estimator's start draws rows regardless of weight. This way it draws where the records
     are, and not among the many vectors that hardly any record has.
     """
     average = vectors.agg(F.avg("row_count")).first()[0]
-    shares = F.ceil(F.col("row_count") / average).cast("int")
-    weights = F.explode(F.array_repeat(F.col("row_count") / shares, shares))
-    return vectors.select("features", weights.alias("row_count"))
+    parts = F.ceil(F.col("row_count") / average)
+    return vectors.select("features", split_weight(parts, _MOST_PARTS_PER_POINT))
 
 
 def fit_model(
@@ -65,14 +67,14 @@ def fit_model(
         tol=TOLERANCE,
         initMode=settings.start,
         seed=settings.seed,
-        weightCol="row_count",
+        weightCol="weight",
         # The block solver fails when the start finds fewer than k distinct centers.
         solver="row",
     )
     model = estimator.fit(_evenly_weighted(vectors))
     if len(model.clusterCenters()) < min(settings.k, points.rows):
         # A start can draw the same vector twice. One drawn from the distinct points can't.
-        model = estimator.setInitMode("random").fit(vectors)
+        model = estimator.setParams(initMode="random", weightCol="row_count").fit(vectors)
     return model
 
 

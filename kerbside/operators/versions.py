@@ -51,9 +51,10 @@ class VersionedTable:
         self._base = name
         self._changes = f"{name}_changes"
 
-    def create(self, first_versions: DataFrame) -> None:
-        """Store the initial rows, one per record, unless an earlier run already has."""
-        self._store.once(self._base, lambda commit: commit.write(self._base, first_versions))
+    def create(self, first_versions: DataFrame, *arguments: object) -> None:
+        """Store the initial rows, one per record, unless a run with these ``arguments`` has."""
+        name = self._base
+        self._store.once(name, lambda commit: commit.write(name, first_versions), *arguments)
 
     def upsert(self, commit: Commit, versions: DataFrame) -> Measured:
         """Add a delivery, and return the latest version that it holds of each record."""

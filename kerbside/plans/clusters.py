@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.jobs.clustering import refresh_assignments
 from kerbside.jobs.encoding import report_text
-from kerbside.operators.centers import Centers, assign, summarize_clusters
+from kerbside.operators.centers import assign, summarize_clusters
 from kerbside.operators.cluster_quality import (
     commonest_combinations,
     farthest_rows,
@@ -17,17 +17,13 @@ from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import count_distinct_rows
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.sketches import estimate_percentiles
+from kerbside.plans.stored_models import stored_centers
 from kerbside.presets import BASE16, REPORT_FIELDS
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 
 
-def stored_centers(spark: SparkSession, data_dir: str) -> Centers:
-    """The centers in the table ``given_centers``."""
-    return Centers.from_table(read_table(spark, data_dir, "given_centers"), BASE16)
-
-
 def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id", report_text()])
     assigned = assign(codes, stored_centers(spark, data_dir))

@@ -1,23 +1,15 @@
 """Queries that score the records with the stored forests and audit those forests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import forest_evaluation
 from kerbside.operators.encode import usable_codes
-from kerbside.operators.forests import match_tasks, read_forests, score
-from kerbside.presets import INJURY, TASKS, Task
+from kerbside.operators.forests import read_forests, score
+from kerbside.plans.stored_models import stored_forests
+from kerbside.presets import INJURY
 from kerbside.sources.tables import read_table
 
 
-def stored_forests(
-    spark: SparkSession, data_dir: str, tasks: Sequence[Task] = TASKS
-) -> forest_evaluation.TaskForests:
-    """The forest of each task in the table ``forest_nodes``."""
-    return match_tasks(read_forests(read_table(spark, data_dir, "forest_nodes")), tasks)
-
-
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_codes(read_table(spark, data_dir, "stops"))
 

@@ -23,7 +23,7 @@ from kerbside.operators.kmeans import (
     fit_centers,
     fit_standardized,
 )
-from kerbside.plans.clusters import stored_centers
+from kerbside.plans.stored_models import stored_centers
 from kerbside.presets import ALT15, BASE16, WIDE23
 from kerbside.sources.scratch import materialize
 from kerbside.sources.sizing import Measured

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.jobs.indexing import store_dictionaries
 from kerbside.jobs.loading import restore_archive
-from kerbside.plans.clusters import stored_centers
-from kerbside.plans.forests import stored_forests
+from kerbside.plans.stored_models import stored_centers, stored_forests
 from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table, table_path
@@ -18,7 +17,7 @@ from kerbside.streaming.feed import (
 )
 from kerbside.streaming.files import ingest_arrivals, refresh_dictionaries
 from kerbside.streaming.moving_centers import follow_centers
-from kerbside.streaming.runner import BATCH_BYTES, watch_feed, watch_files
+from kerbside.streaming.runner import watch_feed, watch_files
 
 
 def _export_files(store: Store, data_dir: str) -> DataFrame:
@@ -26,8 +25,8 @@ def _export_files(store: Store, data_dir: str) -> DataFrame:
     return watch_files(store.spark, restore_archive(store, lines))
 
 
-def _feed(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    return watch_feed(spark, table_path(data_dir, "stop_updates"), batch_bytes)
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_feed(spark, table_path(data_dir, "stop_updates"))
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,5 +81,5 @@ def stream_center_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Let the stored centers follow the feed, one day of sending after another."""
-    backlog = _feed(spark, data_dir, batch_bytes=None)
-    return follow_centers(Store(spark, output, data_dir), backlog, stored_centers(spark, data_dir))
+    centers = stored_centers(spark, data_dir)
+    return follow_centers(Store(spark, output, data_dir), _feed(spark, data_dir), centers)

@@ -120,12 +120,14 @@ class Store:
         with self.commit() as commit:
             return commit.write(table, frame)
 
-    def declare(self, **schemas: str) -> None:
-        """Create those of the named tables that don't exist yet, empty and with a DDL schema."""
-        if missing := [table for table in schemas if table not in self.tables]:
-            with self.commit() as commit:
-                for table in missing:
-                    commit.create(table, StructType.fromDDL(schemas[table]))
+    def declare(self, stage: str, schemas: Mapping[str, str], *arguments: object) -> None:
+        """As a stage that runs ``once``, create empty tables with the given DDL schemas."""
+
+        def create(commit: Commit) -> None:
+            for table, schema in schemas.items():
+                commit.create(table, StructType.fromDDL(schema))
+
+        self.once(stage, create, *arguments)
 
     def once(self, stage: str, action: Callable[["Commit"], object], *arguments: object) -> None:
         """Run a stage in one commit, unless this or an earlier run has finished it.

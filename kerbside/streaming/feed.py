@@ -51,13 +51,12 @@ def count_daily_clusters(store: Store, feed: DataFrame, centers: Centers) -> Dat
 
     A correction takes its record out of the count it was in before it enters another.
     """
-    store.declare(
-        placements=(
-            "row_id bigint, changed_at timestamp_ntz, update_id bigint, "
-            "stop_day date, cluster_id bigint"
-        ),
-        daily_cluster_sizes="stop_day date, cluster_id bigint, row_count bigint",
-    )
+    place = "stop_day date, cluster_id bigint"
+    tables = {
+        "placements": f"row_id bigint, changed_at timestamp_ntz, update_id bigint, {place}",
+        "daily_cluster_sizes": f"{place}, row_count bigint",
+    }
+    store.declare("daily clusters", tables, centers)
     placements = VersionedTable(store, "placements")
 
     def recount(commit: Commit, batch: DataFrame) -> None:
@@ -88,7 +87,7 @@ def watch_unseen_values(store: Store, feed: DataFrame, dictionaries: Measured) -
     Each batch appends its findings; they are added to the totals when the stream is drained.
     """
     findings = "field string, value string, update_count bigint, first_sent_at timestamp_ntz"
-    store.declare(unseen_values=findings, new_findings=findings)
+    store.declare("unseen values", {"unseen_values": findings, "new_findings": findings})
     key = ["field", "value"]
 
     def examine(commit: Commit, batch: DataFrame) -> None:
@@ -124,12 +123,11 @@ def watch_unseen_values(store: Store, feed: DataFrame, dictionaries: Measured) -
 
 def monitor_forests(store: Store, feed: DataFrame, forests: TaskForests) -> DataFrame:
     """Write each usable message's ``predictions`` once, and keep ``daily_success`` current."""
-    store.declare(
-        daily_success=(
-            "forest string, sent_day date, scored bigint, predicted_positive bigint, "
-            "errors bigint, success_rate double"
-        )
+    schema = (
+        "forest string, sent_day date, scored bigint, predicted_positive bigint, errors bigint, "
+        "success_rate double"
     )
+    store.declare("forest monitor", {"daily_success": schema})
     tallies = {
         "scored": F.lit(True),
         "predicted_positive": F.col("prediction") == 1,

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.loading import load_lines
@@ -17,9 +16,9 @@ from kerbside.streaming.runner import drain
 def ingest_arrivals(store: Store, lines: DataFrame, layout: Layout = EXPORT) -> DataFrame:
     """Append the new files to ``records`` and ``rejected_lines``, and return all records."""
     fields = ", ".join(f"{name} string" for name in layout.kept)
-    schema = StructType.fromDDL(f"source_file string, line_id bigint, {fields}")
+    tables = {"records": f"source_file string, line_id bigint, {fields}"}
     # Taking the place of the load stage keeps a batch load from adding the same files again.
-    store.once("load", lambda commit: commit.create("records", schema), "a stream", layout)
+    store.declare("load", tables, "a stream", layout)
     drain("ingest", lines, store, partial(load_lines, layout=layout))
     return store.read("records")
 
@@ -30,10 +29,11 @@ def refresh_dictionaries(store: Store, lines: DataFrame, layout: Layout = EXPORT
     Each batch only appends its own counts. Any count can change every index, so the dictionaries
     are ranked anew just once, when the stream is drained.
     """
-    store.declare(
-        dictionaries="field string, value string, idx bigint, row_count bigint",
-        new_counts="field string, value string, row_count bigint",
-    )
+    tables = {
+        "dictionaries": "field string, value string, idx bigint, row_count bigint",
+        "new_counts": "field string, value string, row_count bigint",
+    }
+    store.declare("dictionaries", tables, "a stream", layout)
 
     def count(commit: Commit, batch: DataFrame) -> None:
         records = accepted_records(mark_file_headers(batch), layout)

@@ -35,7 +35,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """Sample tables with enough records to learn from and to strain a sketch."""
+    """Sample tables with enough records to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -43,6 +43,12 @@ def test_load_a_csv_file_and_show_it(tmp_path, capsys):
     assert capsys.readouterr().out.count("UNLIT REAR LAMP") == 2
 
 
+def test_queries_store_their_results_on_request(spark, awkward, tmp_path):
+    for name in ("cluster_sizes", "dictionary_fit"):
+        main(["query", name, awkward, "--output", str(tmp_path)])
+    assert Store(spark, tmp_path).tables == ["cluster_sizes", "dictionaries"]
+
+
 def test_an_output_folder_is_not_reused_for_other_input(folders):
     main(["load", *folders])
     for command in (["load", "--suffix-length", "0"], ["watch"]):

@@ -118,3 +118,27 @@ def test_query_without_stored_models(spark, query, tmp_path):
     tables = {"stops": [made_up.record(row_id=1)], "stop_updates": [made_up.message(1, 1, 0)]}
     data_dir = made_up.write_tables(tmp_path, tables)
     assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+
+
+def test_full_analysis_of_a_single_record(spark, tmp_path):
+    lines = made_up.line_table({1: [made_up.HEADER, made_up.export_line(made_up.PLAIN)]})
+    data_dir = made_up.write_tables(tmp_path, {"stop_lines": lines})
+    result = loading.full_analysis_run(spark, data_dir)
+    assert_matches_sql(result, data_dir, loading_sql.OUTPUT_COUNTS)
+
+
+@pytest.mark.parametrize(
+    "wrong_sql",
+    [
+        "SELECT * FROM ({}) WHERE row_id <> 7",
+        "SELECT * REPLACE (squared_distance + 0.001 AS squared_distance) FROM ({})",
+        "SELECT * REPLACE (cluster_id::DOUBLE AS cluster_id) FROM ({})",
+    ],
+    ids=["missing row", "other value", "other type"],
+)
+def test_the_comparison_notices_a_difference(spark, tmp_path, wrong_sql):
+    tables = {"stops": [made_up.record(row_id=7)], "given_centers": made_up.CENTERS}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    result = clusters.nearest_center(spark, data_dir)
+    with pytest.raises(AssertionError):
+        assert_matches_sql(result, data_dir, wrong_sql.format(clusters_sql.NEAREST_CENTERS))

@@ -4,7 +4,9 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.operators.sketches import estimate_distinct, estimate_frequent
 from kerbside.plans.clusters import approx_distance_quantiles
 from kerbside.plans.clusters_sql import NEAREST_CENTERS
 from kerbside.plans.dictionaries import approx_dictionary_sizes, approx_frequent_values
@@ -12,7 +14,7 @@ from kerbside.plans.dictionaries_sql import DICTIONARIES
 from kerbside.presets import DICTIONARY_FIELDS
 from tests.compare import sql_rows
 
-pytestmark = pytest.mark.parametrize(
+on_all_tables = pytest.mark.parametrize(
     "data_dir", ["larger_sample", "awkward", "empty"], indirect=True
 )
 
@@ -22,6 +24,7 @@ def exact_counts(data_dir: str) -> Counter:
     return Counter({(row["field"], row["value"]): row["row_count"] for row in rows})
 
 
+@on_all_tables
 def test_dictionary_sizes(spark, data_dir):
     counts, result = exact_counts(data_dir), approx_dictionary_sizes(spark, data_dir).collect()
     sizes = Counter(field for field, _ in counts)
@@ -31,6 +34,7 @@ def test_dictionary_sizes(spark, data_dir):
         assert row.empty_rows == counts[row.field, ""]
 
 
+@on_all_tables
 def test_frequent_values(spark, data_dir):
     counts, result = exact_counts(data_dir), approx_frequent_values(spark, data_dir).collect()
     rows = counts.total() / len(DICTIONARY_FIELDS)
@@ -41,6 +45,7 @@ def test_frequent_values(spark, data_dir):
         assert abs(estimate - counts[key]) <= 0.001 * rows
 
 
+@on_all_tables
 def test_distance_quantiles(spark, data_dir):
     distances = defaultdict(list)
     for row in sql_rows(data_dir, f"{NEAREST_CENTERS} ORDER BY squared_distance"):
@@ -53,3 +58,18 @@ def test_distance_quantiles(spark, data_dir):
         places = range(bisect_left(ordered, distance) + 1, bisect_right(ordered, distance) + 1)
         assert rows == len(ordered)
         assert min(abs(place - rows * percentile / 100) for place in places) <= 0.002 * rows + 1
+
+
+def test_sketches_of_far_more_values_than_they_can_hold(spark):
+    rows, place = 400_000, F.col("id") % 10_000
+    word = (
+        F.when(place < 3000, "hot")
+        .when(place < 3020, "just frequent")
+        .when(place < 3029, "just rare")
+        .otherwise(F.col("id").cast("string"))
+    )
+    table = spark.range(rows, numPartitions=11).select(word.alias("word"))
+    frequent = dict(estimate_frequent(table, ["word"], 0.002).drop("field").collect())
+    assert frequent == pytest.approx({"hot": 120_000, "just frequent": 800}, abs=0.001 * rows)
+    estimate = estimate_distinct(table, ["word"]).first().distinct_estimate
+    assert estimate == pytest.approx(table.distinct().count(), rel=0.05)

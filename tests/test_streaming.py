@@ -9,8 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbside.jobs.indexing import store_dictionaries
 from kerbside.plans import dictionaries_sql, loading_sql, streams, streams_sql
-from kerbside.plans.clusters import stored_centers
-from kerbside.plans.forests import stored_forests
+from kerbside.plans.stored_models import stored_centers, stored_forests
 from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.filesystem import Folder
 from kerbside.sources.store import Store

@@ -4,9 +4,9 @@ import pytest
 
 from kerbside.jobs.clustering import current_assignments, refresh_assignments
 from kerbside.jobs.loading import merge_updates
-from kerbside.plans.clusters import stored_centers
 from kerbside.plans.clusters_sql import assigned
 from kerbside.plans.loading_sql import CURRENT_VERSION_CTES, MERGED_RECORDS
+from kerbside.plans.stored_models import stored_centers
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 from tests import made_up
