@@ -16,12 +16,15 @@ from kerbside.jobs.clustering import cluster_files
 from kerbside.jobs.indexing import index_loaded
 from kerbside.jobs.loading import load_files
 from kerbside.operators.forest_training import ForestSettings
+from kerbside.operators.ingest import mark_file_headers
 from kerbside.operators.kmeans import KMeansSettings
+from kerbside.operators.line_audit import audit_files
 from kerbside.plans.catalog import all_queries
 from kerbside.presets import SEED, TASKS
 from kerbside.session import start_session
 from kerbside.sources.store import Store
 from kerbside.sources.tables import local_table
+from kerbside.sources.text_files import read_lines
 from kerbside.streaming.files import ingest_arrivals
 from kerbside.streaming.runner import watch_files
 
@@ -40,6 +43,13 @@ def _contents(store: Store) -> DataFrame:
     return local_table(store.spark, rows, "table string, row_count bigint")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count each file's headers, records, rejects, unusable records and repeats."""
+    store = Store(spark, options.output)
+    marked = mark_file_headers(read_lines(spark.read, options.input))
+    return store.write("file_audit", audit_files(marked, "source_file", _layout(options))).frame
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files into the record table, setting malformed lines aside."""
     store = Store(spark, options.output)
@@ -50,7 +60,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the files that have landed since the last run to the record table."""
     store = Store(spark, options.output)
-    ingest_arrivals(store, watch_files(store.spark, options.input), _layout(options))
+    ingest_arrivals(store, watch_files(spark, options.input), _layout(options))
     return _contents(store)
 
 
@@ -128,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         return options
 
+    file_command("audit", _audit)
     file_command("load", _load)
     file_command("watch", _watch)
     file_command("index", _index)

@@ -19,7 +19,7 @@ from kerbside.operators.forest_training import (
     train_and_save,
     train_forest,
 )
-from kerbside.operators.lookup import without_keys_of
+from kerbside.operators.lookup import join_few_to_many
 from kerbside.operators.versions import VERSION_COLUMNS, latest_versions
 from kerbside.presets import HELD_OUT_SHARE, Task
 from kerbside.sources.scratch import materialize
@@ -116,7 +116,7 @@ def score_new_records(
     """Write ``<task>_scores``: the saved forest's verdict on delivered records that are new."""
     forest = load_forest(store.spark, store.attachment(f"{task.name}_forest"))
     current = latest_versions(flagged_codes(updates, VERSION_COLUMNS)).where("usable")
-    new = without_keys_of(materialize(current), records, ["row_id"])
+    new = join_few_to_many(materialize(current), records, ["row_id"], "left_anti")
     scores = new.select(
         "row_id", "update_id", label_of(task).alias("label"), prediction(forest).alias("prediction")
     )

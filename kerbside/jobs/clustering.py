@@ -117,7 +117,7 @@ def refit_per_group(store: Store, codes: DataFrame, group: str, start: Centers)
 
     def fit_lot(commit: Commit, lot: int) -> None:
         in_lot = F.pmod(F.xxhash64(key), F.lit(lots)) == lot
-        lot_points = points.where(in_lot)
+        lot_points = points if lots == 1 else materialize(points.frame.where(in_lot))
         starts = {name: start for (name,) in groups.where(in_lot).collect()}
         centers = lloyd.fit_groups(lot_points, key, starts)
         totals = lloyd.group_totals(lot_points, key, centers)

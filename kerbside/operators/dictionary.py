@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import UnseenValueError
 from kerbside.functions.encoders import UNKNOWN, text_of
-from kerbside.operators.lookup import look_up
+from kerbside.operators.lookup import join_few_to_many, look_up
 from kerbside.operators.ranking import with_position
 from kerbside.presets import DICTIONARY_FIELDS
 from kerbside.sources.scratch import materialize
@@ -56,7 +56,8 @@ def _needed_by(records: DataFrame, fields: Sequence[str], indices: DataFrame) ->
     The values are counted anew, because one may be frequent only in these records.
     """
     key = ["field", "value"]
-    return materialize(count_values(records, fields).join(indices.select(*key, "idx"), key, "left"))
+    counts = materialize(count_values(records, fields))
+    return materialize(join_few_to_many(counts, indices.select(*key, "idx"), key, "left"))
 
 
 def index_records(
@@ -131,8 +132,9 @@ def extend_dictionaries(dictionaries: DataFrame, counts: DataFrame) -> DataFrame
         (F.col("new_count") + F.coalesce("delivered", F.lit(0))).alias("new_count"),
     )
 
-    unseen = delivered.bounding(delivered.frame.join(dictionaries, key, "left_anti"))
-    sizes = dictionaries.groupBy("field").agg(F.count("*").alias("size"))
+    unseen = delivered.bounding(join_few_to_many(delivered, dictionaries, key, "left_anti"))
+    # This broadcast has one row per field.
+    sizes = F.broadcast(dictionaries.groupBy("field").agg(F.count("*").alias("size")))
     added = (
         with_position(unseen, "field", [F.desc("delivered"), F.asc("value")], "place")
         .join(sizes, "field", "left")

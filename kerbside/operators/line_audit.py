@@ -1,4 +1,4 @@
-"""Audits of a line table that show what loading makes of each file."""
+"""Audits that show what loading makes of each file. They take lines with marked headers."""
 
 from collections.abc import Sequence
 
@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from kerbside.functions.encoders import Codebook
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.operators.encode import is_usable
-from kerbside.operators.ingest import data_lines, mark_table_headers, record_columns, split_lines
+from kerbside.operators.ingest import data_lines, record_columns, split_lines
 from kerbside.presets import CODEBOOK, FLAG_CODES
 
 
 def audit_files(
-    lines: DataFrame, layout: Layout = EXPORT, codebook: Codebook = CODEBOOK
+    marked: DataFrame, file: str, layout: Layout = EXPORT, codebook: Codebook = CODEBOOK
 ) -> DataFrame:
     """Count each file's headers, records of each shape, rejects, unusable and repeated records."""
     shapes = range(len(layout.fields) - layout.optional, len(layout.fields) + 1)
     is_header, accepted = F.col("is_header"), F.col("accepted")
-    classed = split_lines(mark_table_headers(lines), layout).select(
-        "file_id",
+    classed = split_lines(marked, layout).select(
+        file,
         "field_count",
         is_header,
         (~is_header & F.col("reason").isNull()).alias("accepted"),
@@ -34,16 +34,18 @@ def audit_files(
     }
     # Records are compared by SHA-256 digest, so that their text is never shuffled.
     digest = F.when(accepted, F.unhex(F.sha2(F.concat_ws("\n", *layout.kept), 256)))
-    by_record = classed.groupBy("file_id", digest.alias("digest")).agg(
+    by_record = classed.groupBy(file, digest.alias("digest")).agg(
         *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
     copies = F.when(F.col("digest").isNotNull(), F.col("line_count") - 1).otherwise(0)
-    return by_record.groupBy("file_id").agg(
+    return by_record.groupBy(file).agg(
         *(F.sum(name).alias(name) for name in conditions), F.sum(copies).alias("repeated")
     )
 
 
-def find_shifted(lines: DataFrame, shown: Sequence[str], layout: Layout = EXPORT) -> DataFrame:
+def find_shifted(
+    marked: DataFrame, keep: Sequence[str], shown: Sequence[str], layout: Layout = EXPORT
+) -> DataFrame:
     """Records whose fields a stray delimiter moved, with the ``shown`` fields put right.
 
     A record without its optional last field still has a valid length after such a shift. It gives
@@ -58,13 +60,6 @@ def find_shifted(lines: DataFrame, shown: Sequence[str], layout: Layout = EXPORT
         & field("state").isin(*FLAG_CODES)
         & field("race").isin(*FLAG_CODES)
     )
-    return (
-        data_lines(mark_table_headers(lines), layout)
-        .where(shifted)
-        .select(
-            "file_id",
-            "line_no",
-            field("race").alias("loaded_race"),
-            *(field(name, shift=1).alias(name) for name in shown),
-        )
-    )
+    corrected = (field(name, shift=1).alias(name) for name in shown)
+    lines = data_lines(marked, layout).where(shifted)
+    return lines.select(*keep, field("race").alias("loaded_race"), *corrected)

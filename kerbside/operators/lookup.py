@@ -57,12 +57,12 @@ def _frequency_threshold(table: DataFrame) -> int:
     return total_rows // max(limit // largest, 1) + 1
 
 
-def without_keys_of(few: Measured, many: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``few`` whose keys don't occur in ``many``.
+def join_few_to_many(few: Measured, many: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join whose right side may be far larger than its left.
 
-    An anti join can't broadcast its left side, so it would shuffle all of ``many``. If ``few`` is
+    Such a join can't broadcast its left side, so it would shuffle all of ``many``. If ``few`` is
     small, its keys first cut ``many`` down to the rows that matter, where they lie.
     """
     if few.fits_broadcast:
         many = many.join(few.for_join(), keys, "left_semi")
-    return few.frame.join(many, keys, "left_anti")
+    return few.frame.join(many, keys, how)

@@ -21,6 +21,10 @@ def _ingest(store: Store, lines: DataFrame, layout: Layout) -> DataFrame:
     return store.read("records").select(restored_file_id(), *RECORD_FIELDS)
 
 
+def _marked_lines(spark: SparkSession, data_dir: str, table: str = "stop_lines") -> DataFrame:
+    return mark_table_headers(read_table(spark, data_dir, table))
+
+
 def ingest_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the semicolon export files into the record table, quarantining malformed lines."""
     store = Store(spark, output, data_dir)
@@ -35,20 +39,20 @@ def ingest_quoted_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every export line that loading loses, with its place and the reason, for mending."""
-    lost = rejects(mark_table_headers(read_table(spark, data_dir, "stop_lines")))
+    lost = rejects(_marked_lines(spark, data_dir))
     columns = ["file_id", "line_no", "reason", "field_count", "line_text"]
     return Store(spark, output, data_dir).write("rejected_lines", lost.select(columns)).frame
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the lines of each export file: headers, records, rejects and repeats."""
-    return audit_files(read_table(spark, data_dir, "stop_lines"))
+    return audit_files(_marked_lines(spark, data_dir), "file_id")
 
 
 def shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that load although a stray semicolon moved their fields, with the true values."""
     shown = ["state", "vehicle_type", "year", "race", "gender"]
-    return find_shifted(read_table(spark, data_dir, "stop_lines"), shown)
+    return find_shifted(_marked_lines(spark, data_dir), ["file_id", "line_no"], shown)
 
 
 def union_record_sources(
@@ -58,10 +62,13 @@ def union_record_sources(
 
     A missing value is the empty string, whichever source it comes from.
     """
-    sources = {"stops": read_table(spark, data_dir, "stops").fillna("")}
-    for name, layout in (("stop_lines", EXPORT), ("stop_csv_lines", QUOTED_CSV)):
-        lines = mark_table_headers(read_table(spark, data_dir, name))
-        sources[name] = accepted_records(lines, layout)
+    sources = {
+        "stops": read_table(spark, data_dir, "stops").fillna(""),
+        "stop_lines": accepted_records(_marked_lines(spark, data_dir), EXPORT),
+        "stop_csv_lines": accepted_records(
+            _marked_lines(spark, data_dir, "stop_csv_lines"), QUOTED_CSV
+        ),
+    }
     tagged = (
         records.select(F.lit(name).alias("source_table"), *RECORD_FIELDS)
         for name, records in sources.items()

@@ -13,10 +13,10 @@ _MAX_CONCURRENT_JOBS = 8
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session without a web UI; what isn't given here is left to ``spark-submit``."""
-    conf = SparkConf().setAppName("kerbside").set("spark.ui.enabled", "false")
-    # Recording the Python call site of every column would double the time to build a plan.
-    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
+    """Return a session, by default without a web UI. The rest is left to ``spark-submit``."""
+    conf = SparkConf().setAppName("kerbside").setIfMissing("spark.ui.enabled", "false")
+    # Recording the Python call site of every column makes wide plans slow to build.
+    conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         conf.setMaster(master)
     conf.setAll(list((settings or {}).items()))

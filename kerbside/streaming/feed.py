@@ -14,7 +14,7 @@ from kerbside.operators.centers import Centers, assign_usable
 from kerbside.operators.dictionary import field_values
 from kerbside.operators.encode import flagged_codes, usable_codes
 from kerbside.operators.forest_evaluation import TaskForests, score_with_labels
-from kerbside.operators.lookup import without_keys_of
+from kerbside.operators.lookup import join_few_to_many
 from kerbside.operators.versions import (
     VERSION_COLUMNS,
     VersionedTable,
@@ -100,7 +100,7 @@ def watch_unseen_values(store: Store, feed: DataFrame, dictionaries: Measured) -
         if dictionaries.fits_broadcast:
             unseen = values.join(dictionaries.for_join(), key, "left_anti")
         else:
-            unseen = without_keys_of(materialize(values), dictionaries.frame, key)
+            unseen = join_few_to_many(materialize(values), dictionaries.frame, key, "left_anti")
         commit.append("new_findings", unseen)
 
     messages = with_sent_day(feed).select("update_id", "sent_day", "sent_at", *DICTIONARY_FIELDS)

@@ -22,13 +22,14 @@ def folders(tmp_path) -> list[str]:
 @pytest.mark.parametrize(
     "command, table, rows",
     [
+        (["audit"], "file_audit", 1),
         (["watch"], "records", 60),
         (["index"], "indexed_records", 60),
         (["cluster", "--clusters", "3"], "centers", 3),
         (["classify", "--task", "gender", "--trees", "5"], "gender_success_rate", 1),
         (["analyze"], "success_rates", 2),
     ],
-    ids=["watch", "index", "cluster", "classify", "analyze"],
+    ids=["audit", "watch", "index", "cluster", "classify", "analyze"],
 )
 def test_command(spark, folders, command, table, rows):
     main([*command, *folders])
