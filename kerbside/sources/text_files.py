@@ -48,14 +48,14 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         "volume",
         F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "header").alias("line_text"),
     )
-    (
+    in_order = (
         body.unionByName(openings, allowMissingColumns=True)
         .repartition("file_id", "volume")
         .sortWithinPartitions("file_id", "volume", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("file_id", "volume")
-        .text(folder)
     )
+    # A session-wide limit on records per file would start new files without a header.
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id", "volume").text(folder)
 
 
 def restored_file_id() -> Column:

@@ -64,22 +64,29 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def tight_limits(spark):
+def configure(spark):
+    """Change a session setting for the length of one test."""
+    changed = set()
+
+    def change(name: str, value) -> None:
+        changed.add(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tight_limits(configure):
     """Make small tables take the paths that are meant for very large ones."""
-    settings = {limits.BROADCAST_BYTES: 600, limits.ROWS_PER_TASK: 25, limits.GROUPS_PER_FIT: 2}
-    for limit, value in settings.items():
-        spark.conf.set(limit.setting, value)
-    yield
-    for limit in settings:
-        spark.conf.unset(limit.setting)
+    configure(limits.BROADCAST_BYTES.setting, 600)
+    configure(limits.ROWS_PER_TASK.setting, 25)
+    configure(limits.GROUPS_PER_FIT.setting, 2)
 
 
 @pytest.fixture
-def plain_shuffles(spark):
+def plain_shuffles(configure):
     """Keep Spark from broadcasting or rebalancing of its own accord."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

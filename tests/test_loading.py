@@ -83,14 +83,11 @@ def test_each_file_is_judged_by_its_own_header(store, tmp_path):
     assert store.note("lines") == {"all": 9, "headers": 4}
 
 
-def test_a_file_read_in_many_blocks_keeps_its_one_header(spark, store, tmp_path):
+def test_a_file_read_in_many_blocks_keeps_its_one_header(configure, store, tmp_path):
     lines = [export_line(record(location=str(n))) if n % 9 else HEADER for n in range(400)]
     write_text(tmp_path / "in" / "large.txt", lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
-    try:
-        load_files(store, tmp_path / "in")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    load_files(store, tmp_path / "in")
     records = store.read("records").collect()
     assert sorted(int(row.location) for row in records) == [n for n in range(400) if n % 9]
     assert len({row.line_id for row in records}) == len(records)
@@ -122,7 +119,17 @@ def _restore(spark, files, folder) -> dict[str, list[str]]:
     }
 
 
-def test_an_archive_is_restored_line_for_line(spark, tmp_path):
+@pytest.mark.parametrize(
+    "setting, value",
+    [
+        ("spark.sql.adaptive.enabled", True),
+        ("spark.sql.files.maxRecordsPerFile", 7),
+        ("spark.sql.maxConcurrentOutputFileWriters", 1),
+        ("spark.sql.optimizer.plannedWrite.enabled", False),
+    ],
+)
+def test_an_archive_is_restored_line_for_line(spark, tmp_path, configure, setting, value):
+    configure(setting, value)
     files = {1: [f"line {n}" for n in range(300)], 2: ["", "only", ""]}
     assert _restore(spark, files, tmp_path / "files") == {
         f"file_id={file_id}/volume=0": lines for file_id, lines in files.items()

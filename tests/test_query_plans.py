@@ -78,12 +78,9 @@ def test_small_dictionaries_are_applied_without_a_shuffle(spark, sample, plan_of
 
 
 @pytest.mark.usefixtures("plain_shuffles")
-def test_only_the_dictionary_beyond_the_limit_is_joined_by_shuffle(spark, sample, plan_of):
-    spark.conf.set("spark.kerbside.broadcastBytes", 30_000)
-    try:
-        steps = operators(plan_of(dictionaries.dictionary_invert(spark, sample)))
-    finally:
-        spark.conf.unset("spark.kerbside.broadcastBytes")
+def test_only_the_dictionary_beyond_the_limit_is_shuffled(spark, sample, plan_of, configure):
+    configure("spark.kerbside.broadcastBytes", 30_000)
+    steps = operators(plan_of(dictionaries.dictionary_invert(spark, sample)))
     assert steps.count("SortMergeJoin") == 1
 
 
