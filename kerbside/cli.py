@@ -39,8 +39,11 @@ def _layout(options: argparse.Namespace) -> Layout:
 
 
 def _contents(store: Store) -> DataFrame:
-    rows = ((table, store.measured(table).rows) for table in store.tables)
-    return local_table(store.spark, rows, "table string, row_count bigint")
+    rows = (
+        (table, store.measured(table).rows, [segment.folder for segment in store.segments(table)])
+        for table in store.tables
+    )
+    return local_table(store.spark, rows, "table string, row_count bigint, folders array<string>")
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -22,7 +22,7 @@ def store_features(
     """Stage: split records into ``features`` and ``unusable_records`` in one pass.
 
     A usable record gives its ``keep`` columns, computed from its text, and its ``features``,
-    computed from its codes. An unusable one is kept whole in ``record``, with the ``reason``.
+    computed from its codes. An unusable one keeps all its columns in ``record``, with a ``reason``.
     """
 
     def encode(commit: Commit) -> None:
@@ -40,9 +40,14 @@ def store_features(
 
 
 def encode_loaded(store: Store) -> None:
-    """Stage: encode the loaded ``records``, keeping each code in a column of its own."""
+    """Stage: encode the loaded ``records``, keeping each code in a column of its own.
+
+    The long free-text fields aren't read; ``line_id`` leads back to them in ``records``.
+    """
+    fields = dict.fromkeys([*CODEBOOK, *REPORT_FIELDS])
+    records = store.read("records").select("source_file", "line_id", *fields)
     codes = {field: F.col(field) for field in CODEBOOK}
-    store_features(store, store.read("records"), [F.col("line_id"), report_text()], codes)
+    store_features(store, records, [F.col("line_id"), report_text()], codes)
 
 
 def store_split(

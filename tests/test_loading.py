@@ -100,7 +100,7 @@ def test_another_layout(store, tmp_path):
     assert sorted(row.b for row in store.read("records").collect()) == ["2", "5"]
 
 
-def test_unusable_records_are_quarantined_whole_with_their_reasons(store, tmp_path):
+def test_unusable_records_are_quarantined_with_their_reasons(store, tmp_path):
     broken = record(vehicle_type="", year="20O4", make="LOST")
     write_text(tmp_path / "in.txt", [HEADER, export_line(PLAIN), export_line(broken)])
     load_files(store, tmp_path / "in.txt")
@@ -108,6 +108,8 @@ def test_unusable_records_are_quarantined_whole_with_their_reasons(store, tmp_pa
     assert store.read("features").select("year", "report.race").collect() == [(2008, "BLACK")]
     quarantined = store.read("unusable_records").select("reason", "record.make")
     assert quarantined.collect() == [("vehicle_type: too_short, year: not_a_number", "LOST")]
+    traced = store.read("unusable_records").select("record.line_id")
+    assert traced.join(store.read("records"), "line_id").select("make").collect() == [("LOST",)]
 
 
 def _restore(spark, files, folder) -> dict[str, list[str]]:
