@@ -1,4 +1,4 @@
-"""The code of each kind of text, spelt out."""
+"""The code of each kind of text, spelt out. The texts are made up, many garbled on purpose."""
 
 from datetime import date
 

@@ -68,7 +68,7 @@ def feed_files(awkward) -> list[Path]:
 
 @pytest.fixture
 def export_files(tmp_path) -> tuple[str, list[Path]]:
-    """Three text files, and tables with the same lines."""
+    """Three made-up text files, and tables with the same lines."""
     lines = [made_up.export_line(made_up.record(color=color)) for color in "ABBCCC"]
     contents = {
         1: [made_up.HEADER, lines[0], lines[0], "cut"],
