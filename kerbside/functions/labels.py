@@ -18,6 +18,11 @@ def class_name(task: Task, label: Column) -> Column:
     return F.get(F.lit(list(task.class_names)), label.cast("int"))
 
 
+def all_rows() -> Column:
+    """Aggregate: the summed ``row_count``, 0 if there are no rows."""
+    return F.coalesce(F.sum("row_count"), F.lit(0))
+
+
 def rows_where(condition: Column) -> Column:
     """Aggregate: the summed ``row_count`` of the rows that meet the condition, 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, F.col("row_count"))), F.lit(0))

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.labels import label_of, percentage, rows_where
+from kerbside.functions.labels import all_rows, label_of, percentage, rows_where
 from kerbside.functions.trees import Forest, leaf_numbers
 from kerbside.operators.features import count_distinct_rows
 from kerbside.operators.forests import score
@@ -44,7 +44,7 @@ def _rows(label: int, predicted: int) -> Column:
 def confusion_counts(codes: DataFrame, forests: TaskForests) -> DataFrame:
     """Each forest's confusion counts and success rate, beside that of the commoner label."""
     names = local_table(codes.sparkSession, [(task.name,) for task in forests], "forest string")
-    total = rows_where(F.lit(True))
+    total = all_rows()
     commoner = F.greatest(rows_where(F.col("label") == 0), rows_where(F.col("label") == 1))
     return (
         _scored(codes, forests)
@@ -80,27 +80,29 @@ def errors_by_group(codes: DataFrame, forests: TaskForests, groups: Sequence[str
 
 def vote_thresholds(codes: DataFrame, forests: TaskForests) -> DataFrame:
     """Each forest's precision and recall for every number of votes that could be required."""
-    tallies = (
-        _scored(codes, forests)
-        .groupBy("forest", "votes", "label")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
-    thresholds = local_table(
+    every_threshold = local_table(
         codes.sparkSession,
         [(each.name, n) for each in forests.values() for n in range(1, len(each.trees) + 1)],
-        "forest string, min_votes int",
+        "forest string, votes int",
     )
-    enough, positive = F.col("votes") >= F.col("min_votes"), F.col("label") == 1
-    flagged, hits = rows_where(enough), rows_where(enough & positive)
+    # The windows hold one row per number of votes.
+    of_forest = Window.partitionBy("forest")
+    at_least = of_forest.orderBy(F.desc("votes"))
+    flagged, hits = F.sum("rows").over(at_least), F.sum("positives").over(at_least)
     return (
-        thresholds.join(tallies, "forest", "left")
-        .groupBy("forest", "min_votes")
-        .agg(
+        _scored(codes, forests)
+        .unionByName(every_threshold, allowMissingColumns=True)
+        .groupBy("forest", "votes")
+        .agg(all_rows().alias("rows"), rows_where(F.col("label") == 1).alias("positives"))
+        .select(
+            "forest",
+            F.col("votes").alias("min_votes"),
             flagged.alias("flagged"),
             hits.alias("hits"),
             F.try_divide(hits, flagged).alias("precision"),
-            F.try_divide(hits, rows_where(positive)).alias("recall"),
+            F.try_divide(hits, F.sum("positives").over(of_forest)).alias("recall"),
         )
+        .where(F.col("min_votes") > 0)
     )
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.labels import label_of, percentage, rows_where
+from kerbside.functions.labels import all_rows, label_of, percentage, rows_where
 from kerbside.functions.sampling import fold_number
 from kerbside.functions.trees import prediction
 from kerbside.operators.forest_training import ForestSettings, distinct_examples, train_forest
@@ -72,7 +72,7 @@ def cross_validate(
 
     predicted = reduce(Measured.union, map_concurrently(spark, predict_fold, range(folds)))
     total, *errors = predicted.frame.agg(
-        rows_where(F.lit(True)),
+        all_rows(),
         *(rows_where(F.col("predictions")[n] != F.col("label")) for n in range(len(sizes))),
     ).first()
     best = sizes[errors.index(min(errors))]
