@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kerbside.errors import ReconciliationError
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.classification import classify_loaded
-from kerbside.jobs.clustering import store_clusters, store_report
+from kerbside.jobs.clustering import cluster_loaded, store_report
 from kerbside.jobs.encoding import encode_loaded
-from kerbside.jobs.indexing import store_dictionaries
+from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
 from kerbside.presets import TASKS
 from kerbside.session import run_concurrently
@@ -30,8 +30,7 @@ OUTPUTS = (
 
 
 def _cluster(store: Store) -> None:
-    codes = store.read("features")
-    store_report(store, codes, store_clusters(store, codes), "line_id")
+    store_report(store, store.read("features"), cluster_loaded(store), "line_id")
 
 
 def _encode_and_model(store: Store) -> None:
@@ -70,7 +69,7 @@ def analyze_files(store: Store, folder: str, layout: Layout = EXPORT) -> DataFra
     run_concurrently(
         store.spark,
         partial(_encode_and_model, store),
-        partial(store_dictionaries, store, store.read("records")),
+        partial(store_loaded_dictionaries, store),
     )
     counts = _count_outputs(store)
     _reconcile(store, counts)

@@ -101,11 +101,11 @@ def classified_records(
 def save_forest(
     store: Store, records: DataFrame, task: Task, settings: ForestSettings = ForestSettings()
 ) -> None:
-    """Stage: train a forest on all usable records and save it as ``<task>_forest``."""
+    """Stage: train a forest on all usable records and save it as ``<task>_scoring_forest``."""
 
     def train(commit: Commit) -> None:
         examples = distinct_examples(usable_codes(records), [task])
-        train_and_save(examples, task, commit.attach(f"{task.name}_forest"), settings)
+        train_and_save(examples, task, commit.attach(f"{task.name}_scoring_forest"), settings)
 
     store.once(f"train {task.name}", train, task, settings)
 
@@ -114,7 +114,7 @@ def score_new_records(
     store: Store, records: DataFrame, updates: DataFrame, task: Task
 ) -> DataFrame:
     """Write ``<task>_scores``: the saved forest's verdict on delivered records that are new."""
-    forest = load_forest(store.spark, store.attachment(f"{task.name}_forest"))
+    forest = load_forest(store.spark, store.attachment(f"{task.name}_scoring_forest"))
     current = latest_versions(flagged_codes(updates, VERSION_COLUMNS)).where("usable")
     new = join_few_to_many(materialize(current), records, ["row_id"], "left_anti")
     scores = new.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.encoding import encode_loaded
-from kerbside.jobs.indexing import store_dictionaries
+from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
 from kerbside.jobs.reporting import report
 from kerbside.limits import GROUPS_PER_FIT
@@ -31,8 +31,12 @@ def store_clusters(
     codes: DataFrame,
     features: Sequence[str] = BASE16,
     settings: KMeansSettings = KMeansSettings(),
+    origin: str = "record table",
 ) -> Centers:
-    """Stage: fit k-means, write ``centers`` with their sizes and costs, and save the model."""
+    """Stage: fit k-means, write ``centers`` with their sizes and costs, and save the model.
+
+    ``origin`` names the records; stored centers of another origin are refused.
+    """
 
     def fit(commit: Commit) -> None:
         points = materialize(count_distinct_rows(codes, features))
@@ -43,11 +47,16 @@ def store_clusters(
         if model:
             model.save(commit.attach("cluster_model"))
 
-    store.once("cluster", fit, features, settings)
+    store.once("cluster", fit, features, settings, origin)
     report("cluster", store.read("centers"))
     return Centers(tuple(features), dict(store.note("centers")))
 
 
+def cluster_loaded(store: Store, settings: KMeansSettings = KMeansSettings()) -> Centers:
+    """Stage: fit and store clusters of the loaded records' ``features``."""
+    return store_clusters(store, store.read("features"), BASE16, settings, origin="loaded files")
+
+
 def store_report(store: Store, codes: DataFrame, centers: Centers, row_key: str) -> None:
     """Stage: write ``cluster_report``, each record's ``report`` text beside its cluster."""
 
@@ -55,7 +64,7 @@ def store_report(store: Store, codes: DataFrame, centers: Centers, row_key: str)
         assigned = assign(codes, centers)
         commit.write("cluster_report", assigned.select(row_key, "report.*", "cluster_id"))
 
-    store.once("report", write)
+    store.once("report", write, centers, row_key)
 
 
 def cluster_files(
@@ -69,11 +78,9 @@ def cluster_files(
 
     def encode_and_cluster() -> None:
         encode_loaded(store)
-        store_clusters(store, store.read("features"), BASE16, settings)
+        cluster_loaded(store, settings)
 
-    run_concurrently(
-        store.spark, encode_and_cluster, lambda: store_dictionaries(store, store.read("records"))
-    )
+    run_concurrently(store.spark, encode_and_cluster, partial(store_loaded_dictionaries, store))
     return store.read("centers")
 
 

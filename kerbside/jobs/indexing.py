@@ -16,14 +16,24 @@ from kerbside.sources.sizing import Measured
 from kerbside.sources.store import Commit, Store
 
 
-def store_dictionaries(store: Store, records: DataFrame) -> Measured:
-    """Stage: fit and write ``dictionaries``, and return them as loaded from the store."""
-    store.once(
-        "dictionaries", lambda commit: commit.write("dictionaries", fit_dictionaries(records))
-    )
+def store_dictionaries(store: Store, records: DataFrame, origin: str = "record table") -> Measured:
+    """Stage: fit and write ``dictionaries``, and return them as loaded from the store.
+
+    ``origin`` names the records; stored dictionaries of another origin are refused.
+    """
+
+    def fit(commit: Commit) -> None:
+        commit.write("dictionaries", fit_dictionaries(records))
+
+    store.once("dictionaries", fit, origin)
     return store.measured("dictionaries")
 
 
+def store_loaded_dictionaries(store: Store) -> Measured:
+    """Stage: fit and write the ``dictionaries`` of the loaded ``records``."""
+    return store_dictionaries(store, store.read("records"), origin="loaded files")
+
+
 def check_indices(indexed: DataFrame, dictionaries: Measured) -> None:
     """Fail unless every index of every record stands for that record's text."""
     pairs = (
@@ -44,8 +54,7 @@ def index_loaded(store: Store) -> None:
 
     The indexed records are checked against the dictionaries before they are published.
     """
-    records = store.read("records")
-    dictionaries = store_dictionaries(store, records)
+    records, dictionaries = store.read("records"), store_loaded_dictionaries(store)
 
     def index(commit: Commit) -> None:
         texts = records.select("source_file", "line_id", *DICTIONARY_FIELDS)

@@ -8,6 +8,7 @@ from kerbside.operators.ingest import data_lines, mark_file_headers, record_colu
 from kerbside.operators.versions import VERSION_COLUMNS, VersionedTable, as_first_versions
 from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.store import Commit, Store
+from kerbside.sources.tables import read_table
 from kerbside.sources.text_files import read_lines, restore_files
 
 
@@ -50,9 +51,13 @@ def load_files(store: Store, folder: str, layout: Layout = EXPORT) -> None:
     store.once("load", load, str(folder), layout)
 
 
-def restore_archive(store: Store, lines: DataFrame) -> str:
+def restore_archive(store: Store, data_dir: str, table: str = "stop_lines") -> str:
     """Stage: turn a line table back into text files inside the store, and return their folder."""
-    store.once("restore", lambda commit: restore_files(lines, commit.attach("restored_files")))
+
+    def restore(commit: Commit) -> None:
+        restore_files(read_table(store.spark, data_dir, table), commit.attach("restored_files"))
+
+    store.once("restore", restore, table)
     return store.attachment("restored_files")
 
 

@@ -23,8 +23,7 @@ from kerbside.sources.tables import read_table
 
 
 def _classify(store: Store, data_dir: str, task: Task) -> DataFrame:
-    lines = read_table(store.spark, data_dir, "stop_lines")
-    classify_files(store, restore_archive(store, lines), task)
+    classify_files(store, restore_archive(store, data_dir), task)
     return classified_records(store, task)
 
 

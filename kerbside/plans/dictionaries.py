@@ -35,7 +35,7 @@ def dictionary_fit(spark: SparkSession, data_dir: str, output: str | None = None
 def index_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the export files, fit dictionaries to them, and give every record its indices."""
     store = Store(spark, output, data_dir)
-    load_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))
+    load_files(store, restore_archive(store, data_dir))
     index_loaded(store)
     return store.read("indexed_records").select(restored_file_id(), *_field_columns("", "_index"))
 

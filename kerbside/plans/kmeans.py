@@ -39,7 +39,7 @@ def _base_points(spark: SparkSession, data_dir: str) -> Measured:
 def cluster_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: load the export files, store dictionaries, and fit two clusters."""
     store = Store(spark, output, data_dir)
-    return cluster_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))
+    return cluster_files(store, restore_archive(store, data_dir))
 
 
 def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,8 +16,8 @@ from kerbside.sources.tables import read_table
 from kerbside.sources.text_files import restored_file_id
 
 
-def _ingest(store: Store, lines: DataFrame, layout: Layout) -> DataFrame:
-    load_files(store, restore_archive(store, lines), layout)
+def _ingest(store: Store, folder: str, layout: Layout) -> DataFrame:
+    load_files(store, folder, layout)
     return store.read("records").select(restored_file_id(), *RECORD_FIELDS)
 
 
@@ -28,13 +28,13 @@ def _marked_lines(spark: SparkSession, data_dir: str, table: str = "stop_lines")
 def ingest_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the semicolon export files into the record table, quarantining malformed lines."""
     store = Store(spark, output, data_dir)
-    return _ingest(store, read_table(spark, data_dir, "stop_lines"), EXPORT)
+    return _ingest(store, restore_archive(store, data_dir), EXPORT)
 
 
 def ingest_quoted_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the quoted CSV files into the record table, quarantining malformed lines."""
     store = Store(spark, output, data_dir)
-    return _ingest(store, read_table(spark, data_dir, "stop_csv_lines"), QUOTED_CSV)
+    return _ingest(store, restore_archive(store, data_dir, "stop_csv_lines"), QUOTED_CSV)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,4 +90,4 @@ def merge_stop_updates(spark: SparkSession, data_dir: str, output: str | None =
 def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run or resume the whole analysis of the export files, and count the rows of each output."""
     store = Store(spark, output, data_dir)
-    return analyze_files(store, restore_archive(store, read_table(spark, data_dir, "stop_lines")))
+    return analyze_files(store, restore_archive(store, data_dir))

@@ -21,8 +21,7 @@ from kerbside.streaming.runner import watch_feed, watch_files
 
 
 def _export_files(store: Store, data_dir: str) -> DataFrame:
-    lines = read_table(store.spark, data_dir, "stop_lines")
-    return watch_files(store.spark, restore_archive(store, lines))
+    return watch_files(store.spark, restore_archive(store, data_dir))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

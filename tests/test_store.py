@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.errors import KerbsideError, ReconciliationError, StoreConflictError, TooLargeError
 from kerbside.jobs import analysis
+from kerbside.plans import dictionaries
 from kerbside.plans.loading import full_analysis_run
 from kerbside.plans.loading_sql import OUTPUT_COUNTS
 from kerbside.sources import store as store_module
@@ -84,6 +85,17 @@ def test_a_store_is_not_reused_for_another_source(spark, tmp_path):
         Store(spark, tmp_path, source="tables/b")
 
 
+def test_stored_dictionaries_are_shared_only_among_queries_on_the_same_records(
+    spark, awkward, tmp_path
+):
+    dictionaries.dictionary_fit(spark, awkward, tmp_path)
+    fitted = Store(spark, tmp_path).segments("dictionaries")
+    dictionaries.dictionary_apply(spark, awkward, tmp_path)
+    assert Store(spark, tmp_path).segments("dictionaries") == fitted
+    with pytest.raises(StoreConflictError):
+        dictionaries.index_stop_files(spark, awkward, tmp_path)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch_scope(spark):
         (file,) = materialize(spark.range(3, numPartitions=1)).frame.inputFiles()
