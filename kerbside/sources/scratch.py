@@ -5,7 +5,7 @@ recomputation from the raw input.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -56,13 +56,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, rows_per_file: int = 0) -> Measured:
+def materialize(frame: DataFrame, rows_per_file: int = 0, codec: str = "snappy") -> Measured:
     """Compute a table once, measuring it on the way, and return it as read back from scratch.
 
     ``rows_per_file`` spreads a compact table that is costly to process over more tasks.
     """
-    spark = frame.sparkSession
-    path, observation = scratch_path(spark, "table"), Observation()
+    path = scratch_path(frame.sparkSession, "table")
+    return _write(frame, path, maxRecordsPerFile=rows_per_file, compression=codec)
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> Measured:
+    """Materialize the table that ``build`` returns, and remove the scratch tables behind it."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _write(build(), path)
+
+
+def _write(frame: DataFrame, path: str, **options) -> Measured:
+    observation = Observation()
     observed = frame.observe(observation, size_metrics("table", frame.schema))
-    observed.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return Measured(spark.read.schema(frame.schema).parquet(path), *observation.get["table"])
+    observed.write.options(**options).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Measured(stored, *observation.get["table"])

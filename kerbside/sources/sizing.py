@@ -40,15 +40,17 @@ class Measured:
         return Measured(frame, self.rows + other.rows, self.size + other.size)
 
 
-def row_bytes_sql(schema: StructType) -> str:
-    """The bytes that a row of scalars, texts and arrays of numbers takes in memory."""
+def row_bytes_sql(schema: StructType, prefix: str = "") -> str:
+    """The bytes in memory of a row of scalars, texts, arrays of numbers and structs of these."""
     terms = [f"{WORD_BYTES * (len(schema) + 1)}L"]
     for field in schema:
-        name = identifier(field.name)
+        name = prefix + identifier(field.name)
         if isinstance(field.dataType, StringType | BinaryType):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"{WORD_BYTES}L * coalesce(array_size({name}), 0)")
+        elif isinstance(field.dataType, StructType):
+            terms.append(row_bytes_sql(field.dataType, f"{name}."))
     return " + ".join(terms)
 
 
