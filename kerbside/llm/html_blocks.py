@@ -44,6 +44,8 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names like these say what a page has or is about, not what the element is.
 _MODIFIER = re.compile(r"(has|no|with|without|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits; eight of them are already beyond Unicode.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 
 
@@ -190,7 +192,7 @@ def _own_zone(tag: str, names: str) -> str:
 def parse_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     parser = _Parser()
-    parser.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
     _settle_zones(parser.elements, parser.runs)
     _mark_core(parser.elements, parser.runs)
