@@ -1,6 +1,8 @@
 """Column expressions over words and shingles. Each takes time linear in its text."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +22,11 @@ def words(text: Column) -> Column:
 
 
 def trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without white space at its ends."""
+    # Trimming walks the whole text, which is a waste if it ends in something else.
+    ends = (text.endswith(space) for space in WHITE_SPACE)
+    padded = reduce(operator.or_, ends, text < "!")
+    return F.when(padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)
 
 
 def word_windows(word_array: Column, size: int) -> Column:

@@ -10,6 +10,7 @@ its equal. Null ids come first. Rows equal in id and text are one document, and
 Columns other than ``doc_id`` and ``text`` are never read.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,9 @@ from kerbside.llm.union_find import with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import distill, materialize
 
-# Shingles are hashed this many to a row, which spares most of the cost of aggregating them.
-_SHINGLES_PER_ROW = 16
 _CHARACTER_BYTES = 4
+_MINIMUM_BITS = 24
+_PROBES = 8
 
 
 @dataclass(frozen=True)
@@ -129,39 +130,55 @@ def _lines(documents: DataFrame) -> DataFrame:
         documents.select(document_key(), "text")
         .select("document", F.posexplode(normal).alias("line_no", "line"))
         .where("line != ''")
-        .selectExpr("struct(document, line_no) AS place", "line", "unhex(md5(line)) AS digest")
+        .selectExpr(
+            "struct(document, line_no) AS place",
+            "line",
+            "struct(xxhash64(0, line) AS high, xxhash64(1, line) AS low) AS digest",
+        )
     )
 
 
 def _signatures(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """``(node, digest, copies, signature)`` per distinct line; the signature holds band hashes."""
-    # In UTF-32 a shingle can be cut out without walking the line up to it.
+    """``(node, digest, copies, signature)`` per distinct line; the signature holds band hashes.
+
+    This is one-permutation MinHash: each shingle is hashed once, into one bin, and each bin keeps
+    its minimum. An empty bin borrows from others in a fixed random order (Shrivastava, 2017).
+    """
+    bins = range(settings.bands * settings.band_rows)
+
+    def minimum(own: int) -> str:
+        lenders = random.Random(own).choices(bins, k=_PROBES)
+        return f"coalesce({', '.join(f'least[{i}]' for i in [own, *lenders])}, array_min(least))"
+
+    bands = ", ".join(
+        f"xxhash64({band}, {', '.join(map(minimum, bins[band :: settings.bands]))})"
+        for band in range(settings.bands)
+    )
+    minima = ", ".join(f"min(value) FILTER (WHERE bin = {own})" for own in bins)
+
+    # In UTF-32 a shingle can be cut out without walking the line up to it. The generator around
+    # the encoding keeps it from being repeated for each shingle.
     width = _CHARACTER_BYTES * settings.shingle_chars
-    last = f"greatest(length(wide) - {width - 1}, 1)"
-    starts = f"explode(sequence(1, {last}, {_CHARACTER_BYTES * _SHINGLES_PER_ROW})) AS start"
-    slots = range(_SHINGLES_PER_ROW)
-    shingles = [
-        f"substring(wide, least(start + {_CHARACTER_BYTES * slot}, last), {width})"
-        for slot in slots
-    ]
-    hashed = (
-        lines.selectExpr("inline(array(struct(digest, encode(line, 'UTF-32') AS wide)))")
-        .selectExpr("digest", "wide", f"{last} AS last", starts)
-        .selectExpr("digest", "start", *(f"xxhash64({shingles[i]}) AS u{i}" for i in slots))
+    starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), {_CHARACTER_BYTES})"
+    return (
+        lines.selectExpr("inline(array(struct(digest.*, encode(line, 'UTF-32') AS wide)))")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("*", f"xxhash64(substring(wide, start, {width})) AS hash")
+        .selectExpr(
+            "*",
+            f"int(hash >>> {64 - _MINIMUM_BITS}) AS value",
+            f"(hash & {2**32 - 1}) * {len(bins)} >> 32 AS bin",
+        )
+        .groupBy("high", "low")
+        .agg(
+            F.expr("count_if(start = 1) AS copies"),
+            F.expr(f"array({minima}) AS minima"),
+        )
+        .selectExpr("*", f"explode(transform(array(minima), least -> array({bands}))) AS signature")
+        .selectExpr(
+            "monotonically_increasing_id() AS node",
+            "struct(high, low) AS digest",
+            "copies",
+            "signature",
+        )
     )
-    # Two independent hashes u and v give 48 hash functions: u xor v shifted by 0 to 47 bits.
-    functions = [divmod(number, 48) for number in range(settings.bands * settings.band_rows)]
-    seeds = sorted({seed for seed, _ in functions})
-    seconds = [f"xxhash64(u{i}, {seed}) AS v{seed}_{i}" for seed in seeds for i in slots]
-    minima = [
-        "min(least({}))".format(", ".join(f"u{i} ^ (v{seed}_{i} << {shift})" for i in slots))
-        for seed, shift in functions
-    ]
-    bands = [
-        f"xxhash64({band}, {', '.join(minima[band :: settings.bands])})"
-        for band in range(settings.bands)
-    ]
-    signature = F.expr(f"array({', '.join(bands)}) AS signature")
-    by_line = hashed.selectExpr("*", *seconds).groupBy("digest")
-    signed = by_line.agg(F.expr("count_if(start = 1) AS copies"), signature)
-    return signed.select(F.monotonically_increasing_id().alias("node"), "*")

@@ -32,6 +32,9 @@ def union_find(links: Measured, forest: Measured | None = None) -> Measured:
     while links.rows:
         by_larger = links.frame.groupBy(F.greatest("a", "b").alias("node"))
         hooks = materialize(by_larger.agg(F.min(F.least("a", "b")).alias("root")))
+        if hooks.rows == links.rows:
+            # Every link has become a hook, so none is left between two trees.
+            return _compress(reduce(Measured.union, layers, hooks))
         layers.append(_compress(hooks))
         links = _between_trees(links, layers[-1])
     if len(layers) > 1:
