@@ -6,28 +6,42 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A slice holds about this much text, or one longer text.
 _SLICE_BYTES = 2 * 1024**2
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches to Python, unless the session names a size.
+
+    Both sides hold several batches outside the heap, and by default each may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * _SLICE_BYTES)
+
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive row ranges that cover a batch."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_BYTES)) + 1
     return map(slice, [0, *cuts], [*cuts, len(texts)])
 
 
 def map_texts(text: Column, work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``work`` computes from slices of ``text``, in which null counts as empty."""
+    bound_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in slices(batch):
                 yield work(batch[rows].fill_null(""))
+        # The worker lives on between tasks.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from evaluating the function once for each use of its result.
     return by_slice.asNondeterministic()(text)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm import warc_records, zip_directory
-from kerbside.llm.batches import slices
+from kerbside.llm.batches import bound_batches, slices
 from kerbside.llm.documents import whole_text
 from kerbside.llm.skew import attach, spread
 from kerbside.llm.task_files import attempt_name, create, open_for_ranges, read_range
@@ -70,6 +70,7 @@ def write_packages(
     pages: DataFrame, folder: str, settings: ArchiveSettings = ArchiveSettings()
 ) -> None:
     """Archive pages in a new folder, whose Parquet table ``manifest`` lists the packages."""
+    bound_batches(pages.sparkSession)
     payload = whole_text("html").cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload"))
     # SHA-1 collisions can be crafted, so equality is decided by SHA-256.
