@@ -1,7 +1,10 @@
 """Encoding texts with a ``tokenizers`` vocabulary."""
 
 import os
+import string
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,16 +21,17 @@ from kerbside.llm.batches import map_texts, pack, unpack
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 20_000
+_WORDS_AT_ONCE = 256
+_BYTE_LEVEL_SPACE = "Ġ"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, and the id that ends each document.
 
-    With ``by_word``, texts are cut before single spaces and each distinct word is encoded once per
-    task. That gives the same ids several times faster if no token reaches across such a cut and
-    the tokenizer adds no leading space, as holds for the usual byte-level and word-end BPE.
+    With ``by_word``, texts are cut where white space begins and between a letter and punctuation,
+    and each distinct word is encoded once per task. That gives the same ids several times faster
+    for BPE that splits text as GPT-2 or CLIP do. Turn it off for other tokenizers.
     """
 
     definition: str
@@ -53,42 +57,87 @@ class _Encoder:
 
     def __init__(self, definition: Broadcast, end_id: int, by_word: bool):
         self._definition, self._end_id, self._by_word = definition, end_id, by_word
-        self._tokenizer = None
         self._forget()
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = unpack(texts)
         cuts = np.zeros(len(data) + 1, dtype=bool)
         if self._by_word:
-            visible = (data > ord(" ")) & (data < 127)
-            cuts[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+            cuts[1:-1] = self._cut_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         words = pack(data, word_offsets).dictionary_encode()
-        encoded = self._encode(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         ids = np.insert(encoded.flatten().to_numpy().astype(ID_TYPE), bounds[1:], self._end_id)
         return pack(ids, bounds + np.arange(len(bounds)))
 
-    def _encode(self, words: pa.Array) -> pa.Array:
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition.value)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._definition.value)
+
+    @cached_property
+    def _cut_between(self) -> np.ndarray:
+        """For each pair of bytes, whether a text may be cut between them."""
+        special = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        marks = "".join(mark for mark in string.punctuation if mark not in special)
+        visible = string.ascii_letters + string.digits + string.punctuation
+        allowed = np.zeros((256, 256), dtype=bool)
+        allowed[np.ix_(list(visible.encode()), list(b" \n"))] = True
+        allowed[np.ix_(list(string.ascii_letters.encode()), list(marks.encode()))] = True
+        # Bytes that end some character beyond ASCII, but no kind of space.
+        spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+        allowed[np.ix_(sorted(set(range(0x80, 0xC0)) - spaces), list(b" \n"))] = True
+        return allowed.ravel()
+
+    @cached_property
+    def _word_edges(self) -> np.ndarray:
+        """For each id, whether its token opens a word, and whether it closes one."""
+        suffix = self._tokenizer.model.end_of_word_suffix
+        edges = np.zeros((2, self._tokenizer.get_vocab_size()), dtype=bool)
+        vocabulary = self._tokenizer.get_vocab()
+        tokens, ids = pa.array(list(vocabulary)), list(vocabulary.values())
+        edges[0, ids] = pc.starts_with(tokens, _BYTE_LEVEL_SPACE)
+        edges[1, ids] = pc.ends_with(tokens, suffix) if suffix else False
+        return edges
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS or not self._by_word:
             self._forget()
         # Looking the remembered words up among the new ones keeps the hash table small.
         wanted_at = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-
-        found = [self._ids]
-        for at in range(0, len(unseen), _WORDS_AT_ONCE):
-            strings = unseen[at : at + _WORDS_AT_ONCE].cast(pa.string()).to_numpy(False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            found.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays(found)
+        unseen = np.flatnonzero(places < 0)
+        plain = np.array(pc.match_substring_regex(words.take(unseen), r"^ \pL+$")) & self._by_word
+        groups = unseen[plain], unseen[~plain]
+        places[np.concatenate(groups)] = len(self._words) + np.arange(len(unseen))
+
+        plain_words, others = map(words.take, groups)
+        self._words = pa.concat_arrays([self._words, plain_words, others])
+        found = [self._encode_joined(plain_words), self._encode_each(others)]
+        self._ids = pa.concat_arrays([self._ids, *found])
         return self._ids.take(places)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        lots = map(list, batched(texts.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
+        encode = self._tokenizer.encode_batch_fast
+        ids = [each.ids for lot in lots for each in encode(lot, add_special_tokens=False)]
+        return pa.array(ids, self._ids.type)
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode words of a space and letters as running text, which halves the cost of each."""
+        lots = batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ids = self._encode_each(pa.array(map("".join, lots), pa.string())).flatten()
+        if len(ids):
+            opens, closes = self._word_edges[:, ids.to_numpy()]
+            starts = np.flatnonzero(opens | np.roll(closes, 1))
+            if len(starts) == len(words):
+                return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
+        return self._encode_each(words)
