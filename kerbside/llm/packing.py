@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.packing_plan import Pattern, plan_patterns
-from kerbside.llm.tokenizing import ID_TYPE
+from kerbside.llm.tokenizing import id_type
 from kerbside.operators.ranking import with_position
 from kerbside.sources.scratch import materialize
 from kerbside.sources.tables import local_table
@@ -25,7 +25,7 @@ CAPACITY = 2048
 
 def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Cut ``(doc_id, ids)`` into ``(doc_id, piece, start, length, ids)``; only the last is short."""
-    width = ID_TYPE.itemsize
+    width = id_type(tokenized).itemsize
     pieces = f"explode(sequence(0, int((length(ids) - 1) div {capacity * width}))) AS piece"
     start = f"bigint(piece) * {capacity}"
     return tokenized.selectExpr("doc_id", "ids", pieces).selectExpr(

@@ -107,5 +107,6 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     """Write all documents' token ids to compressed files, and describe the ids read back."""
     folder = output or scratch_path(spark, "tokens")
     documents = read_corpus_table(spark, data_dir, "documents")
-    write_token_files(tokenize(documents, Vocabulary.load("byte_bpe_50k.json", end_id=2)), folder)
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", end_id=2)
+    write_token_files(tokenize(documents, vocabulary, id_bytes=2), folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

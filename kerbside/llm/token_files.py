@@ -32,7 +32,7 @@ from kerbside.llm.batches import offsets_of, pack, slices, unpack
 from kerbside.llm.rans import SCALE_BITS, Coder, scale_counts
 from kerbside.llm.skew import spread
 from kerbside.llm.task_files import attempt_name, create, open_for_ranges, read_range
-from kerbside.llm.tokenizing import ID_TYPE
+from kerbside.llm.tokenizing import id_type
 from kerbside.operators.ranking import with_position
 from kerbside.sources.scratch import materialize, scratch_scope
 from kerbside.sources.tables import collect_model, local_table
@@ -61,14 +61,14 @@ def write_token_files(
     tokenized: DataFrame, folder: str, settings: TokenFileSettings = TokenFileSettings()
 ) -> None:
     """Store ``(doc_id, ids)`` as a new dataset. An existing one is refused."""
-    spark = tokenized.sparkSession
+    spark, dtype = tokenized.sparkSession, id_type(tokenized)
     with scratch_scope(spark):
         stored = materialize(tokenized.select(F.col("doc_id").cast("long"), "ids"), codec="zstd")
-        frequencies = _write_frequencies(stored.frame, f"{folder}/frequencies")
-        files = max(1, math.ceil(stored.size / ID_TYPE.itemsize / settings.file_tokens))
+        frequencies = _write_frequencies(stored.frame, dtype, f"{folder}/frequencies")
+        files = max(1, math.ceil(stored.size / dtype.itemsize / settings.file_tokens))
         order = F.col("doc_id"), F.crc32("ids")
         ordered = stored.frame.repartitionByRange(files, *order).sortWithinPartitions(*order)
-        write = partial(_write_file, f"{folder}/blocks", frequencies, settings.block_tokens)
+        write = partial(_write_file, f"{folder}/blocks", frequencies, dtype, settings.block_tokens)
         blocks = materialize(ordered.mapInArrow(write, _WRITTEN_BLOCK).withColumn("all", F.lit(0)))
         in_order = [F.col("file_no"), F.col("offset")]
         placed = with_position(blocks, "all", in_order, "first_token", F.col("n_tokens"))
@@ -78,7 +78,8 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str, blocks_where: str = "true") -> DataFrame:
     """``(doc_id, start, n_tokens, ids)``, where start counts the ids of all earlier documents.
 
-    ``blocks_where`` is a condition on the checkpoints; other blocks are not read.
+    The ids come back as 32-bit numbers. ``blocks_where`` is a condition on the checkpoints; other
+    blocks are not read.
     """
     table = spark.read.parquet(f"{folder}/frequencies").select("id", "frequency")
     read = partial(_read_blocks, f"{folder}/blocks", _by_id(table))
@@ -95,9 +96,9 @@ def _by_id(table: DataFrame) -> np.ndarray:
     return numbers
 
 
-def _write_frequencies(tokenized: DataFrame, path: str) -> np.ndarray:
-    partial_counts = tokenized.select("ids").mapInArrow(_count_ids, "id long, count long")
-    counts = _by_id(partial_counts.groupBy("id").sum("count"))
+def _write_frequencies(tokenized: DataFrame, dtype: np.dtype, path: str) -> np.ndarray:
+    by_task = tokenized.select("ids").mapInArrow(partial(_count_ids, dtype), "id long, count long")
+    counts = _by_id(by_task.groupBy("id").sum("count"))
     frequencies = scale_counts(counts)
     rows = np.column_stack([np.arange(len(counts)), counts, frequencies])[counts > 0].tolist()
     table = local_table(tokenized.sparkSession, rows, "id long, count long, frequency long")
@@ -105,44 +106,48 @@ def _write_frequencies(tokenized: DataFrame, path: str) -> np.ndarray:
     return frequencies
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ids(dtype: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, dtype=np.int64)
     for batch in batches:
         for rows in slices(batch["ids"]):
-            more = np.bincount(unpack(batch["ids"][rows], ID_TYPE)[0], minlength=len(counts))
+            more = np.bincount(unpack(batch["ids"][rows], dtype)[0], minlength=len(counts))
             more[: len(counts)] += counts
             counts = more
     ids = np.flatnonzero(counts)
     yield pa.record_batch([ids, counts[ids]], ["id", "count"])
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
+def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Regroup documents into blocks."""
-    held, room = [], block_tokens
+    held, room = [], block_bytes
     for batch in batches:
         while len(batch):
-            totals = np.cumsum(pc.binary_length(batch["ids"]).to_numpy()) // ID_TYPE.itemsize
+            totals = np.cumsum(pc.binary_length(batch["ids"]).to_numpy())
             taken = min(np.searchsorted(totals, room) + 1, len(batch))
             held.append(batch[:taken])
             batch, room = batch[taken:], room - totals[taken - 1]
             if room <= 0:
                 yield pa.concat_batches(held)
-                held, room = [], block_tokens
+                held, room = [], block_bytes
     if held:
         yield pa.concat_batches(held)
 
 
 def _write_file(
-    folder: str, frequencies: np.ndarray, block_tokens: int, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    frequencies: np.ndarray,
+    dtype: np.dtype,
+    block_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    blocks = _in_blocks(batches, block_tokens)
+    blocks = _in_blocks(batches, block_tokens * dtype.itemsize)
     if (first := next(blocks, None)) is None:
         return
     coder, file_no = Coder(frequencies), TaskContext.get().partitionId()
     name = attempt_name(file_no, ".rans")
     with create(f"{folder}/{name}") as file:
         for block in chain([first], blocks):
-            ids, offsets = unpack(block["ids"], ID_TYPE)
+            ids, offsets = unpack(block["ids"], dtype)
             yield pa.record_batch(
                 {
                     "file_no": pa.array([file_no], pa.int32()),
@@ -162,7 +167,8 @@ def _encode_block(coder: Coder, doc_ids: pa.Array, ids: np.ndarray, offsets: np.
     documents["doc_id"], documents["n_tokens"] = doc_ids.fill_null(0), np.diff(offsets)
     documents["has_id"] = doc_ids.is_valid()
     states, words = coder.encode(ids, lanes=len(ids) // _LANE_TOKENS + 1)
-    header = struct.pack(_HEADER, _MAGIC, len(documents), len(states), len(words), zlib.crc32(ids))
+    checksum = zlib.crc32(ids.astype("<u4"))
+    header = struct.pack(_HEADER, _MAGIC, len(documents), len(states), len(words), checksum)
     body = b"".join([header, documents.tobytes(), states.tobytes(), words.tobytes()])
     return body + zlib.crc32(body).to_bytes(_CHECKSUM_BYTES, "little")
 

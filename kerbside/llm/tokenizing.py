@@ -17,9 +17,6 @@ from tokenizers import Tokenizer
 
 from kerbside.llm.batches import map_texts, pack, unpack
 
-# Ids travel as little-endian unsigned 32-bit integers in a binary column.
-ID_TYPE = np.dtype("<u4")
-
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_AT_ONCE = 256
 _BYTE_LEVEL_SPACE = "Ġ"
@@ -45,18 +42,29 @@ class Vocabulary:
         return cls(path.read_text(encoding="utf-8"), end_id)
 
 
-def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``(doc_id, ids)`` for every row. A null or empty text has only the end id."""
+def tokenize(documents: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> DataFrame:
+    """``(doc_id, ids)`` for every row. A null or empty text has only the end id.
+
+    The ids are little-endian unsigned integers in a binary column. One that needs more than
+    ``id_bytes`` bytes raises an error.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary.definition)
-    encoder = _Encoder(shared, vocabulary.end_id, vocabulary.by_word)
-    return documents.select("doc_id", map_texts(F.col("text"), encoder, "binary").alias("ids"))
+    encoder = _Encoder(shared, vocabulary.end_id, vocabulary.by_word, id_bytes)
+    ids = map_texts(F.col("text"), encoder, "binary")
+    return documents.select("doc_id", ids.alias("ids", metadata={"id_bytes": id_bytes}))
+
+
+def id_type(tokenized: DataFrame) -> np.dtype:
+    """The type of the numbers in a table's ``ids``: 32 bits, unless ``tokenize`` noted otherwise."""
+    return np.dtype(f"<u{tokenized.schema['ids'].metadata.get('id_bytes', 4)}")
 
 
 class _Encoder:
     """Encodes slices of texts, remembering the ids of the words that its task has met."""
 
-    def __init__(self, definition: Broadcast, end_id: int, by_word: bool):
+    def __init__(self, definition: Broadcast, end_id: int, by_word: bool, id_bytes: int):
         self._definition, self._end_id, self._by_word = definition, end_id, by_word
+        self._id_type = f"uint{8 * id_bytes}"
         self._forget()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -69,8 +77,8 @@ class _Encoder:
         words = pack(data, word_offsets).dictionary_encode()
         encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
-        ids = np.insert(encoded.flatten().to_numpy().astype(ID_TYPE), bounds[1:], self._end_id)
-        return pack(ids, bounds + np.arange(len(bounds)))
+        ids = encoded.flatten().cast(self._id_type).to_numpy()
+        return pack(np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
