@@ -6,7 +6,7 @@ class KerbsideError(Exception):
 
 
 class UnreadableValueError(KerbsideError):
-    """A strict run met a value that can't be encoded."""
+    """A strict run met a line or a value that can't be read."""
 
 
 class UnseenValueError(KerbsideError):
@@ -21,5 +21,9 @@ class StoreConflictError(KerbsideError):
     """A store was changed by another writer, or belongs to a run with other arguments."""
 
 
+class UnsettledFitError(KerbsideError):
+    """A fit that has to converge didn't."""
+
+
 class TooLargeError(KerbsideError):
     """A table that should describe a model has too many rows to hold in memory."""

@@ -4,13 +4,18 @@ Unlike ``rand()`` and ``randomSplit``, they come out the same however the rows a
 and when a lost task is run again.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
 
+# Above this mean, a Poisson quantile comes from its Cornish-Fisher expansion instead of a sum.
+_SUMMED_MEAN = 200
+
 
-def uniform_draw(key: str, seed: int) -> Column:
+def uniform_draw(key: str | Column, seed: int) -> Column:
     """A number from 0 up to but not including 1."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _DOUBLE_BITS)
     return bits / float(2**_DOUBLE_BITS)
@@ -24,3 +29,18 @@ def held_out(key: str, share: float, seed: int) -> Column:
 def fold_number(key: str, folds: int, seed: int) -> Column:
     """One of ``folds`` equally likely cross-validation folds, from 0."""
     return F.floor(uniform_draw(key, seed) * folds).cast("int")
+
+
+def poisson_draw(mean: Column, key: Column, seed: int) -> Column:
+    """A Poisson count with the given mean, as a double."""
+    draw = uniform_draw(key, seed)
+
+    def add_term(so_far: Column, count: Column) -> Column:
+        chance, rest, passed = so_far[0], so_far[1] - so_far[0], so_far[2]
+        return F.array(chance * mean / count, rest, passed + (rest >= 0).cast("double"))
+
+    counts = F.sequence(F.lit(1), F.ceil(mean + 7 * F.sqrt(mean) + 5))
+    summed = F.aggregate(counts, F.array(F.exp(-mean), draw, F.lit(0.0)), add_term)[2]
+    normal = F.sqrt(-2 * F.log1p(-draw)) * F.cos(2 * math.pi * uniform_draw(key, ~seed))
+    expanded = F.round(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6)
+    return F.when(mean <= _SUMMED_MEAN, summed).otherwise(expanded)

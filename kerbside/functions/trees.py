@@ -1,14 +1,19 @@
 """Binary decision trees, and the expressions that send a row through them."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.large_models import apply_model, leaf_answers
 from kerbside.functions.sql_text import double_literal, identifier
 
+# With more nodes than this, planning a forest as an expression would take longer than running it.
+_NODES_AS_EXPRESSIONS = 20_000
+
 
 @dataclass(frozen=True)
 class Node:
@@ -61,31 +66,47 @@ class Forest:
         return Forest(self.name, {number: self.trees[number].cut_at(depth) for number in numbers})
 
 
-def _descent_sql(node: Node, answer: Callable[[Node], str]) -> str:
+def _descent_sql(node: Node, answer: Callable[[Node], int]) -> str:
     if not node.children:
-        return answer(node)
+        return f"{answer(node)}L"
     low, high = (_descent_sql(child, answer) for child in node.children)
     if low == high:
         return low
     return f"if({identifier(node.feature)} <= {double_literal(node.threshold)}, {low}, {high})"
 
 
-def _answers_sql(roots: Iterable[Node], answer: Callable[[Node], str]) -> str:
-    return f"array({', '.join(_descent_sql(root, answer) for root in roots)})"
+def _answers(forest: Forest, answer: Callable[[Node], int]) -> Column:
+    """An array of the answer of the leaf that the row ends at in each tree."""
+    nodes, first_children = list(forest.trees.values()), []
+    for node in nodes:
+        first_children.append(len(nodes) if node.children else 0)
+        nodes += node.children
+    features = sorted({node.feature for node in nodes if node.children})
+    if len(nodes) <= _NODES_AS_EXPRESSIONS or not features:
+        descents = (_descent_sql(root, answer) for root in forest.trees.values())
+        return F.expr(f"array({', '.join(descents)})")
+
+    arrays = (
+        np.arange(len(forest.trees)),
+        np.array([features.index(node.feature) if node.children else 0 for node in nodes]),
+        np.array([node.threshold for node in nodes], dtype=float),
+        np.array(first_children),
+        np.array([answer(node) for node in nodes]),
+    )
+    return apply_model(leaf_answers, arrays, features, "array<long>")
 
 
 def votes(forest: Forest) -> Column:
     """The number of trees whose leaf votes 1."""
     # Under a higher-order function the trees are walked as they stand. Added up with +, they
     # would be generated into one method too long for the JIT compiler, and run far slower.
-    ballots = _answers_sql(forest.trees.values(), lambda leaf: str(int(leaf.vote == 1)))
-    return F.expr(f"aggregate({ballots}, 0, (total, ballot) -> total + ballot)")
+    ballots = _answers(forest, lambda leaf: int(leaf.vote == 1))
+    return F.aggregate(ballots, F.lit(0), lambda total, ballot: total + ballot.cast("int"))
 
 
 def leaf_numbers(forest: Forest) -> Column:
     """The number of the leaf that the row ends at in each tree, in the order of the trees."""
-    leaves = _answers_sql(forest.trees.values(), lambda leaf: f"{leaf.number}L")
-    return F.expr(f"transform({leaves}, leaf -> leaf)")
+    return F.transform(_answers(forest, lambda leaf: leaf.number), lambda leaf: leaf)
 
 
 def majority(vote_count: Column, tree_count: Column | int) -> Column:

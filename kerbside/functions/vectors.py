@@ -4,13 +4,19 @@ Features stay in columns of their own until a vector is asked for. That keeps th
 lets distances compile to plain arithmetic.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbside.functions.large_models import apply_model, nearest_points
 from kerbside.functions.sql_text import double_literal, identifier
 
+# With more points than this, compiling their distances would take longer than computing them.
+_POINTS_AS_EXPRESSIONS = 32
+
 
 def vector(features: Sequence[str]) -> Column:
     """The feature columns as an ``array<double>``, in the order given."""
@@ -33,13 +39,33 @@ def one_hot(index: Column, categories: int, drop_last: bool = True) -> Column:
     return F.slice(F.concat(zeros_before, F.array(F.lit(1.0)), zeros_after), 1, slots)
 
 
+def sparse_one_hot(features: Sequence[str], categories: Mapping[str, int]) -> list[Column]:
+    """A sparse vector as ``vector_size``, ascending ``slots`` and their non-zero ``slot_values``.
+
+    It holds the features, then a one-hot block for each index column in ``categories``, which
+    gives its number of values. The last value of each is all zeros.
+    """
+    entries = [(F.lit(slot), F.col(name)) for slot, name in enumerate(features)]
+    size = len(features)
+    for index, count in categories.items():
+        entries.append((F.col(index).cast("long") + size, F.col(index) < count - 1))
+        size += max(count - 1, 0)
+    typed = (
+        F.struct(slot.cast("long").alias("slot"), value.cast("double").alias("value"))
+        for slot, value in entries
+    )
+    filled = F.filter(F.array(*typed), lambda entry: entry["value"] != 0)
+    return [
+        F.lit(size).cast("long").alias("vector_size"),
+        filled["slot"].alias("slots"),
+        filled["value"].alias("slot_values"),
+    ]
+
+
 def point_of(key: str, points: Mapping[int, Sequence[float]]) -> Column:
     """The point whose key is in the given column, as an ``array<double>``."""
-    entries = ", ".join(
-        f"{number}L, array({', '.join(map(double_literal, point))})"
-        for number, point in points.items()
-    )
-    return F.expr(f"CAST(map({entries}) AS map<bigint, array<double>>)[{identifier(key)}]")
+    by_key = F.from_json(F.lit(json.dumps(dict(points))), "map<string, array<double>>")
+    return by_key[F.col(key).cast("string")]
 
 
 def _squared_distance_sql(features: Sequence[str], point: Sequence[float]) -> str:
@@ -59,6 +85,10 @@ def nearest(
     """
     if not points:
         return F.lit(None).cast("long"), F.lit(None).cast("double")
+    if len(points) > _POINTS_AS_EXPRESSIONS:
+        arrays = np.array(list(points)), np.array(list(points.values()))
+        found = apply_model(nearest_points, arrays, features, "key long, distance double")
+        return F.coalesce(found["key"], F.lit(0)), found["distance"]
     distances = ", ".join(_squared_distance_sql(features, point) for point in points.values())
     least = f"least({distances})" if len(points) > 1 else distances
     keys = ", ".join(f"{key}L" for key in points)

@@ -1,4 +1,4 @@
-"""Size limits at which operators change strategy. They affect speed, never results.
+"""Size limits at which operators change strategy or guard memory. They never alter a result.
 
 Each is a Spark setting, so it can be given to ``spark-submit --conf`` or set on the session.
 """
@@ -25,3 +25,6 @@ ROWS_PER_TASK = Limit("spark.kerbside.rowsPerTask", 1_000_000)
 
 # The most groups whose centers are held in memory at once in a per-group fit.
 GROUPS_PER_FIT = Limit("spark.kerbside.groupsPerFit", 5_000)
+
+# The most rows of a model's table, centers or tree nodes, that are loaded and sent to executors.
+MODEL_ROWS = Limit("spark.kerbside.modelRows", 10_000_000)

@@ -16,8 +16,6 @@ from kerbside.functions.vectors import nearest, point_of
 from kerbside.schema import TABLE_SCHEMAS
 from kerbside.sources.tables import collect_model, local_table
 
-MAX_CENTERS = 1_000
-
 
 class Totals(NamedTuple):
     """A cluster's rows, their summed squared distance to its center, and their feature sums."""
@@ -51,7 +49,7 @@ class Centers:
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> "Centers":
         """Read the centers from a table ``(cluster_id, center)``."""
-        rows = collect_model(table.select("cluster_id", "center"), MAX_CENTERS, "cluster centers")
+        rows = collect_model(table.select("cluster_id", "center"), what="cluster centers")
         return cls(tuple(features), dict(rows))
 
     def to_table(self, spark: SparkSession) -> DataFrame:

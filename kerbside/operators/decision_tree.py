@@ -17,8 +17,6 @@ from kerbside.functions.labels import label_of, rows_where
 from kerbside.presets import Task
 from kerbside.sources.tables import collect_model, local_table
 
-MAX_HISTOGRAM_ROWS = 1_000_000
-
 
 class _Counts(NamedTuple):
     rows: int = 0
@@ -66,7 +64,7 @@ def _level_histograms(
         .agg(F.sum("row_count"), rows_where(F.col("label") == 1))
     )
     histograms = defaultdict(lambda: {feature: {} for feature in task.features})
-    for number, slot, code, *counts in collect_model(cells, MAX_HISTOGRAM_ROWS, "candidate splits"):
+    for number, slot, code, *counts in collect_model(cells, what="candidate splits"):
         histograms[number][task.features[slot]][code] = _Counts(*counts)
     return histograms
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.encoders import UNKNOWN
 from kerbside.functions.labels import label_of, rows_where
-from kerbside.functions.vectors import vector
-from kerbside.operators.dictionary import fit_and_index
+from kerbside.functions.vectors import sparse_one_hot, vector
+from kerbside.operators.dictionary import fit_and_index, fit_dictionaries, index_records
 from kerbside.operators.encode import flagged_codes
 from kerbside.presets import DICTIONARY_FIELDS, Task
+from kerbside.sources.scratch import materialize
 
 
 def count_distinct_rows(frame: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
@@ -25,12 +26,6 @@ def count_distinct_rows(frame: DataFrame, columns: Sequence[str | Column]) -> Da
     return frame.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def split_weight(parts: Column, most_parts: int) -> Column:
-    """Generator: a row's ``row_count`` shared equally among ``parts`` rows, or ``most_parts``."""
-    count = F.least(parts, F.lit(most_parts)).cast("int")
-    return F.explode(F.array_repeat(F.col("row_count") / count, count)).alias("weight")
-
-
 def task_columns(tasks: Sequence[Task]) -> list[str]:
     """The encoded fields that the tasks need, as features or as targets."""
     return list(dict.fromkeys(name for task in tasks for name in (*task.features, task.target)))
@@ -44,6 +39,19 @@ def wide_codes(records: DataFrame, row_key: str) -> DataFrame:
     return fit_and_index(flagged_codes(records, [row_key, *DICTIONARY_FIELDS]), row_key)
 
 
+def sparse_features(records: DataFrame, row_key: str, features: Sequence[str]) -> DataFrame:
+    """Each usable record's codes and one-hot text fields, as ``sparse_one_hot`` lays them out.
+
+    The dictionaries are fitted to all the records. Only their sizes, one a field, leave Spark.
+    """
+    dictionaries = materialize(fit_dictionaries(records))
+    sizes = dict(dictionaries.frame.groupBy("field").count().collect())
+    categories = {f"{field}_index": sizes.get(field, 0) for field in DICTIONARY_FIELDS}
+    codes = flagged_codes(records, [row_key, *DICTIONARY_FIELDS]).where("usable")
+    indexed = index_records(codes, dictionaries, row_key)
+    return indexed.select(row_key, *sparse_one_hot(features, categories))
+
+
 def stack_vectors(frame: DataFrame, keep: Sequence[str], vectors: dict[str, Column]) -> DataFrame:
     """One row ``(*keep, source_name, features)`` per row and named vector that isn't null."""
     sources = (

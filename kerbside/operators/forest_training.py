@@ -1,9 +1,11 @@
 """Training random forests with Spark's estimator, saving them, and loading them for scoring.
 
-Spark's model predicts from summed class probabilities. These forests decide by majority vote of
-their trees, so a trained model is read into a ``Forest`` and scored like any stored one.
+The estimator's own bootstrap draws rows regardless of their weight, and its model predicts from
+summed class probabilities. So each tree is fitted on its own, with its own bootstrap weights, and
+the trees are read into a ``Forest``, which decides by majority vote like any stored one.
 """
 
+import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,24 +16,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import label_of
+from kerbside.functions.sampling import poisson_draw
 from kerbside.functions.trees import Forest, Node
 from kerbside.functions.vectors import vector
-from kerbside.operators.features import count_distinct_rows, split_weight, task_columns
-from kerbside.operators.forests import MAX_NODES
+from kerbside.operators.features import count_distinct_rows, task_columns
 from kerbside.presets import SEED, Task
 from kerbside.session import map_concurrently
 from kerbside.sources.filesystem import Folder
-from kerbside.sources.scratch import materialize, scratch_path
+from kerbside.sources.scratch import materialize, scratch_path, scratch_scope
 from kerbside.sources.tables import collect_model
 
-# The most units into which the bootstrap divides the copies of one example.
-_BOOTSTRAP_UNITS = 16
-
 _EXAMPLES_PER_FILE = 10_000
 
 _TASK_FILE = "task.json"
 _SAVED_NODES = (
-    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
+    "nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int, "
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
 
@@ -48,18 +47,20 @@ class ForestSettings:
     seed: int = SEED
 
 
-def _training_rows(examples: DataFrame, task: Task) -> DataFrame:
-    """Weighted examples in the form that the estimator takes.
+def _bootstrap(examples: DataFrame, task: Task, seed: int) -> DataFrame:
+    """One tree's sample of the weighted examples, in the form that the estimator takes.
 
-    The bootstrap draws whole rows. If all copies of an example were one row, each tree would lose
-    them all a third of the time. So they share their weight among several rows: one each if they
-    are few, which is the ordinary bootstrap, and ``_BOOTSTRAP_UNITS`` rows if they are many.
+    The bootstrap takes each record a Poisson(1) number of times. An example that stands for n
+    records is therefore taken Poisson(n) times, which is the same sample on far fewer rows.
     """
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return examples.select(
+    weight = poisson_draw(F.col("row_count"), F.xxhash64(*examples.columns), seed)
+    # Filters can't be pushed through a generator, so each weight is drawn only once.
+    drawn = examples.withColumn("weight", F.explode(F.array(weight))).where("weight > 0")
+    return drawn.select(
         array_to_vector(vector(task.features)).alias("features"),
         label_of(task).alias("label", metadata=two_classes),
-        split_weight(F.col("row_count"), _BOOTSTRAP_UNITS),
+        "weight",
     )
 
 
@@ -73,17 +74,29 @@ def train_and_save(
     """
     if examples.isEmpty():
         return
-    estimator = RandomForestClassifier(
-        numTrees=settings.tree_count,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        impurity=settings.impurity,
-        featureSubsetStrategy=settings.feature_subset,
-        seed=settings.seed,
-        weightCol="weight",
-    )
-    estimator.fit(_training_rows(examples, task)).save(path)
-    description = {"name": task.name, "features": task.features}
+
+    def train_tree(number: int) -> str:
+        # Among very few records a sample can be empty, and is then drawn again.
+        seeds, sample = random.Random(f"{settings.seed} {number}"), None
+        while not (sample and sample.rows):
+            seed = seeds.getrandbits(31)
+            sample = materialize(_bootstrap(examples, task, seed), _EXAMPLES_PER_FILE)
+        estimator = RandomForestClassifier(
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            impurity=settings.impurity,
+            featureSubsetStrategy=settings.feature_subset,
+            seed=seed,
+            weightCol="weight",
+        )
+        estimator.fit(sample.frame).save(f"{path}/tree-{number}")
+        return f"tree-{number}"
+
+    with scratch_scope(examples.sparkSession):
+        trees = map_concurrently(examples.sparkSession, train_tree, range(settings.tree_count))
+    description = {"name": task.name, "features": task.features, "trees": trees}
     Folder(examples.sparkSession, path).create_json(_TASK_FILE, description)
 
 
@@ -105,10 +118,11 @@ def load_forest(spark: SparkSession, path: str) -> Forest | None:
     if not folder.last_name(_TASK_FILE):
         return None
     task = folder.read_json(_TASK_FILE)
-    saved = spark.read.schema(_SAVED_NODES).parquet(f"{path}/data")
+    tree_no = F.regexp_extract("_metadata.file_path", r"/tree-(\d+)/data/[^/]*$", 1).cast("int")
+    saved = spark.read.schema(_SAVED_NODES).parquet(*(f"{path}/{x}/data" for x in task["trees"]))
     rows = defaultdict(dict)
-    for tree_no, node in collect_model(saved, MAX_NODES, "forest nodes"):
-        rows[tree_no][node.id] = node
+    for number, node in collect_model(saved.select(tree_no, "nodeData"), what="forest nodes"):
+        rows[number][node.id] = node
     trees = {number: _saved_tree(rows[number], 0, 1, task["features"]) for number in sorted(rows)}
     return Forest(task["name"], trees)
 

@@ -11,8 +11,6 @@ from kerbside.presets import CODEBOOK, Task
 from kerbside.schema import TABLE_SCHEMAS
 from kerbside.sources.tables import collect_model, local_table
 
-MAX_NODES = 200_000
-
 
 def _connected_tree(rows: Mapping[int, Row], number: int, features: Collection[str]) -> Node:
     row = rows[number]
@@ -31,7 +29,7 @@ def read_forests(nodes: DataFrame, features: Collection[str] = CODEBOOK) -> list
     ignored, and so is a forest without trees.
     """
     rows = defaultdict(dict)
-    for row in collect_model(nodes, MAX_NODES, "forest nodes"):
+    for row in collect_model(nodes, what="forest nodes"):
         rows[row.forest, row.tree_no][row.node_no] = row
     trees = defaultdict(dict)
     for (name, tree_no), tree_rows in sorted(rows.items()):

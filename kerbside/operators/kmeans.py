@@ -1,5 +1,6 @@
 """Fitting k-means from a random start with Spark's estimator, on weighted points."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from statistics import fmean
@@ -9,11 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kerbside.errors import UnsettledFitError
 from kerbside.functions.labels import rows_where
 from kerbside.functions.vectors import standardized, vector
+from kerbside.limits import ROWS_PER_TASK
 from kerbside.operators.centers import Centers, summarize_clusters
 from kerbside.operators.cluster_quality import silhouettes
-from kerbside.operators.features import split_weight
 from kerbside.operators.lloyd import (
     DESCRIPTION_SCHEMA,
     MAX_ITERATIONS,
@@ -27,10 +29,11 @@ from kerbside.sources.scratch import materialize
 from kerbside.sources.sizing import Measured
 from kerbside.sources.tables import local_table
 
-# Stands for "until the centers settle"; Spark's estimator needs some number.
+# Spark's estimator needs some number of iterations. A fit that must settle fails at this one.
 _UNTIL_SETTLED = 10_000
 
-_MOST_PARTS_PER_POINT = 10_000
+# With fewer points than this, a task would spend longer being scheduled than iterating.
+_FEWEST_POINTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,15 +46,32 @@ class KMeansSettings:
     seed: int = SEED
 
 
-def _evenly_weighted(vectors: DataFrame) -> DataFrame:
+def _evenly_weighted(points: Measured, features: Sequence[str]) -> DataFrame:
     """The same total weight on at most twice the rows, with heavy points split into lighter ones.
 
     The estimator's start draws rows regardless of weight. This way it draws where the records
-    are, and not among the many vectors that hardly any record has.
+    are, and not among the many vectors that hardly any record has. A point is first cut into lots,
+    which are dealt out to the tasks, and only then into its parts, however many those are.
     """
-    average = vectors.agg(F.avg("row_count")).first()[0]
-    parts = F.ceil(F.col("row_count") / average)
-    return vectors.select("features", split_weight(parts, _MOST_PARTS_PER_POINT))
+    spark = points.frame.sparkSession
+    lot_size = min(ROWS_PER_TASK.get(spark), _FEWEST_POINTS_PER_TASK)
+    tasks = max(
+        min(spark.sparkContext.defaultParallelism, math.ceil(points.rows / lot_size)),
+        math.ceil(points.rows / ROWS_PER_TASK.get(spark)),
+    )
+    average = points.frame.agg(F.avg("row_count")).first()[0]
+    in_lot = f"int(least(parts - first_part, {lot_size}))"
+    return (
+        points.frame.select(vector(features).alias("point"), "row_count")
+        .withColumn("parts", F.ceil(F.col("row_count") / average))
+        .withColumn("first_part", F.expr(f"explode(sequence(0, parts - 1, {lot_size}))"))
+        .repartition(tasks)
+        .sortWithinPartitions("point", "first_part")
+        .select(
+            array_to_vector("point").alias("features"),
+            F.expr(f"explode(array_repeat(row_count / parts, {in_lot})) AS weight"),
+        )
+    )
 
 
 def fit_model(
@@ -71,7 +91,7 @@ def fit_model(
         # The block solver fails when the start finds fewer than k distinct centers.
         solver="row",
     )
-    model = estimator.fit(_evenly_weighted(vectors))
+    model = estimator.fit(_evenly_weighted(points, features))
     if len(model.clusterCenters()) < min(settings.k, points.rows):
         # A start can draw the same vector twice. One drawn from the distinct points can't.
         model = estimator.setParams(initMode="random", weightCol="row_count").fit(vectors)
@@ -101,7 +121,10 @@ def compare_cluster_counts(
     spark = points.frame.sparkSession
 
     def evaluate(k: int) -> tuple[list[tuple], float]:
-        centers = fit_centers(points, features, KMeansSettings(k, _UNTIL_SETTLED, seed=seed))
+        model = fit_model(points, features, KMeansSettings(k, _UNTIL_SETTLED, seed=seed))
+        if model.summary.numIter >= _UNTIL_SETTLED:
+            raise UnsettledFitError(f"{k} centers still move after {_UNTIL_SETTLED} iterations")
+        centers = centers_of(model, features)
         totals = cluster_totals(points, centers)
         scores = silhouettes(points, centers, totals)
         overall = fmean(scores.values(), [totals[cluster_id].rows for cluster_id in scores])

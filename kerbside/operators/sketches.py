@@ -16,6 +16,9 @@ _HLL_PRECISION = 14
 # A frequent-items sketch that tracks n values miscounts none by more than 3.5 / n of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# A KLL sketch of size k misplaces a quantile by under 3 / k of the rows, 99 times in 100.
+_QUANTILE_ERROR = 3
+
 
 def estimate_distinct(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each ``field``'s ``distinct_estimate``, and its exact number of ``empty_rows``."""
@@ -75,13 +78,17 @@ def estimate_percentiles(
 ) -> DataFrame:
     """Each group's exact ``row_count`` and, for each ``percentile``, a value of the measure.
 
-    The value's rank is off by at most ``rank_error`` times the group's rows.
+    The value's rank is unlikely to be off by more than ``rank_error`` times the group's rows.
     """
     shares = [percentile / 100 for percentile in percentiles]
-    summaries = rows.groupBy(group).agg(
-        F.count("*").alias("row_count"),
-        F.percentile_approx(measure, shares, math.ceil(1 / rank_error)).alias(measure),
+    size = math.ceil(_QUANTILE_ERROR / rank_error)
+    lanes = (
+        rows.select(merge_lane(), group, measure)
+        .groupBy("lane", group)
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double(measure, size).alias("sketch"))
     )
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", size), F.lit(shares))
+    summaries = lanes.groupBy(group).agg(F.sum("rows").alias("row_count"), values.alias(measure))
     pairs = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), measure)
     return summaries.select(group, "row_count", F.inline(pairs)).select(
         group, "percentile", "row_count", measure

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.errors import TooLargeError
+from kerbside.limits import MODEL_ROWS
 from kerbside.schema import TABLE_SCHEMAS
 
 
@@ -30,8 +31,9 @@ def local_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_model(frame: DataFrame, most_rows: int, what: str) -> list[Row]:
-    """Collect the whole of a table that describes a model; refuse one that is too large."""
+def collect_model(frame: DataFrame, most_rows: int | None = None, what: str = "rows") -> list[Row]:
+    """Collect the whole of a table that describes a model; refuse one too large for memory."""
+    most_rows = most_rows or MODEL_ROWS.get(frame.sparkSession)
     rows = frame.limit(most_rows + 1).collect()
     if len(rows) > most_rows:
         raise TooLargeError(f"more than {most_rows} {what}")

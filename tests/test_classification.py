@@ -75,6 +75,25 @@ def test_held_out_rates_of_the_stored_records(spark, larger_sample):
     assert all(row.success_rate > row.majority_rate for row in result)
 
 
+def test_held_out_confusion_counts_are_those_of_the_trained_forests(spark, sample, monkeypatch):
+    trained = {}
+
+    def train_and_remember(*arguments):
+        trained.update(train_forests(*arguments))
+        return trained
+
+    monkeypatch.setattr(classifiers, "train_forests", train_and_remember)
+    result = {row.forest: row for row in classifiers.forest_held_out_rates(spark, sample).collect()}
+    side = dict(train_test_split(spark, sample).collect())
+    for task in TASKS:
+        rows, points = usable_rows(sample, task.features)
+        nodes = node_table(spark, [trained[task]]).collect()
+        predicted = brute_force.forest_predictions(nodes, task.features, points)
+        outcomes = zip(rows, labels_of(rows, task), predicted, strict=True)
+        counts = Counter((label, guess) for row, label, guess in outcomes if side[row["row_id"]])
+        assert result[task.name][2:6] == (counts[1, 1], counts[0, 1], counts[1, 0], counts[0, 0])
+
+
 def test_held_out_labels_do_not_reach_the_forest(spark, tmp_path):
     def run(name: str, flipped: set[int]) -> list:
         lines = [
@@ -83,9 +102,9 @@ def test_held_out_labels_do_not_reach_the_forest(spark, tmp_path):
             )
             for year in range(1940, 2018)
         ]
-        made_up.write_text(tmp_path / f"{name}.txt", [made_up.HEADER, *lines])
+        made_up.write_text(tmp_path / "stops.txt", [made_up.HEADER, *lines])
         store = Store(spark, tmp_path / name)
-        classify_files(store, tmp_path / f"{name}.txt", GENDER)
+        classify_files(store, tmp_path / "stops.txt", GENDER)
         return store.read("gender_predictions").orderBy("line_id").collect()
 
     first = run("first", flipped=set())
@@ -97,7 +116,7 @@ def test_held_out_labels_do_not_reach_the_forest(spark, tmp_path):
 def test_scoring_is_the_majority_vote_of_the_saved_models_trees(spark, awkward, tmp_path):
     codes, path = usable_codes(read_table(spark, awkward, "stops")), str(tmp_path / "model")
     forest = train_forest(distinct_examples(codes, [GENDER]), GENDER, path=path)
-    trees = RandomForestClassificationModel.load(path).trees
+    trees = [RandomForestClassificationModel.load(f"{path}/tree-{n}") for n in range(3)]
     for features, predicted in codes.select(vector(GENDER.features), prediction(forest)).collect():
         assert predicted == (sum(tree.predict(Vectors.dense(features)) for tree in trees) >= 2)
     assert read_forests(node_table(spark, [forest])) == [forest]

@@ -121,6 +121,20 @@ def test_feature_order(spark):
     }
 
 
+def test_feature_names_in_order():
+    assert {name: " ".join(features) for name, features in FEATURE_SETS.items()} == {
+        "base16": "time_of_stop vehicle_type year race gender violation_type "
+        "contributed_to_accident accident belts property_damage fatal commercial_license hazmat "
+        "commercial_vehicle alcohol work_zone",
+        "gender16": "time_of_stop vehicle_type year race violation_type contributed_to_accident "
+        "accident belts property_damage personal_injury fatal commercial_license hazmat "
+        "commercial_vehicle alcohol work_zone",
+        "alt15": "time_of_stop vehicle_type year race contributed_to_accident accident belts "
+        "personal_injury property_damage fatal commercial_license hazmat commercial_vehicle "
+        "alcohol work_zone",
+    }
+
+
 def test_unknown_gender_gets_label_zero_unless_skipped(spark):
     codes = usable_codes(records(spark, *({"gender": gender} for gender in "FMU")))
     labels = codes.select(label_of(GENDER), class_name(GENDER, label_of(GENDER)))
