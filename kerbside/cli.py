@@ -12,14 +12,16 @@ from kerbside.errors import KerbsideError
 from kerbside.functions.parsing import EXPORT, QUOTED_CSV, ExportLayout, Layout
 from kerbside.jobs.analysis import analyze_files
 from kerbside.jobs.classification import classify_files
-from kerbside.jobs.clustering import cluster_files
+from kerbside.jobs.clustering import cluster_files, cluster_members, report_loaded
 from kerbside.jobs.indexing import index_loaded
-from kerbside.jobs.loading import load_files
+from kerbside.jobs.loading import check_loaded, load_files
+from kerbside.jobs.scoring import score_files
 from kerbside.operators.forest_training import ForestSettings
 from kerbside.operators.ingest import mark_file_headers
 from kerbside.operators.kmeans import KMeansSettings
 from kerbside.operators.line_audit import audit_files
 from kerbside.plans.catalog import all_queries
+from kerbside.plans.stored_models import stored_centers, stored_forests
 from kerbside.presets import SEED, TASKS
 from kerbside.session import start_session
 from kerbside.sources.store import Store
@@ -49,14 +51,14 @@ def _contents(store: Store) -> DataFrame:
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count each file's headers, records, rejects, unusable records and repeats."""
     store = Store(spark, options.output)
-    marked = mark_file_headers(read_lines(spark.read, options.input))
+    marked = mark_file_headers(read_lines(spark.read, options.input), "line_text")
     return store.write("file_audit", audit_files(marked, "source_file", _layout(options))).frame
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files into the record table, setting malformed lines aside."""
     store = Store(spark, options.output)
-    load_files(store, options.input, _layout(options))
+    load_files(store, options.input, _layout(options), options.strict)
     return _contents(store)
 
 
@@ -64,13 +66,15 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the files that have landed since the last run to the record table."""
     store = Store(spark, options.output)
     ingest_arrivals(store, watch_files(spark, options.input), _layout(options))
+    if options.strict:
+        check_loaded(store)
     return _contents(store)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, fit the dictionaries, and give every record its indices."""
     store = Store(spark, options.output)
-    load_files(store, options.input, _layout(options))
+    load_files(store, options.input, _layout(options), options.strict)
     index_loaded(store)
     return _contents(store)
 
@@ -79,26 +83,42 @@ def _cluster(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, fit the dictionaries and k-means, and print the cluster centers."""
     store = Store(spark, options.output)
     settings = KMeansSettings(options.clusters, options.max_iterations, seed=options.seed)
-    return cluster_files(store, options.input, _layout(options), settings)
+    centers = cluster_files(store, options.input, _layout(options), settings, options.strict)
+    if options.report:
+        report_loaded(store, settings)
+    return centers
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load files, train a random forest, and print its success rate on held-out records."""
     store = Store(spark, options.output)
     settings = ForestSettings(options.trees, options.max_depth, seed=options.seed)
-    return classify_files(store, options.input, _TASKS[options.task], _layout(options), settings)
+    task = _TASKS[options.task]
+    return classify_files(store, options.input, task, _layout(options), settings, options.strict)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load files, and give every record its stored cluster and the stored forests' predictions."""
+    store = Store(spark, options.output)
+    models = stored_centers(spark, options.models), stored_forests(spark, options.models)
+    return score_files(store, options.input, *models, _layout(options), options.strict)
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run every stage: records, dictionaries, clusters, their report and both classifiers."""
     store = Store(spark, options.output)
-    return analyze_files(store, options.input, _layout(options))
+    return analyze_files(store, options.input, _layout(options), options.strict)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print the first rows of a stored table, or list the tables."""
     store = Store(spark, options.output)
-    return store.read(options.table) if options.table else _contents(store)
+    return (store.read(options.table) if options.table else _contents(store)).where(options.where)
+
+
+def _members(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Print the stored report rows of one cluster."""
+    return cluster_members(Store(spark, options.output), options.cluster)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -132,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
 
     def file_command(name: str, run: Callable) -> argparse.ArgumentParser:
         options = command(name, run)
+        if run is not _audit:
+            options.add_argument(
+                "--strict", action="store_true", help="stop at a short line or an unreadable field"
+            )
         options.add_argument("input", help="folder of delivered files, or one file")
         options.add_argument("output", help="folder of the stored outputs")
         options.add_argument("--format", choices=["export", "csv"], default="export")
@@ -150,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--clusters", type=int, default=KMeansSettings.k)
     cluster.add_argument("--max-iterations", type=int, default=KMeansSettings.max_iterations)
     cluster.add_argument("--seed", type=int, default=SEED)
+    cluster.add_argument("--report", action="store_true", help="store each record's cluster too")
 
     classify = file_command("classify", _classify)
     classify.add_argument("--task", choices=list(_TASKS), required=True)
@@ -157,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
     classify.add_argument("--seed", type=int, default=SEED)
 
+    score = file_command("score", _score)
+    score.add_argument("--models", required=True, help="folder of given_centers and forest_nodes")
+
     file_command("analyze", _analyze)
 
     query = command(
@@ -169,6 +197,11 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show)
     show.add_argument("output", help="folder of the stored outputs")
     show.add_argument("table", nargs="?")
+    show.add_argument("--where", default="true", help="an SQL condition on the rows")
+
+    members = command("members", _members)
+    members.add_argument("output", help="folder of the stored outputs")
+    members.add_argument("--cluster", type=int, default=1)
     return parser
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.errors import ReconciliationError
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.classification import classify_loaded
-from kerbside.jobs.clustering import cluster_loaded, store_report
+from kerbside.jobs.clustering import report_loaded
 from kerbside.jobs.encoding import encode_loaded
 from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
@@ -29,14 +29,10 @@ OUTPUTS = (
 )
 
 
-def _cluster(store: Store) -> None:
-    store_report(store, store.read("features"), cluster_loaded(store), "line_id")
-
-
 def _encode_and_model(store: Store) -> None:
     encode_loaded(store)
     classifiers = (partial(classify_loaded, store, task) for task in TASKS)
-    run_concurrently(store.spark, partial(_cluster, store), *classifiers)
+    run_concurrently(store.spark, partial(report_loaded, store), *classifiers)
     rates = reduce(DataFrame.union, (store.read(f"{task.name}_success_rate") for task in TASKS))
     store.once("success rates", lambda commit: commit.write("success_rates", rates))
 
@@ -59,13 +55,15 @@ def _reconcile(store: Store, counts: dict[str, int]) -> None:
             raise ReconciliationError(f"of {expected} {what}, the outputs account for {found}")
 
 
-def analyze_files(store: Store, folder: str, layout: Layout = EXPORT) -> DataFrame:
+def analyze_files(
+    store: Store, folder: str, layout: Layout = EXPORT, strict: bool = False
+) -> DataFrame:
     """Run every stage that the store doesn't hold yet, and return each output's ``row_count``.
 
     Stages that don't depend on each other run side by side. The outputs are then read back and
     counted, and must account for every line of the input.
     """
-    load_files(store, folder, layout)
+    load_files(store, folder, layout, strict)
     run_concurrently(
         store.spark,
         partial(_encode_and_model, store),

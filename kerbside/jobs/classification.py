@@ -27,7 +27,7 @@ from kerbside.sources.store import Commit, Store
 
 
 def _is_held_out(settings: ForestSettings) -> Column:
-    return held_out("line_id", HELD_OUT_SHARE, settings.seed)
+    return held_out("line_key", HELD_OUT_SHARE, settings.seed)
 
 
 def classify_loaded(store: Store, task: Task, settings: ForestSettings = ForestSettings()) -> None:
@@ -68,9 +68,10 @@ def classify_files(
     task: Task,
     layout: Layout = EXPORT,
     settings: ForestSettings = ForestSettings(),
+    strict: bool = False,
 ) -> DataFrame:
     """From a folder of files to a saved forest; returns its success rate on held-out records."""
-    load_files(store, folder, layout)
+    load_files(store, folder, layout, strict)
     encode_loaded(store)
     classify_loaded(store, task, settings)
     return store.read(f"{task.name}_success_rate")

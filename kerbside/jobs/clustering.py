@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import EXPORT, Layout
+from kerbside.functions.vectors import vector
 from kerbside.jobs.encoding import encode_loaded
 from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
@@ -18,7 +19,12 @@ from kerbside.operators.centers import Centers, assign, assign_usable, summarize
 from kerbside.operators.encode import flagged_codes
 from kerbside.operators.features import count_distinct_rows
 from kerbside.operators.kmeans import KMeansSettings, centers_of, fit_model
-from kerbside.operators.versions import VERSION_COLUMNS, VersionedTable, as_first_versions
+from kerbside.operators.versions import (
+    VERSION_COLUMNS,
+    VersionedTable,
+    as_first_versions,
+    delivery_digest,
+)
 from kerbside.presets import BASE16
 from kerbside.session import run_concurrently
 from kerbside.sources.scratch import materialize
@@ -57,14 +63,26 @@ def cluster_loaded(store: Store, settings: KMeansSettings = KMeansSettings()) ->
     return store_clusters(store, store.read("features"), BASE16, settings, origin="loaded files")
 
 
-def store_report(store: Store, codes: DataFrame, centers: Centers, row_key: str) -> None:
+def store_report(store: Store, codes: DataFrame, centers: Centers, *keep: str) -> None:
     """Stage: write ``cluster_report``, each record's ``report`` text beside its cluster."""
 
     def write(commit: Commit) -> None:
         assigned = assign(codes, centers)
-        commit.write("cluster_report", assigned.select(row_key, "report.*", "cluster_id"))
+        commit.write("cluster_report", assigned.select(*keep, "report.*", "cluster_id"))
 
-    store.once("report", write, centers, row_key)
+    store.once("report", write, centers, keep)
+
+
+def report_loaded(store: Store, settings: KMeansSettings = KMeansSettings()) -> None:
+    """Stages: cluster the loaded records' ``features``, and write the report of that fit."""
+    codes = store.read("features").withColumn("features", vector(BASE16))
+    centers = cluster_loaded(store, settings)
+    store_report(store, codes, centers, "source_file", "line_no", "line_id", "features")
+
+
+def cluster_members(store: Store, cluster_id: int = 1) -> DataFrame:
+    """All rows of the stored ``cluster_report`` that are in one cluster."""
+    return store.read("cluster_report").where(F.col("cluster_id") == cluster_id)
 
 
 def cluster_files(
@@ -72,9 +90,10 @@ def cluster_files(
     folder: str,
     layout: Layout = EXPORT,
     settings: KMeansSettings = KMeansSettings(),
+    strict: bool = False,
 ) -> DataFrame:
     """The main job: from a folder of files to stored dictionaries and cluster centers."""
-    load_files(store, folder, layout)
+    load_files(store, folder, layout, strict)
 
     def encode_and_cluster() -> None:
         encode_loaded(store)
@@ -149,17 +168,25 @@ def refresh_assignments(
     The assignments start out as those of ``records``. A record that became unusable keeps a row
     without a cluster, so that an older version arriving late can't bring its assignment back;
     ``current_assignments`` leaves those rows out.
+
+    The report is committed with the upsert, so a delivery that is repeated gets it again.
     """
 
     def assignments(versions: DataFrame) -> DataFrame:
         return assign_usable(flagged_codes(versions, VERSION_COLUMNS), centers, VERSION_COLUMNS)
 
-    table = VersionedTable(store, "assignments")
+    def refresh(commit: Commit) -> None:
+        moves = _describe_moves(table.changes_from(table.upsert(commit, assignments(updates))))
+        commit.append("assignment_reports", moves.withColumn("delivery", F.lit(delivery)))
+
+    table, delivery = VersionedTable(store, "assignments"), delivery_digest(updates)
     table.create(assignments(as_first_versions(records)), centers)
-    with store.commit() as commit:
-        changes = table.changes_from(table.upsert(commit, assignments(updates)))
+    store.once(f"refresh {delivery}", refresh)
     table.compact_if_due()
+    return store.read("assignment_reports").where(F.col("delivery") == delivery).drop("delivery")
+
 
+def _describe_moves(changes: DataFrame) -> DataFrame:
     old, new = F.col("before.cluster_id"), F.col("after.cluster_id")
     outcome = (
         F.when(old.isNull() & new.isNull(), "skipped")

@@ -1,19 +1,20 @@
 """Storing encoded records, with those that can't be encoded set aside."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.sampling import held_out
 from kerbside.operators.encode import flagged_codes, unusable_reason
+from kerbside.operators.ingest import with_line_numbers
 from kerbside.presets import CODEBOOK, HELD_OUT_SHARE, REPORT_FIELDS, SEED
 from kerbside.sources.store import Commit, Store
 
 
-def report_text() -> Column:
+def report_text(shown: Sequence[str] = REPORT_FIELDS) -> Column:
     """The report's text fields as the struct ``report``, so that they outlast encoding."""
-    return F.struct(*REPORT_FIELDS).alias("report")
+    return F.struct(*shown).alias("report")
 
 
 def store_features(
@@ -36,18 +37,19 @@ def store_features(
             },
         )
 
-    store.once("encode", encode, list(features))
+    store.once("encode", encode, records.select(keep).schema.simpleString(), list(features))
 
 
-def encode_loaded(store: Store) -> None:
+def encode_loaded(store: Store, shown: Sequence[str] = REPORT_FIELDS) -> None:
     """Stage: encode the loaded ``records``, keeping each code in a column of its own.
 
     The long free-text fields aren't read; ``line_id`` leads back to them in ``records``.
     """
-    fields = dict.fromkeys([*CODEBOOK, *REPORT_FIELDS])
-    records = store.read("records").select("source_file", "line_id", *fields)
+    place = ["source_file", "line_no", "line_id", "line_key"]
+    numbered = with_line_numbers(store.read("records"), store.measured("line_blocks"))
+    records = numbered.select(*place, *dict.fromkeys([*CODEBOOK, *shown]))
     codes = {field: F.col(field) for field in CODEBOOK}
-    store_features(store, records, [F.col("line_id"), report_text()], codes)
+    store_features(store, records, [*map(F.col, place), report_text(shown)], codes)
 
 
 def store_split(

@@ -12,6 +12,7 @@ from kerbside.operators.dictionary import (
 )
 from kerbside.operators.versions import first_deliveries, with_sent_day
 from kerbside.presets import DICTIONARY_FIELDS
+from kerbside.sources.scratch import scratch_scope
 from kerbside.sources.sizing import Measured
 from kerbside.sources.store import Commit, Store
 
@@ -65,12 +66,15 @@ def index_loaded(store: Store) -> None:
 
 
 def extend_stored_dictionaries(store: Store, updates: DataFrame) -> Measured:
-    """Merge the values of a delivery into the stored ``dictionaries``.
+    """Merge the values of a delivery into ``extended_dictionaries``.
 
-    ``counted_updates`` remembers the messages merged so far, so that none is counted twice.
+    Those start out as the fitted ``dictionaries``, which stay as they are for the jobs that use
+    them. ``counted_updates`` remembers the messages merged so far, so that none is counted twice.
     """
+    extended = "extended_dictionaries"
+    so_far = store.read(extended if extended in store.tables else "dictionaries")
     messages = with_sent_day(updates).select("update_id", "sent_day", *DICTIONARY_FIELDS)
-    with store.commit() as commit:
+    with scratch_scope(store.spark), store.commit() as commit:
         fresh = first_deliveries(store, "counted_updates", messages)
         counts = count_values(commit.append("counted_updates", fresh).frame)
-        return commit.write("dictionaries", extend_dictionaries(store.read("dictionaries"), counts))
+        return commit.write(extended, extend_dictionaries(so_far, counts))

@@ -1,64 +1,139 @@
 """Loading delivered files into a store, and merging corrections into a stored record table."""
 
-from pyspark.sql import DataFrame, Observation
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.errors import StoreConflictError
 from kerbside.functions.parsing import EXPORT, Layout
-from kerbside.operators.ingest import data_lines, mark_file_headers, record_columns
+from kerbside.operators.encode import first_failure, refuse_failures
+from kerbside.operators.ingest import (
+    describe_blocks,
+    identify_lines,
+    mark_block_headers,
+    record_columns,
+    split_lines,
+    with_line_numbers,
+)
+from kerbside.operators.line_audit import short_line_failure
 from kerbside.operators.versions import VERSION_COLUMNS, VersionedTable, as_first_versions
 from kerbside.schema import RECORD_FIELDS
+from kerbside.sources.scratch import materialize, scratch_scope
 from kerbside.sources.store import Commit, Store
 from kerbside.sources.tables import read_table
-from kerbside.sources.text_files import read_lines, restore_files
+from kerbside.sources.text_files import delivered_name, read_lines, restore_files, volume_number
+
+PLACE_SCHEMA = "source_file string, block_start bigint, line_id bigint, line_digest bigint"
+_PLACE = [column.split()[0] for column in PLACE_SCHEMA.split(", ")]
+
+# Headers hold names, while a record opens with a date. A wrong guess only costs time.
+_LIKE_A_RECORD = "^.{0,9}[0-9]"
+
+_union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 def load_lines(commit: Commit, lines: DataFrame, layout: Layout = EXPORT) -> None:
-    """Add the lines of whole files to ``records`` and ``rejected_lines``, parsing each once.
+    """Add the lines of whole files to ``records`` and ``rejected_lines``, reading them once.
+
+    A task in the middle of a file can't know its header. So the one pass over the text sets aside
+    the few lines that don't look like records, and those are settled afterwards. Only if some
+    header does look like a record is the rest filtered too, from the Parquet just written.
+
+    ``line_id`` is unique in the store, and ``line_blocks`` leads from it to the line's place in its
+    file. The note ``lines`` keeps count of all lines and of the headers, for reconciling.
+    """
+    store = commit.store
+    of_rejects = ["reason", "field_count", "line_text"]
+    tables = {"records": [*_PLACE, *layout.kept], "rejected_lines": [*_PLACE, *of_rejects]}
+    table = F.when(F.col("reason").isNull(), "records").otherwise("rejected_lines")
+    identified = identify_lines(lines, store.note("next_line_id", 0))
+    parsed = split_lines(identified, layout).select(*_PLACE, *of_rejects, *record_columns(layout))
+    route = F.when(F.col("line_text").rlike(_LIKE_A_RECORD), table).otherwise("aside")
+    written = commit.write_routed(parsed, route, tables | {"aside": parsed.columns})
+    parts = {
+        name: store.read_segments([segment], schema).frame.withColumn("part", F.lit(name))
+        for name, (schema, segment) in written.items()
+    }
+
+    everything = reduce(_union, parts.values())
+    opens_aside = F.min_by(F.col("part") == "aside", "line_id").alias("opens_aside")
+    blocks = commit.append("line_blocks", describe_blocks(everything, opens_aside))
+    opens_file = F.col("block_start") == 0
+    misjudged, added_headers, next_id = blocks.frame.agg(
+        F.count_if(opens_file & ~F.col("opens_aside")),
+        F.count_if(opens_file & (volume_number() > 0)),
+        F.max(F.col("first_id") + F.col("line_count")),
+    ).first()
 
-    Files have no key, so each record gets a ``line_id`` that is unique within this call. The note
-    ``lines`` keeps count of all lines and of the headers, for reconciling.
+    unsettled = mark_block_headers(everything if misjudged else parts["aside"], blocks)
+    kept = [] if misjudged else [(name, written[name]) for name in tables]
+    kept += commit.write_routed(unsettled.where("NOT is_header"), table, tables).items()
+    for name, (schema, segment) in kept:
+        commit.extend(name, schema, segment)
+
+    total = sum(segment.rows for _, segment in written.values()) - added_headers
+    headers = total - sum(segment.rows for _, (_, segment) in kept)
+    earlier = store.note("lines", {"all": 0, "headers": 0})
+    commit.note("lines", {"all": earlier["all"] + total, "headers": earlier["headers"] + headers})
+    commit.note("next_line_id", next_id or store.note("next_line_id", 0))
+
+
+def load_files(store: Store, folder: str, layout: Layout = EXPORT, strict: bool = False) -> None:
+    """Stage: load every file under a folder into ``records`` and ``rejected_lines``.
+
+    A ``strict`` run then stops as ``check_loaded`` does, before anything is made of the records.
     """
-    seen = Observation()
-    marked = mark_file_headers(lines).observe(
-        seen, F.count("*").alias("all"), F.count_if("is_header").alias("headers")
-    )
-    parsed = data_lines(marked, layout).select(
-        "source_file",
-        F.monotonically_increasing_id().alias("line_id"),
-        "reason",
-        "field_count",
-        "line_text",
-        *record_columns(layout),
-    )
-    commit.append_routed(
-        parsed,
-        F.when(F.col("reason").isNull(), "records").otherwise("rejected_lines"),
-        {
-            "records": ["source_file", "line_id", *layout.kept],
-            "rejected_lines": ["source_file", "reason", "field_count", "line_text"],
-        },
-    )
-    earlier = commit.store.note("lines", {"all": 0, "headers": 0})
-    commit.note("lines", {kind: count + seen.get.get(kind, 0) for kind, count in earlier.items()})
-
-
-def load_files(store: Store, folder: str, layout: Layout = EXPORT) -> None:
-    """Stage: load every file under a folder into ``records`` and ``rejected_lines``."""
 
     def load(commit: Commit) -> None:
         load_lines(commit, read_lines(store.spark.read, folder), layout)
 
+    store.pin_input(folder)
     store.once("load", load, str(folder), layout)
+    if strict:
+        check_loaded(store)
 
 
-def restore_archive(store: Store, data_dir: str, table: str = "stop_lines") -> str:
-    """Stage: turn a line table back into text files inside the store, and return their folder."""
+def check_loaded(store: Store) -> None:
+    """Raise ``UnreadableValueError`` for the first line that is too short or can't be encoded."""
+    if not store.segments("line_blocks"):
+        return
+    short = store.read("rejected_lines").select(*_PLACE, short_line_failure().alias("failure"))
+    unusable = store.read("records").select(*_PLACE, first_failure().alias("failure"))
+    failures = short.union(unusable).where("failure IS NOT NULL")
+    placed = with_line_numbers(failures, store.measured("line_blocks"))
+    named = placed.select(delivered_name().alias("file"), "line_no", "failure.*")
+    refuse_failures(named.orderBy("file", "line_no"))
 
-    def restore(commit: Commit) -> None:
-        restore_files(read_table(store.spark, data_dir, table), commit.attach("restored_files"))
 
-    store.once("restore", restore, table)
-    return store.attachment("restored_files")
+def restore_archive(store: Store, table: str = "stop_lines") -> str:
+    """Stage: turn a line table of the source back into text files, and return their folder."""
+    lines = store.read_source(table)
+    store.once("restore", lambda commit: restore_files(lines, commit.attach("restored")), table)
+    return store.attachment("restored")
+
+
+def restore_arrivals(store: Store, table: str = "stop_lines") -> list[str]:
+    """Restore the files of a growing line table that no earlier run has, under ``arrivals``.
+
+    Returns the names of all folders there that were completed. Files arrive whole, so one that has
+    grown or shrunk since it was restored is refused.
+    """
+    lines = read_table(store.spark, store.note("source"), table)
+    store.declare("arrivals", {"arrived_files": "file_id bigint, line_count bigint"}, table)
+    known = store.read("arrived_files").withColumnRenamed("line_count", "known_count")
+    sizes = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
+    with scratch_scope(store.spark):
+        new = materialize(sizes.join(known, "file_id", "left").where("!(line_count <=> known_count)"))
+        if changed := new.frame.where("known_count IS NOT NULL").first():
+            raise StoreConflictError(f"file {changed.file_id} has changed since it was loaded")
+        if new.rows or not store.note("arrivals"):
+            with store.commit() as commit:
+                folder = commit.attach("arrivals")
+                restore_files(lines.join(new.for_join(), "file_id", "left_semi"), folder)
+                commit.append("arrived_files", new.frame.drop("known_count"))
+                commit.note("arrivals", [*store.note("arrivals", []), folder.rpartition("/")[2]])
+    return store.note("arrivals")
 
 
 def merge_updates(store: Store, records: DataFrame, updates: DataFrame) -> VersionedTable:

@@ -58,26 +58,38 @@ def flagged_codes(
     return records.select(*keep, is_usable(codebook).alias("usable"), *code_columns(codebook))
 
 
+def _failures(codebook: Codebook) -> list[Column]:
+    """For each field that can fail, a struct ``(field, value, reason)`` if it does, else null."""
+    return [
+        F.when(
+            ~encoder.readable(field),
+            F.struct(
+                F.lit(field).alias("field"),
+                F.col(field).alias("value"),
+                unreadable_reason(field).alias("reason"),
+            ),
+        )
+        for field, encoder in _fallible(codebook).items()
+    ]
+
+
+def first_failure(codebook: Codebook = CODEBOOK) -> Column:
+    """A record's first unreadable field as ``(field, value, reason)``; null if it is usable."""
+    return F.coalesce(*_failures(codebook))
+
+
 def find_failures(
     records: DataFrame, keep: Sequence[str], codebook: Codebook = CODEBOOK
 ) -> DataFrame:
     """One row ``(*keep, field, value, reason)`` for each unreadable field of each record."""
-    checks = (
-        F.struct(
-            F.lit(field).alias("field"),
-            F.col(field).alias("value"),
-            F.when(~encoder.readable(field), unreadable_reason(field)).alias("reason"),
-        )
-        for field, encoder in _fallible(codebook).items()
-    )
     return (
         records.where(~is_usable(codebook))
-        .select(*keep, F.inline(F.array(*checks)))
+        .select(*keep, F.inline(F.array(*_failures(codebook))))
         .where(F.col("reason").isNotNull())
     )
 
 
 def refuse_failures(failures: DataFrame) -> None:
-    """Stop a strict run if its quarantine table holds anything."""
+    """Stop a strict run at the first of the failures, if there is any."""
     if example := failures.first():
-        raise UnreadableValueError(f"a record can't be encoded: {example.asDict()}")
+        raise UnreadableValueError(f"a strict run can't read {example.asDict()}")

@@ -1,50 +1,99 @@
 """From the lines of delivered files to records and rejects."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.functions.sql_text import identifier
 from kerbside.sources.scratch import materialize
+from kerbside.sources.sizing import Measured
+from kerbside.sources.text_files import delivered_name, opening_lines, volume_number
 
 
-def _mark_headers(lines: DataFrame, headers: DataFrame, file: str) -> DataFrame:
-    """Add ``is_header``: whether a line equals the ``header`` of its file.
+def line_digest() -> Column:
+    """Lines are compared with their file's header by this digest, so their text needn't move."""
+    return F.xxhash64("line_text").alias("line_digest")
+
+
+def mark_headers(lines: DataFrame, digest: Column, headers: Measured, file: str) -> DataFrame:
+    """Add ``is_header``: whether a line's ``digest`` is the ``header`` of its file.
 
     With too many files to broadcast their headers, only the lines that look like some file's
     header are shuffled to be compared with their own file's.
     """
 
-    def compare(candidates: DataFrame, known: DataFrame) -> DataFrame:
-        is_header = F.col("line_text").eqNullSafe(F.col("header")).alias("is_header")
-        return candidates.join(known, file, "left").select(*lines.columns, is_header)
+    def compare(candidates: DataFrame) -> DataFrame:
+        is_header = digest.eqNullSafe(F.col("header")).alias("is_header")
+        return candidates.join(headers.for_join(), file, "left").select(*lines.columns, is_header)
+
+    if headers.fits_broadcast:
+        return compare(lines)
 
-    known = materialize(headers)
-    if known.fits_broadcast:
-        return compare(lines, known.for_join())
+    spellings = materialize(headers.frame.select(F.col("header").alias("spelling")).distinct())
+    suspects = lines.join(spellings.for_join(), digest == F.col("spelling"), "left_semi")
+    others = lines.join(spellings.for_join(), digest == F.col("spelling"), "left_anti")
+    return compare(suspects).unionByName(others.withColumn("is_header", F.lit(False)))
 
-    spellings = materialize(known.frame.select(F.xxhash64("header").alias("spelling")).distinct())
-    spelt_alike = F.xxhash64("line_text") == F.col("spelling")
-    suspects = lines.join(spellings.for_join(), spelt_alike, "left_semi")
-    others = lines.join(spellings.for_join(), spelt_alike, "left_anti")
-    return compare(suspects, known.frame).unionByName(others.withColumn("is_header", F.lit(False)))
+
+def mark_table_headers(lines: DataFrame) -> DataFrame:
+    """Flag each file's lowest-numbered line, and its repeats, in a line table."""
+    header = F.min_by(line_digest(), "line_no").alias("header")
+    headers = materialize(opening_lines(lines).groupBy("file_id").agg(header))
+    return mark_headers(lines, line_digest(), headers, "file_id")
 
 
-def mark_file_headers(lines: DataFrame) -> DataFrame:
-    """Flag each file's first line, and its repeats, among lines that ``read_lines`` gave."""
-    headers = (
-        lines.where(F.col("block_start") == 0)
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "place").alias("header"))
+def identify_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """Give lines from ``read_lines`` a ``line_digest``, and a ``line_id`` that counts up in a block.
+
+    The ids depend on how the scan was split, so they mean something only once they are written.
+    """
+    line_id = (F.monotonically_increasing_id() + first_id).alias("line_id")
+    return lines.select("*", line_id, line_digest())
+
+
+def describe_blocks(identified: DataFrame, *more: Column) -> DataFrame:
+    """Each block's ``first_id``, its ``line_count``, and the digest of its ``opening`` line."""
+    return identified.groupBy("source_file", "block_start").agg(
+        F.min("line_id").alias("first_id"),
+        F.count("*").alias("line_count"),
+        F.min_by("line_digest", "line_id").alias("opening"),
+        *more,
     )
-    return _mark_headers(lines.drop("block_start"), headers, "source_file")
 
 
-def mark_table_headers(lines: DataFrame) -> DataFrame:
-    """Flag each file's lowest-numbered line, and its repeats, in a line table."""
-    headers = lines.groupBy("file_id").agg(F.min_by("line_text", "line_no").alias("header"))
-    return _mark_headers(lines, headers, "file_id")
+def mark_block_headers(identified: DataFrame, blocks: Measured) -> DataFrame:
+    """Flag each file's first line, and its repeats, among written lines with these ``blocks``."""
+    headers = blocks.frame.where("block_start = 0").selectExpr("source_file", "opening AS header")
+    return mark_headers(identified, F.col("line_digest"), blocks.bounding(headers), "source_file")
+
+
+def mark_file_headers(lines: DataFrame, *keep: str | Column) -> DataFrame:
+    """``(source_file, *keep, is_header)`` for lines from ``read_lines``, which are read once."""
+    places = ["block_start", "line_id", "line_digest"]
+    written = materialize(identify_lines(lines).select("source_file", *places, *keep)).frame
+    return mark_block_headers(written, materialize(describe_blocks(written))).drop(*places)
+
+
+def with_line_numbers(rows: DataFrame, blocks: Measured) -> DataFrame:
+    """Add a loaded line's ``line_no`` in its file, from 1, and a hash of both as ``line_key``.
+
+    Neither depends on how the files were split into blocks or volumes.
+    """
+    added_header = ((volume_number() > 0) & (F.col("block_start") == 0)).cast("long")
+    in_file = Window.partitionBy(delivered_name()).orderBy(volume_number(), "block_start")
+    last_no = F.sum(F.col("line_count") - added_header).over(in_file)
+    shifts = blocks.frame.select(
+        "source_file",
+        "block_start",
+        F.xxhash64(delivered_name()).alias("file_key"),
+        (last_no - F.col("line_count") + 1 - F.col("first_id")).alias("shift"),
+    )
+    line_no = F.col("line_id") + F.col("shift")
+    return (
+        rows.join(blocks.bounding(shifts).for_join(), ["source_file", "block_start"])
+        .withColumns({"line_no": line_no, "line_key": F.xxhash64("file_key", line_no)})
+        .drop("block_start", "file_key", "shift")
+    )
 
 
 def split_lines(lines: DataFrame, layout: Layout = EXPORT) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.encoders import Codebook
-from kerbside.functions.parsing import EXPORT, Layout
-from kerbside.operators.encode import is_usable
+from kerbside.functions.parsing import EXPORT, ExportLayout, Layout
+from kerbside.operators.encode import first_failure, is_usable
 from kerbside.operators.ingest import data_lines, record_columns, split_lines
 from kerbside.presets import CODEBOOK, FLAG_CODES
 
@@ -43,6 +43,30 @@ def audit_files(
     )
 
 
+def short_line_failure() -> Column:
+    """What stops a strict run at a line too short for its suffix, as ``first_failure`` puts it."""
+    failure = F.expr("named_struct('field', string(NULL), 'value', line_text, 'reason', 'short_line')")
+    return F.when(F.col("reason") == ExportLayout.unsplittable_reason, failure)
+
+
+def check_files(marked: DataFrame, file: str, layout: Layout = EXPORT) -> DataFrame:
+    """Whether each file would pass a strict run, its ``failures``, and the first by ``line_no``.
+
+    A line fails if it is too short for its suffix, or is a record that can't be encoded.
+    """
+    unreadable = F.when(F.col("reason").isNull(), first_failure())
+    failure = F.when(~F.col("is_header"), F.coalesce(short_line_failure(), unreadable))
+    judged = (
+        split_lines(marked, layout)
+        .select(file, "line_no", "line_text", "is_header", "reason", *record_columns(layout))
+        .select(file, "line_no", F.inline_outer(F.array(failure)))
+    )
+    failed_at = F.when(F.col("reason").isNotNull(), F.col("line_no"))
+    first = F.min_by(F.struct("line_no", "field", "value", "reason"), failed_at).alias("first")
+    by_file = judged.groupBy(file).agg(F.count(failed_at).alias("failures"), first)
+    return by_file.select(file, (F.col("failures") == 0).alias("passed"), "failures", "first.*")
+
+
 def find_shifted(
     marked: DataFrame, keep: Sequence[str], shown: Sequence[str], layout: Layout = EXPORT
 ) -> DataFrame:

@@ -4,15 +4,20 @@ A record is named by ``row_id`` and a message by ``update_id``. A record's curre
 one with the latest ``changed_at``, ties going to the greatest ``update_id``.
 """
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.limits import ROWS_PER_TASK
+from kerbside.sources.buckets import Buckets
 from kerbside.sources.sizing import WORD_BYTES, Measured
 from kerbside.sources.store import Commit, Store
 
 VERSION_COLUMNS = ("row_id", "changed_at", "update_id")
 
-# Changes are folded into their table only once they amount to this share of its rows.
+# Changes are folded into a bucketed table only once they amount to this share of its rows.
 _COMPACTION_SHARE = 0.25
 
 
@@ -44,6 +49,10 @@ class VersionedTable:
     An upsert only appends to a table of changes, so it costs as much as the delivery and not as
     much as the table. Versions are compared on reading, which is why neither the order of
     deliveries nor their repetition matters.
+
+    While the changed keys fit a broadcast, the stored rows never move. As soon as they don't, the
+    table is rewritten in buckets of ``row_id``, as are all later changes, and again nothing stored
+    has to be shuffled.
     """
 
     def __init__(self, store: Store, name: str):
@@ -58,11 +67,11 @@ class VersionedTable:
 
     def upsert(self, commit: Commit, versions: DataFrame) -> Measured:
         """Add a delivery, and return the latest version that it holds of each record."""
-        return commit.append(self._changes, latest_versions(versions))
+        return commit.append(self._changes, latest_versions(versions), self._buckets())
 
     def current(self) -> DataFrame:
         """The current version of every record. Unchanged rows bypass the version comparison."""
-        base = self._store.read(self._base)
+        (base,) = self._store.read_for_join(self._base)
         if not self._store.segments(self._changes):
             return base
         changes = self._store.measured(self._changes)
@@ -76,34 +85,50 @@ class VersionedTable:
 
         ``before`` is null for a new record, and equals ``after`` if the delivered version is stale.
         """
-        stored = self._store.read(self._base)
+        history = self._store.read_for_join(self._base)
         if self._store.segments(self._changes):
-            stored = stored.unionByName(self._store.read(self._changes))
-        earlier = stored.join(_record_keys(delivered).for_join(), "row_id", "left_semi")
+            history += self._store.read_for_join(self._changes)
+        keys = _record_keys(delivered).for_join()
+        matches = (part.join(keys, "row_id", "left_semi") for part in history)
+        earlier = reduce(DataFrame.unionByName, matches)
         versions = earlier.withColumn("stored", F.lit(True)).unionByName(
             delivered.frame, allowMissingColumns=True
         )
-        content = F.struct(*stored.columns)
+        content = F.struct(*earlier.columns)
         return versions.groupBy("row_id").agg(
             F.max_by(content, F.when(F.col("stored"), _version())).alias("before"),
             F.max_by(content, _version()).alias("after"),
         )
 
     def compact(self) -> None:
-        """Fold the changes into the table, which makes reading it a plain scan again."""
+        """Fold the changes into the table and bucket it, which makes reading it a plain scan."""
+        spark = self._store.spark
+        rows = self._store.measured(self._base).rows + self._store.measured(self._changes).rows
+        # Powers of two keep the number of buckets the same until the table has doubled.
+        needed = 2 ** math.ceil(math.log2(1 + rows / ROWS_PER_TASK.get(spark)))
+        count = min(max(needed, 2), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         with self._store.commit() as commit:
-            commit.write(self._base, self.current())
+            commit.write(self._base, self.current(), Buckets("row_id", count))
             commit.clear(self._changes)
 
     def compact_if_due(self) -> None:
-        """Compact once the changes slow down reading and are many enough to pay for a rewrite."""
+        """Compact once the changes outgrow a broadcast, and then whenever they pay for it."""
         if not self._store.segments(self._changes):
             return
         changed = _record_keys(self._store.measured(self._changes))
         worthwhile = changed.rows >= _COMPACTION_SHARE * self._store.measured(self._base).rows
-        if worthwhile and not changed.fits_broadcast:
+        if not changed.fits_broadcast and (worthwhile or not self._buckets()):
             self.compact()
 
+    def _buckets(self) -> Buckets | None:
+        return next((segment.buckets for segment in self._store.segments(self._base)), None)
+
+
+def delivery_digest(messages: DataFrame) -> str:
+    """A name for a set of messages that doesn't depend on their order or on resends."""
+    digest = "concat(count(*), '-', hex(coalesce(bit_xor(xxhash64(update_id)), 0)))"
+    return messages.select("update_id").distinct().selectExpr(digest).first()[0]
+
 
 def first_deliveries(store: Store, received: str, messages: DataFrame) -> DataFrame:
     """The distinct messages that the stored table ``received`` doesn't know by ``update_id`` yet.

@@ -22,23 +22,23 @@ from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 
 
-def _classify(store: Store, data_dir: str, task: Task) -> DataFrame:
-    classify_files(store, restore_archive(store, data_dir), task)
+def _classify(store: Store, task: Task, strict: bool) -> DataFrame:
+    classify_files(store, restore_archive(store), task, strict=strict)
     return classified_records(store, task)
 
 
 def classify_injury_files(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Train an injury forest on 70% of the export files' records, and test it on the rest."""
-    return _classify(Store(spark, output, data_dir), data_dir, INJURY)
+    return _classify(Store(spark, output, data_dir), INJURY, strict)
 
 
 def classify_gender_files(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Train a gender forest on 70% of the export files' records, and test it on the rest."""
-    return _classify(Store(spark, output, data_dir), data_dir, GENDER)
+    return _classify(Store(spark, output, data_dir), GENDER, strict)
 
 
 def forest_held_out_rates(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -85,6 +85,7 @@ def injury_forest_tuning(
 
 def score_new_stops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save an injury forest trained on the stored records, and score the new ones with it."""
-    store, records = Store(spark, output, data_dir), read_table(spark, data_dir, "stops")
+    store = Store(spark, output, data_dir)
+    records = store.read_source("stops")
     save_forest(store, records, INJURY)
     return score_new_records(store, records, read_table(spark, data_dir, "stop_updates"), INJURY)

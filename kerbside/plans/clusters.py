@@ -42,9 +42,15 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shares(summary).select("cluster_id", "row_count", "share", "cost")
 
 
-def cluster_preview(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """A repeatable preview of each cluster: the report rows with the lowest row_id."""
+def cluster_preview(
+    spark: SparkSession, data_dir: str, count: int = 50, cluster_id: int | None = None
+) -> DataFrame:
+    """A repeatable preview of each cluster, or of one: the report rows with the lowest row_id."""
     report = _assigned(spark, data_dir).drop("squared_distance")
+    if cluster_id is not None:
+        # The generator keeps the filter from being merged into the distances, which slows them.
+        chosen = F.array_intersect(F.array("cluster_id"), F.array(F.lit(cluster_id).cast("long")))
+        report = report.withColumn("cluster_id", F.explode(chosen))
     return top_per_group(report, "cluster_id", [F.asc("row_id")], count).drop("place")
 
 
@@ -82,9 +88,10 @@ def refresh_cluster_assignments(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Bring the stored assignments up to date with the delivery, and report what moved."""
+    store = Store(spark, output, data_dir)
     return refresh_assignments(
-        Store(spark, output, data_dir),
-        read_table(spark, data_dir, "stops"),
+        store,
+        store.read_source("stops"),
         read_table(spark, data_dir, "stop_updates"),
         stored_centers(spark, data_dir),
     )

@@ -29,13 +29,15 @@ def _field_columns(*suffixes: str) -> list[str]:
 def dictionary_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the frequency dictionaries of the seven hand-typed fields."""
     store = Store(spark, output, data_dir)
-    return store_dictionaries(store, read_table(spark, data_dir, "stops")).frame
+    return store_dictionaries(store, store.read_source("stops")).frame
 
 
-def index_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def index_stop_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the export files, fit dictionaries to them, and give every record its indices."""
     store = Store(spark, output, data_dir)
-    load_files(store, restore_archive(store, data_dir))
+    load_files(store, restore_archive(store), strict=strict)
     index_loaded(store)
     return store.read("indexed_records").select(restored_file_id(), *_field_columns("", "_index"))
 
@@ -48,7 +50,7 @@ def dictionary_apply(
     A value that they lack gives a null index, or fails the run if ``strict``.
     """
     store = Store(spark, output, data_dir)
-    dictionaries = store_dictionaries(store, read_table(spark, data_dir, "stops"))
+    dictionaries = store_dictionaries(store, store.read_source("stops"))
     updates = read_table(spark, data_dir, "stop_updates")
     messages = updates.select("update_id", "row_id", *DICTIONARY_FIELDS).distinct()
     indexed = index_new_records(messages, dictionaries, "update_id", strict=strict)
@@ -58,7 +60,7 @@ def dictionary_apply(
 def dictionary_invert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the records as indices alone, then recover their text from the dictionaries."""
     store = Store(spark, output, data_dir)
-    texts = read_table(spark, data_dir, "stops").select("row_id", *DICTIONARY_FIELDS)
+    texts = store.read_source("stops").select("row_id", *DICTIONARY_FIELDS)
     dictionaries = store_dictionaries(store, texts)
     indices = index_records(texts, dictionaries, "row_id").drop(*DICTIONARY_FIELDS)
     decoded = decode_indices(store.write("indices", indices).frame, dictionaries, "row_id")
@@ -68,7 +70,7 @@ def dictionary_invert(spark: SparkSession, data_dir: str, output: str | None = N
 def dictionary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered values into the stored dictionaries, changing no index in use."""
     store = Store(spark, output, data_dir)
-    store_dictionaries(store, read_table(spark, data_dir, "stops"))
+    store_dictionaries(store, store.read_source("stops"))
     extended = extend_stored_dictionaries(store, read_table(spark, data_dir, "stop_updates"))
     return extended.frame.withColumnRenamed("row_count", "old_count")
 

@@ -9,6 +9,7 @@ from kerbside.operators.encode import usable_codes
 from kerbside.operators.features import (
     examples,
     label_rates,
+    sparse_features,
     stack_vectors,
     summarize_features,
     wide_codes,
@@ -21,7 +22,7 @@ from kerbside.sources.tables import read_table
 def feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the three feature vectors of each usable record, and quarantine the other records."""
     store = Store(spark, output, data_dir)
-    records = read_table(spark, data_dir, "stops").select("row_id", *CODEBOOK)
+    records = store.read_source("stops").select("row_id", *CODEBOOK)
     vectors = {name: vector(features) for name, features in FEATURE_SETS.items()}
     store_features(store, records, [F.col("row_id")], vectors)
     return store.read("features")
@@ -44,6 +45,14 @@ def wide_feature_vectors(
     return Store(spark, output, data_dir).write("wide_features", vectors).frame
 
 
+def sparse_one_hot_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store each usable record's base16 and seven one-hot text fields as a single sparse vector."""
+    vectors = sparse_features(read_table(spark, data_dir, "stops"), "row_id", BASE16)
+    return Store(spark, output, data_dir).write("sparse_features", vectors).frame
+
+
 def labeled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable record as an example for the injury classifier and for the gender classifier."""
     codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id"])
@@ -55,7 +64,7 @@ def train_test_split(
 ) -> DataFrame:
     """Store about 70% of the usable records for training and the rest for testing, repeatably."""
     store = Store(spark, output, data_dir)
-    codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id"])
+    codes = usable_codes(store.read_source("stops"), ["row_id"])
     store_split(store, codes, "row_id", seed=seed)
     training = store.read("training_set").select("row_id", F.lit(False).alias("held_out"))
     return training.union(store.read("test_set").select("row_id", F.lit(True)))

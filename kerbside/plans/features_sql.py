@@ -27,6 +27,25 @@ SELECT raw.row_id, {vector([*BASE16, *(f"raw.{name}" for name in INDEX_COLUMNS)]
 FROM ({usable_codes("indexed")})
 """
 
+SPARSE_VECTORS = f"""
+WITH {INDEXED_STOPS_CTES},
+widths AS (
+    SELECT list_position({list(DICTIONARY_FIELDS)}, field) AS block, count(*) - 1 AS width
+    FROM dictionaries GROUP BY field
+),
+blocks AS (SELECT *, 16 + sum(width) OVER (ORDER BY block) - width AS first_slot FROM widths),
+cells AS (SELECT row_id, unnest(range(23)) AS place, unnest(features) AS x FROM ({WIDE_VECTORS})),
+entries AS (
+    SELECT row_id, place AS slot, x FROM cells WHERE place < 16 AND x <> 0
+    UNION ALL
+    SELECT row_id, (first_slot + x)::BIGINT, 1
+    FROM cells JOIN blocks ON block = place - 15 WHERE x < width
+)
+SELECT row_id, (SELECT 16 + sum(width) FROM widths)::BIGINT AS vector_size,
+    list(slot ORDER BY slot) AS slots, list(x ORDER BY slot) AS slot_values
+FROM entries GROUP BY row_id
+"""
+
 LABELED_EXAMPLES = f"""
 WITH {CODES_CTE}
 SELECT raw.row_id, 'injury' AS task, coalesce(raw.personal_injury = 'Yes', false)::DOUBLE AS label,

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.jobs.loading import restore_archive
+from kerbside.jobs.scoring import score_files
 from kerbside.operators import forest_evaluation
 from kerbside.operators.encode import usable_codes
 from kerbside.operators.forests import read_forests, score
-from kerbside.plans.stored_models import stored_forests
+from kerbside.plans.stored_models import stored_centers, stored_forests
 from kerbside.presets import INJURY
+from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
+from kerbside.sources.text_files import restored_file_id
 
 
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +24,16 @@ def forest_vote_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(codes, read_forests(read_table(spark, data_dir, "forest_nodes")), ["row_id"])
 
 
+def score_published_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the quoted CSV files, and store each record's cluster and both forests' predictions."""
+    store = Store(spark, output, data_dir)
+    models = stored_centers(spark, data_dir), stored_forests(spark, data_dir)
+    scored = score_files(store, restore_archive(store, "stop_csv_lines"), *models, strict=strict)
+    return scored.select(restored_file_id(), "*").drop("source_file", "line_no")
+
+
 def forest_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forest's success rate and confusion counts, beside guessing the commoner label."""
     forests = stored_forests(spark, data_dir)

@@ -1,6 +1,8 @@
 """DuckDB SQL for the results of the queries on stored forests."""
 
-from kerbside.plans.encoding_sql import CODES, usable_codes
+from kerbside.plans.clusters_sql import assigned
+from kerbside.plans.encoding_sql import CODES, USABLE, usable_codes
+from kerbside.plans.loading_sql import CSV_CTES
 
 
 def forest_ctes(table: str, key: str) -> str:
@@ -48,6 +50,22 @@ VOTE_SCORES = f"""
 WITH {_SCORED_STOPS} SELECT key AS row_id, forest, tree_count, votes, prediction FROM scores
 """
 
+SCORED_CSV_RECORDS = f"""
+WITH {CSV_CTES},
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM csv_records WHERE {USABLE}),
+placed AS (SELECT row_no, cluster_id FROM ({assigned("numbered")})),
+predicted AS (
+    WITH {forest_ctes("numbered", "row_no")}
+    SELECT key AS row_no, min(prediction) FILTER (forest = 'injury') AS injured,
+        min(prediction) FILTER (forest = 'gender') AS female
+    FROM scores GROUP BY key
+)
+SELECT file_id, race, gender, vehicle_type, make, model, personal_injury, cluster_id,
+    injured AS injury_prediction,
+    CASE female WHEN 1 THEN 'Female' WHEN 0 THEN 'Male' END AS gender_prediction
+FROM numbered LEFT JOIN placed USING (row_no) LEFT JOIN predicted USING (row_no)
+"""
+
 SUCCESS_RATES = f"""
 WITH {_SCORED_STOPS}
 SELECT forest, count(key) AS row_count,

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from kerbside.functions.encoders import text_of
 from kerbside.jobs.clustering import (
     cluster_files,
+    cluster_members,
     refit_centers,
     refit_per_group,
+    report_loaded,
     store_clusters,
     store_report,
 )
-from kerbside.jobs.encoding import report_text
-from kerbside.jobs.loading import restore_archive
+from kerbside.jobs.encoding import encode_loaded, report_text
+from kerbside.jobs.loading import load_files, restore_archive
 from kerbside.operators.centers import summarize_clusters
 from kerbside.operators.cluster_quality import centers_by_feature
 from kerbside.operators.encode import usable_codes
@@ -24,7 +26,7 @@ from kerbside.operators.kmeans import (
     fit_standardized,
 )
 from kerbside.plans.stored_models import stored_centers
-from kerbside.presets import ALT15, BASE16, WIDE23
+from kerbside.presets import ALT15, BASE16, REPORT_FIELDS, WIDE23
 from kerbside.sources.scratch import materialize
 from kerbside.sources.sizing import Measured
 from kerbside.sources.store import Store
@@ -36,10 +38,34 @@ def _base_points(spark: SparkSession, data_dir: str) -> Measured:
     return materialize(count_distinct_rows(codes, BASE16))
 
 
-def cluster_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cluster_stop_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """The main job: load the export files, store dictionaries, and fit two clusters."""
     store = Store(spark, output, data_dir)
-    return cluster_files(store, restore_archive(store, data_dir))
+    return cluster_files(store, restore_archive(store), strict=strict)
+
+
+def report_stop_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    strict: bool = False,
+    cluster_id: int = 1,
+) -> DataFrame:
+    """Load the export files, fit two clusters, and store every record's report row with its cluster.
+
+    The rows of the cluster ``cluster_id`` are also listed, in the table ``cluster_listing``.
+    """
+    store = Store(spark, output, data_dir)
+    load_files(store, restore_archive(store), strict=strict)
+    encode_loaded(store)
+    report_loaded(store)
+    store.write("cluster_listing", cluster_members(store, cluster_id))
+    sizes = store.measured("centers").for_join()
+    size = F.col("row_count").alias("cluster_size")
+    report = store.read("cluster_report").join(sizes, "cluster_id")
+    return report.select(restored_file_id(), "features", *REPORT_FIELDS, "cluster_id", size)
 
 
 def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,7 +74,7 @@ def cluster_report(spark: SparkSession, data_dir: str, output: str | None = None
     The centers and the size of each cluster are stored beside the report, as ``centers``.
     """
     store = Store(spark, output, data_dir)
-    codes = usable_codes(read_table(spark, data_dir, "stops"), ["row_id", report_text()])
+    codes = usable_codes(store.read_source("stops"), ["row_id", report_text()])
     store_report(store, codes, store_clusters(store, codes), "row_id")
     return store.read("cluster_report")
 
@@ -63,15 +89,16 @@ def kmeans_from_given_centers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Refit from the stored centers, so that cluster numbers keep their meaning; resumable."""
-    codes = usable_codes(read_table(spark, data_dir, "stops"))
-    return refit_centers(Store(spark, output, data_dir), codes, stored_centers(spark, data_dir))
+    store = Store(spark, output, data_dir)
+    codes = usable_codes(store.read_source("stops"))
+    return refit_centers(store, codes, stored_centers(spark, data_dir))
 
 
 def kmeans_per_district(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refit the stored clusters for each district, to compare how the groups differ by place."""
     district = text_of("district").alias("district")
-    codes = usable_codes(read_table(spark, data_dir, "stops"), [district])
     store = Store(spark, output, data_dir)
+    codes = usable_codes(store.read_source("stops"), [district])
     return refit_per_group(store, codes, "district", stored_centers(spark, data_dir))
 
 

@@ -9,15 +9,15 @@ from kerbside.functions.parsing import EXPORT, QUOTED_CSV, Layout
 from kerbside.jobs.analysis import analyze_files
 from kerbside.jobs.loading import load_files, merge_updates, restore_archive
 from kerbside.operators.ingest import accepted_records, mark_table_headers, rejects
-from kerbside.operators.line_audit import audit_files, find_shifted
+from kerbside.operators.line_audit import audit_files, check_files, find_shifted
 from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.store import Store
 from kerbside.sources.tables import read_table
 from kerbside.sources.text_files import restored_file_id
 
 
-def _ingest(store: Store, folder: str, layout: Layout) -> DataFrame:
-    load_files(store, folder, layout)
+def _ingest(store: Store, folder: str, layout: Layout, strict: bool) -> DataFrame:
+    load_files(store, folder, layout, strict)
     return store.read("records").select(restored_file_id(), *RECORD_FIELDS)
 
 
@@ -25,16 +25,20 @@ def _marked_lines(spark: SparkSession, data_dir: str, table: str = "stop_lines")
     return mark_table_headers(read_table(spark, data_dir, table))
 
 
-def ingest_stop_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_stop_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the semicolon export files into the record table, quarantining malformed lines."""
     store = Store(spark, output, data_dir)
-    return _ingest(store, restore_archive(store, data_dir), EXPORT)
+    return _ingest(store, restore_archive(store), EXPORT, strict)
 
 
-def ingest_quoted_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_quoted_csv(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Load the quoted CSV files into the record table, quarantining malformed lines."""
     store = Store(spark, output, data_dir)
-    return _ingest(store, restore_archive(store, data_dir, "stop_csv_lines"), QUOTED_CSV)
+    return _ingest(store, restore_archive(store, "stop_csv_lines"), QUOTED_CSV, strict)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,6 +53,11 @@ def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(_marked_lines(spark, data_dir), "file_id")
 
 
+def strict_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each export file would abort a strict run, and at which line and field."""
+    return check_files(_marked_lines(spark, data_dir), "file_id")
+
+
 def shifted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that load although a stray semicolon moved their fields, with the true values."""
     shown = ["state", "vehicle_type", "year", "race", "gender"]
@@ -79,15 +88,13 @@ def union_record_sources(
 
 def merge_stop_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the new and corrected records into the stored ones, and return the current table."""
-    table = merge_updates(
-        Store(spark, output, data_dir),
-        read_table(spark, data_dir, "stops"),
-        read_table(spark, data_dir, "stop_updates"),
-    )
-    return table.current().drop("changed_at")
+    store, updates = Store(spark, output, data_dir), read_table(spark, data_dir, "stop_updates")
+    return merge_updates(store, store.read_source("stops"), updates).current().drop("changed_at")
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Run or resume the whole analysis of the export files, and count the rows of each output."""
     store = Store(spark, output, data_dir)
-    return analyze_files(store, restore_archive(store, data_dir))
+    return analyze_files(store, restore_archive(store), strict=strict)

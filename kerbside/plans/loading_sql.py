@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the loading queries. The ``*_CTES`` are shared building blocks."""
 
-from kerbside.plans.encoding_sql import BASE16_VECTOR, USABLE, usable_codes
+from kerbside.plans.encoding_sql import BASE16_VECTOR, CODES, USABLE, usable_codes
 from kerbside.presets import DICTIONARY_FIELDS
 from kerbside.schema import FILE_FIELDS, RECORD_FIELDS
 
@@ -83,6 +83,32 @@ SELECT lines.*, coalesce(unusable, 0) AS unusable, coalesce(repeated, 0) AS repe
 FROM lines LEFT JOIN records USING (file_id)
 """
 
+_FIRST_UNREADABLE = " ".join(
+    f"WHEN ({CODES[name]}) IS NULL THEN {{'field': '{name}', 'value': {name}}}"
+    for name in ("time_of_stop", "vehicle_type", "year")
+)
+
+STRICT_FAILURES = f"""
+WITH {EXPORT_CTES},
+bound AS (SELECT file_id, line_no, line_text, is_header, field_count, {_BOUND} FROM export_lines),
+judged AS (
+    SELECT file_id, line_no,
+        CASE WHEN is_header THEN NULL
+            WHEN field_count IS NULL THEN {{'field': NULL, 'value': line_text}}
+            WHEN field_count IN (34, 35) THEN CASE {_FIRST_UNREADABLE} END END AS failure
+    FROM bound
+),
+files AS (
+    SELECT file_id, count(failure) AS failures,
+        min(line_no) FILTER (failure IS NOT NULL) AS line_no
+    FROM judged GROUP BY file_id
+)
+SELECT file_id, failures = 0 AS passed, failures, line_no, failure.field, failure.value,
+    CASE WHEN failures = 0 THEN NULL WHEN failure.field IS NULL THEN 'short_line'
+        WHEN length(failure.value) < 2 THEN 'too_short' ELSE 'not_a_number' END AS reason
+FROM files LEFT JOIN judged USING (file_id, line_no)
+"""
+
 SHIFTED_RECORDS = f"""
 WITH {EXPORT_CTES}
 SELECT file_id, line_no, fields[29] AS loaded_race, fields[20] AS state,

@@ -1,9 +1,10 @@
 """Queries that drain a stream into a store. Run again with the same ``output``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.jobs.indexing import store_dictionaries
-from kerbside.jobs.loading import restore_archive
+from kerbside.jobs.loading import restore_arrivals
 from kerbside.plans.stored_models import stored_centers, stored_forests
 from kerbside.schema import RECORD_FIELDS
 from kerbside.sources.store import Store
@@ -20,8 +21,11 @@ from kerbside.streaming.moving_centers import follow_centers
 from kerbside.streaming.runner import watch_feed, watch_files
 
 
-def _export_files(store: Store, data_dir: str) -> DataFrame:
-    return watch_files(store.spark, restore_archive(store, data_dir))
+def _export_files(store: Store) -> DataFrame:
+    """The archive's files as a stream, without any that a stopped run left half restored."""
+    completed = restore_arrivals(store)
+    arrival = F.split_part("source_file", F.lit("/"), F.lit(-4))
+    return watch_files(store.spark, store.path("arrivals")).where(arrival.isin(completed))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load export files as they land, appending each record once and quarantining bad lines."""
     store = Store(spark, output, data_dir)
-    records = ingest_arrivals(store, _export_files(store, data_dir))
+    records = ingest_arrivals(store, _export_files(store))
     return records.select(restored_file_id(), *RECORD_FIELDS)
 
 
@@ -40,15 +44,15 @@ def stream_dictionary_refresh(
 ) -> DataFrame:
     """Keep the seven frequency dictionaries current while export files land."""
     store = Store(spark, output, data_dir)
-    return refresh_dictionaries(store, _export_files(store, data_dir))
+    return refresh_dictionaries(store, _export_files(store))
 
 
 def stream_feature_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the stored records' feature vectors current from the feed."""
-    records = read_table(spark, data_dir, "stops")
-    return upsert_features(Store(spark, output, data_dir), _feed(spark, data_dir), records)
+    store = Store(spark, output, data_dir)
+    return upsert_features(store, _feed(spark, data_dir), store.read_source("stops"))
 
 
 def stream_unseen_values(
@@ -56,7 +60,7 @@ def stream_unseen_values(
 ) -> DataFrame:
     """Watch the feed for values that the stored dictionaries lack, which would break indexing."""
     store = Store(spark, output, data_dir)
-    dictionaries = store_dictionaries(store, read_table(spark, data_dir, "stops"))
+    dictionaries = store_dictionaries(store, store.read_source("stops"))
     return watch_unseen_values(store, _feed(spark, data_dir), dictionaries)
 
 

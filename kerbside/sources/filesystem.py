@@ -11,6 +11,13 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under a path. None of them is read."""
+    files = spark.read.format("binaryFile").load(str(path), recursiveFileLookup=True)
+    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).first()[0]
+
+
 class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
@@ -21,6 +28,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified_path(self) -> str:
+        return self._files.makeQualified(self._root).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

@@ -5,6 +5,7 @@ afterwards, says which folders make up each table. A run that stops half-way lea
 that no manifest names, so readers never see them. Nothing is overwritten or deleted.
 """
 
+import hashlib
 import json
 import logging
 import threading
@@ -17,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from kerbside.errors import KerbsideError, StoreConflictError
 from kerbside.functions.sql_text import identifier, string_literal
-from kerbside.sources.filesystem import Folder, unique_name
-from kerbside.sources.scratch import scratch_path
+from kerbside.sources.buckets import Buckets
+from kerbside.sources.filesystem import Folder, files_digest, unique_name
+from kerbside.sources.scratch import scratch_path, scratch_scope
 from kerbside.sources.sizing import Measured, size_metrics
-from kerbside.sources.tables import local_table
+from kerbside.sources.tables import local_table, read_table, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -28,6 +30,8 @@ _log = logging.getLogger(__name__)
 MAX_SMALL_SEGMENTS = 32
 SMALL_SEGMENT_BYTES = 1024**3
 
+_SHOWN_ARGUMENT_CHARS = 200
+
 
 class Segment(NamedTuple):
     """One Parquet folder of a table, relative to the store."""
@@ -35,6 +39,7 @@ class Segment(NamedTuple):
     folder: str
     rows: int
     size: int
+    buckets: Buckets | None = None
 
 
 class Store:
@@ -49,6 +54,7 @@ class Store:
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "store")
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
         self._lock = threading.Lock()
+        self._resumable = bool(folder)
         source = source and str(source).rstrip("/")
         latest = self._manifests.last_name("*.json")
         empty = {"version": 0, "tables": {}, "notes": {"source": source}}
@@ -65,7 +71,8 @@ class Store:
     def segments(self, table: str) -> list[Segment]:
         """The folders that make up a table; none if it doesn't exist."""
         entry = self._manifest["tables"].get(table, {"segments": []})
-        return [Segment(*segment) for segment in entry["segments"]]
+        stored = (Segment(*segment) for segment in entry["segments"])
+        return [each._replace(buckets=each.buckets and Buckets(*each.buckets)) for each in stored]
 
     def measured(self, table: str) -> Measured:
         """A table as last committed, with the size recorded when it was written."""
@@ -87,6 +94,35 @@ class Store:
             sum(segment.size for segment in segments),
         )
 
+    def read_for_join(self, table: str) -> list[DataFrame]:
+        """A table in parts, so that each bucketed segment can be joined where it lies."""
+        schema, segments = self.read(table).schema, self.segments(table)
+        plain = [segment for segment in segments if not segment.buckets]
+        parts = [
+            segment.buckets.read(self.spark, self.path(segment.folder), schema)
+            for segment in segments
+            if segment.buckets
+        ]
+        return [*parts, self.read_segments(plain, schema).frame] if plain or not parts else parts
+
+    def pin_input(self, path: str) -> None:
+        """Refuse to go on if the files under ``path`` aren't those that an earlier run found."""
+        if not self._resumable:
+            return
+        key, digest = f"input/{path}", files_digest(self.spark, path)
+        if self.note(key, digest) != digest:
+            raise StoreConflictError(
+                f"{path} has changed since {self.folder} was filled; choose another output folder"
+            )
+        if not self.note(key):
+            with self.commit() as commit:
+                commit.note(key, digest)
+
+    def read_source(self, table: str) -> DataFrame:
+        """A table of the source that finished stages depend on, and that so must not change."""
+        self.pin_input(table_path(self.note("source"), table))
+        return read_table(self.spark, self.note("source"), table)
+
     def path(self, folder: str) -> str:
         return f"{self.folder}/{folder}"
 
@@ -133,9 +169,9 @@ class Store:
         """Run a stage in one commit, unless this or an earlier run has finished it.
 
         ``arguments`` are what the stage's outputs depend on. Resuming with others is refused,
-        as it would pass off the old outputs as new ones.
+        as it would pass off the old outputs as new ones. The stage's scratch tables end with it.
         """
-        key, signature = f"finished/{stage}", repr(arguments)
+        key, signature = f"finished/{stage}", _signature(arguments)
         if self.note(key, signature) != signature:
             raise StoreConflictError(
                 f"stage {stage!r} in {self.folder} was run with {self.note(key)}, "
@@ -145,7 +181,7 @@ class Store:
             _log.info("stage %r is already finished", stage)
             return
         _log.info("running stage %r", stage)
-        with self.commit() as commit:
+        with scratch_scope(self.spark), self.commit() as commit:
             action(commit)
             commit.note(key, signature)
 
@@ -167,9 +203,9 @@ class Commit:
         self.note(f"attachment/{name}", folder)
         return self.store.path(folder)
 
-    def write(self, table: str, frame: DataFrame) -> Measured:
+    def write(self, table: str, frame: DataFrame, buckets: Buckets | None = None) -> Measured:
         """Replace a table, and return it as read back."""
-        segment = self._write_segment(table, frame)
+        segment = self._write_segment(table, frame, buckets)
         self._set(table, frame.schema, [segment])
         return self.store.read_segments([segment], frame.schema)
 
@@ -179,10 +215,10 @@ class Commit:
     def clear(self, table: str) -> None:
         self.create(table, self.store.read(table).schema)
 
-    def append(self, table: str, frame: DataFrame) -> Measured:
+    def append(self, table: str, frame: DataFrame, buckets: Buckets | None = None) -> Measured:
         """Add rows to a table, which need not exist yet, and return them as read back."""
-        segment = self._write_segment(table, frame)
-        self._extend(table, frame.schema, segment)
+        segment = self._write_segment(table, frame, buckets)
+        self.extend(table, frame.schema, segment)
         return self.store.read_segments([segment], frame.schema)
 
     def append_routed(
@@ -192,6 +228,13 @@ class Commit:
 
         ``columns`` lists the columns that each table keeps.
         """
+        for table, (schema, segment) in self.write_routed(frame, route, columns).items():
+            self.extend(table, schema, segment)
+
+    def write_routed(
+        self, frame: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
+    ) -> dict[str, tuple[StructType, Segment]]:
+        """Like ``append_routed``, but leave it to the caller to ``extend`` the tables."""
         schemas = {
             table: StructType([frame.schema[name] for name in names])
             for table, names in columns.items()
@@ -208,21 +251,29 @@ class Commit:
         routed = frame.withColumn("output", route).selectExpr("output", *kept)
         writer = routed.observe(observation, *sizes).write.partitionBy("output")
         writer.parquet(self.store.path(folder))
-        for table, size in observation.get.items():
-            self._extend(table, schemas[table], Segment(f"{folder}/output={table}", *size))
+        return {
+            table: (schemas[table], Segment(f"{folder}/output={table}", *size))
+            for table, size in observation.get.items()
+        }
 
-    def _write_segment(self, table: str, frame: DataFrame) -> Segment:
+    def _write_segment(self, table: str, frame: DataFrame, buckets: Buckets | None) -> Segment:
         folder, observation = _new_folder(table), Observation()
+        frame = buckets.deal(frame) if buckets else frame
         observed = frame.observe(observation, size_metrics("table", frame.schema))
-        observed.write.parquet(self.store.path(folder))
-        return Segment(folder, *observation.get["table"])
-
-    def _extend(self, table: str, schema: StructType, segment: Segment) -> None:
+        if buckets:
+            buckets.write(observed, self.store.path(folder))
+        else:
+            observed.write.parquet(self.store.path(folder))
+        return Segment(folder, *observation.get["table"], buckets)
+
+    def extend(self, table: str, schema: StructType, segment: Segment) -> None:
+        """Add a written segment to a table, which need not exist yet."""
         staged = self.tables.get(table)
         segments = [*(staged["segments"] if staged else self.store.segments(table)), segment]
         small = [each for each in segments if each.size < SMALL_SEGMENT_BYTES]
         if len(small) > MAX_SMALL_SEGMENTS:
-            merged = self._write_segment(table, self.store.read_segments(small, schema).frame)
+            together = self.store.read_segments(small, schema).frame
+            merged = self._write_segment(table, together, segment.buckets)
             segments = [*(each for each in segments if each not in small), merged]
         self._set(table, schema, segments)
 
@@ -231,5 +282,11 @@ class Commit:
         self.tables[table] = {"schema": schema.jsonValue(), "segments": filled}
 
 
+def _signature(arguments: tuple) -> str:
+    """The start of the arguments, for people, and a digest of all of them, which may be a model."""
+    text = repr(arguments)
+    return f"{text[:_SHOWN_ARGUMENT_CHARS]} [{hashlib.sha256(text.encode()).hexdigest()[:16]}]"
+
+
 def _new_folder(name: str) -> str:
     return f"{name}/{unique_name('write')}"

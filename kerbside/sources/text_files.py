@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.limits import ROWS_PER_TASK
+from kerbside.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_RESTORED_PATH = r"/file_id=(-?\d+)/volume=(\d+)/[^/]*$"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -25,40 +27,62 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def opening_lines(lines: DataFrame) -> DataFrame:
+    """A part of a line table that holds every file's first line, found without reading any text.
+
+    The filter reaches the Parquet scan, which skips the rest of each long file.
+    """
+    starts = lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    return lines.where(F.col("line_no") <= starts.agg(F.max("line_no")).first()[0])
+
+
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write a line table ``(file_id, line_no, line_text)`` back to one text file per file_id.
 
     A file too long for one task is written in volumes, each opening with the file's header.
-    Loading drops every copy of a header, so the volumes hold the same records as the whole.
+    Loading takes the volumes for one file, and leaves the added headers out of its counts.
     """
-    volume = F.expr(f"line_no div {ROWS_PER_TASK.get(lines.sparkSession)}")
-    body = lines.select("file_id", volume.alias("volume"), "line_no", "line_text")
-
-    in_file = Window.partitionBy("file_id").orderBy("volume")
-    volumes = (
-        body.groupBy("file_id", "volume")
-        .agg(F.min_by("line_text", "line_no").alias("first_line"))
-        .withColumn("header", F.first("first_line").over(in_file))
-        .withColumn("continues", F.row_number().over(in_file) > 1)
-    )
+    in_volume = Window.partitionBy("file_id", "volume").orderBy("line_no")
     # Readers swallow one byte order mark at the start of a file, so such a header needs a spare.
-    marked = F.col("header").startswith(_BYTE_ORDER_MARK)
-    openings = volumes.where(F.col("continues") | marked).select(
-        "file_id",
-        "volume",
-        F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "header").alias("line_text"),
-    )
+    marked = (F.row_number().over(in_volume) == 1) & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    text = F.concat(F.when(marked, _BYTE_ORDER_MARK).otherwise(""), "line_text")
     in_order = (
-        body.unionByName(openings, allowMissingColumns=True)
-        .repartition("file_id", "volume")
-        .sortWithinPartitions("file_id", "volume", F.asc_nulls_first("line_no"))
+        _in_volumes(lines)
+        .withColumn("line_text", text)
+        .sortWithinPartitions("file_id", "volume", "line_no")
         .drop("line_no")
     )
     # A session-wide limit on records per file would start new files without a header.
     in_order.write.option("maxRecordsPerFile", 0).partitionBy("file_id", "volume").text(folder)
 
 
+def _in_volumes(lines: DataFrame) -> DataFrame:
+    """Add each line's ``volume``, and a copy of the header to every volume but volume 0."""
+    span = ROWS_PER_TASK.get(lines.sparkSession)
+    lowest, highest = lines.agg(F.min("line_no"), F.max("line_no")).first()
+    if lowest is None or highest - lowest < span:
+        return lines.withColumn("volume", F.lit(0))
+
+    body = lines.withColumn("stretch", F.expr(f"line_no div {span}"))
+    number = F.row_number().over(Window.partitionBy("file_id").orderBy("stretch")) - 1
+    starts = body.groupBy("file_id", "stretch").agg(F.min("line_no").alias("line_no"))
+    volumes = materialize(starts.withColumn("volume", number)).for_join()
+    headers = opening_lines(lines).join(volumes.where("volume = 0"), ["file_id", "line_no"], "semi")
+    copies = headers.join(volumes.where("volume > 0").select("file_id", "volume"), "file_id")
+    numbered = body.join(volumes.drop("line_no"), ["file_id", "stretch"])
+    return numbered.drop("stretch").unionByName(copies)
+
+
 def restored_file_id() -> Column:
-    """The ``file_id`` of a row whose ``source_file`` was written by ``restore_files``."""
-    below_folder = F.substring_index("source_file", "/", -3)
-    return F.regexp_extract(below_folder, r"^file_id=(-?\d+)/", 1).cast("long").alias("file_id")
+    """The ``file_id`` of a row whose ``source_file`` was written by ``restore_files``, or null."""
+    return F.regexp_extract("source_file", _RESTORED_PATH, 1).try_cast("long").alias("file_id")
+
+
+def volume_number() -> Column:
+    """Which volume of a restored file a ``source_file`` is; 0 for any other file."""
+    return F.coalesce(F.regexp_extract("source_file", _RESTORED_PATH, 2).try_cast("long"), F.lit(0))
+
+
+def delivered_name() -> Column:
+    """The file that a ``source_file`` stands for: itself, or the archived one it was made from."""
+    return F.coalesce(restored_file_id().cast("string"), "source_file")

@@ -41,8 +41,7 @@ def upsert_features(store: Store, feed: DataFrame, records: DataFrame) -> DataFr
     """
     table = VersionedTable(store, "feature_table")
     table.create(_feature_versions(as_first_versions(records)))
-    drain("features", _feature_versions(feed), store, table.upsert)
-    table.compact_if_due()
+    drain("features", _feature_versions(feed), store, table.upsert, table.compact_if_due)
     return table.current().where(F.col("base16").isNotNull()).drop("changed_at")
 
 
@@ -76,8 +75,7 @@ def count_daily_clusters(store: Store, feed: DataFrame, centers: Centers) -> Dat
 
     flagged = flagged_codes(feed, [*VERSION_COLUMNS, us_date("stop_date").alias("stop_day")])
     placed = assign_usable(flagged, centers, [*VERSION_COLUMNS, "stop_day"])
-    drain("daily_clusters", placed, store, recount)
-    placements.compact_if_due()
+    drain("daily_clusters", placed, store, recount, placements.compact_if_due)
     return store.read("daily_cluster_sizes")
 
 
@@ -127,7 +125,7 @@ def monitor_forests(store: Store, feed: DataFrame, forests: TaskForests) -> Data
         "forest string, sent_day date, scored bigint, predicted_positive bigint, errors bigint, "
         "success_rate double"
     )
-    store.declare("forest monitor", {"daily_success": schema})
+    store.declare("forest monitor", {"daily_success": schema}, forests)
     tallies = {
         "scored": F.lit(True),
         "predicted_positive": F.col("prediction") == 1,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.parsing import EXPORT, Layout
-from kerbside.jobs.loading import load_lines
+from kerbside.jobs.loading import PLACE_SCHEMA, load_lines
 from kerbside.operators.dictionary import count_values, rank_by_frequency
-from kerbside.operators.ingest import accepted_records, mark_file_headers
+from kerbside.operators.ingest import mark_file_headers, record_columns, split_lines
+from kerbside.presets import DICTIONARY_FIELDS
 from kerbside.sources.store import Commit, Store
 from kerbside.streaming.runner import drain
 
@@ -16,7 +17,7 @@ from kerbside.streaming.runner import drain
 def ingest_arrivals(store: Store, lines: DataFrame, layout: Layout = EXPORT) -> DataFrame:
     """Append the new files to ``records`` and ``rejected_lines``, and return all records."""
     fields = ", ".join(f"{name} string" for name in layout.kept)
-    tables = {"records": f"source_file string, line_id bigint, {fields}"}
+    tables = {"records": f"{PLACE_SCHEMA}, {fields}"}
     # Taking the place of the load stage keeps a batch load from adding the same files again.
     store.declare("load", tables, "a stream", layout)
     drain("ingest", lines, store, partial(load_lines, layout=layout))
@@ -36,8 +37,9 @@ def refresh_dictionaries(store: Store, lines: DataFrame, layout: Layout = EXPORT
     store.declare("dictionaries", tables, "a stream", layout)
 
     def count(commit: Commit, batch: DataFrame) -> None:
-        records = accepted_records(mark_file_headers(batch), layout)
-        commit.append("new_counts", count_values(records))
+        parsed = split_lines(batch, layout).select("*", *record_columns(layout))
+        marked = mark_file_headers(parsed, "reason", *DICTIONARY_FIELDS)
+        commit.append("new_counts", count_values(marked.where("reason IS NULL AND NOT is_header")))
 
     drain("dictionaries", lines, store, count)
     if store.segments("new_counts"):

@@ -33,6 +33,9 @@ class _Progress:
     def save(self, commit: Commit) -> None:
         positions, totals = list(self.frozen.positions.items()), list(self.totals.items())
         commit.note("moving_centers", (self.day, positions, totals))
+        rows = (cluster[:3] for cluster in describe(self.centers(), self.totals))
+        schema = "cluster_id bigint, center array<double>, row_count bigint"
+        commit.write("moving_centers", local_table(commit.store.spark, rows, schema).coalesce(1))
 
     def centers(self) -> Centers:
         return self.frozen.moved_to_means(self.totals)
@@ -62,7 +65,7 @@ def _assign_waiting_days(store: Store, progress: _Progress) -> None:
 
 
 def follow_centers(store: Store, feed: DataFrame, start: Centers) -> DataFrame:
-    """Move the centers with each day of the feed, and return them with their row counts.
+    """Move the centers with each day of the feed, writing ``moving_centers`` after every day.
 
     A day's messages go to the nearest center as it stood before that day, however many runs the
     day is spread over. Each center then becomes the mean of all it has ever been given.
@@ -78,13 +81,11 @@ def follow_centers(store: Store, feed: DataFrame, start: Centers) -> DataFrame:
         commit.append("waiting_points", points.sortWithinPartitions("sent_day"))
 
     progress = _Progress.load(store, start)
+    store.once("moving centers", progress.save, start)
     if store.note("assigned_through"):
         # A run stopped between two days. Its queue is finished before new points can join it.
         _assign_waiting_days(store, progress)
     codes = usable_codes(with_sent_day(feed), ["update_id", "sent_day"])
     drain("centers", codes.select("update_id", "sent_day", *start.features), store, queue)
     _assign_waiting_days(store, progress)
-
-    rows = (cluster[:3] for cluster in describe(progress.centers(), progress.totals))
-    schema = "cluster_id bigint, center array<double>, row_count bigint"
-    return local_table(store.spark, rows, schema)
+    return store.read("moving_centers")

@@ -38,12 +38,16 @@ def watch_feed(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_B
 
 
 def drain(
-    name: str, stream: DataFrame, store: Store, apply: Callable[[Commit, DataFrame], object]
+    name: str,
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[Commit, DataFrame], object],
+    tidy: Callable[[], object] | None = None,
 ) -> None:
     """Apply every waiting micro-batch of the named job to the store, each in one commit.
 
     After a stop, Spark may offer the last batch again. Its number is committed together with its
-    effects, so it is either skipped or applied for the first time.
+    effects, so it is either skipped or applied for the first time. ``tidy`` follows each batch.
     """
     last_batch = f"last_batch/{name}"
 
@@ -52,6 +56,8 @@ def drain(
             with scratch_scope(store.spark), store.commit() as commit:
                 apply(commit, batch)
                 commit.note(last_batch, batch_id)
+        if tidy:
+            tidy()
 
     writer = stream.writeStream.option("checkpointLocation", store.path(f"_streams/{name}"))
     query = writer.foreachBatch(handle).trigger(availableNow=True).start()

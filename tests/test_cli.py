@@ -44,6 +44,26 @@ def test_load_a_csv_file_and_show_it(tmp_path, capsys):
     assert capsys.readouterr().out.count("UNLIT REAR LAMP") == 2
 
 
+def test_a_cluster_of_the_report_can_be_listed(folders, capsys):
+    main(["cluster", "--report", *folders])
+    listed = []
+    for command in (["members"], ["show", "--where", "cluster_id = 0"]):
+        capsys.readouterr()
+        main([*command, "--rows", "99", folders[1], *["cluster_report"] * (command[0] == "show")])
+        listed.append(capsys.readouterr().out.count("VENILRA"))
+    assert sum(listed) == len(RECORDS) and min(listed) > 0
+
+
+def test_score_with_stored_models(spark, awkward, folders):
+    main(["score", "--models", awkward, *folders])
+    assert Store(spark, folders[1]).read("scored_records").dropna().count() == len(RECORDS)
+
+
+def test_a_strict_command_stops_at_a_short_line(folders):
+    with pytest.raises(SystemExit, match="'line_no': 62.*short_line"):
+        main(["analyze", "--strict", *folders])
+
+
 def test_queries_store_their_results_on_request(spark, awkward, tmp_path):
     for name in ("cluster_sizes", "dictionary_fit"):
         main(["query", name, awkward, "--output", str(tmp_path)])

@@ -49,6 +49,30 @@ def test_report_names_each_records_nearest_center(spark, data_dir, tmp_path):
     assert_same_rows(report, expected)
 
 
+@on_sample_and_awkward
+def test_report_from_files(spark, data_dir, tmp_path):
+    report = kmeans.report_stop_files(spark, data_dir, tmp_path).collect()
+    store = Store(spark, tmp_path)
+    centers = store.read("centers").orderBy("cluster_id").collect()
+    rows, points = usable_rows(data_dir, table="export_records", ctes=f"WITH {EXPORT_CTES}")
+    assert_local_optimum(points, centers)
+    placed = distances(points, matrix(row.center for row in centers)).argmin(axis=1).tolist()
+    expected = [
+        (row["file_id"], point, *map(row.get, REPORT_FIELDS), place, centers[place].row_count)
+        for row, point, place in zip(rows, points.tolist(), placed)
+    ]
+    assert_same_rows(report, expected)
+    listed = store.read("cluster_listing").groupBy("cluster_id").count()
+    assert listed.collect() == [(1, placed.count(1))]
+
+
+def test_preview_of_one_cluster(spark, awkward):
+    everything = clusters.cluster_preview(spark, awkward).collect()
+    chosen = clusters.cluster_preview(spark, awkward, cluster_id=7).collect()
+    assert chosen
+    assert_same_rows(chosen, [row for row in everything if row.cluster_id == 7])
+
+
 def test_two_planted_cohorts_are_found(spark, tmp_path):
     years = [1950 + n % 9 for n in range(30)] + [2001 + n % 17 for n in range(90)]
     result = kmeans.kmeans_alt15(spark, tables_of_years(tmp_path, years)).collect()
@@ -190,6 +214,9 @@ def test_start_stability(spark, awkward, tmp_path):
         alike = np.mean(own.argmin(axis=1) == apart[0].argmin(axis=1))
         assert set(own.argmin(axis=1)) == {0, 1}
         assert run.cost == pytest.approx(own.min(axis=1).sum())
+        placed = own.argmin(axis=1)
+        means = brute_force.move_to_means(points, placed, matrix([run.center_0, run.center_1]))
+        assert ((points - means[placed]) ** 2).sum() >= 0.98 * run.cost
         assert run.agreement == pytest.approx(max(alike, 1 - alike))
     best = min(runs, key=lambda run: run.cost)
     saved = Store(spark, tmp_path).read("best_centers").collect()
@@ -206,6 +233,7 @@ def test_one_distinct_vector_gives_one_cluster(spark, tmp_path, query):
     "query",
     [
         kmeans.cluster_report,
+        kmeans.report_stop_files,
         kmeans.kmeans_alt15,
         kmeans.kmeans_choose_k,
         kmeans.kmeans_per_district,

@@ -3,18 +3,23 @@
 import csv
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.errors import UnreadableValueError
 from kerbside.functions.parsing import EXPORT, QUOTED_CSV, ExportLayout
 from kerbside.jobs.encoding import encode_loaded
-from kerbside.jobs.loading import load_files
+from kerbside.jobs.loading import load_files, restore_archive
+from kerbside.limits import ROWS_PER_TASK
 from kerbside.operators.ingest import split_lines
+from kerbside.plans.kmeans import report_stop_files
 from kerbside.schema import RECORD_FIELDS, TABLE_SCHEMAS
+from kerbside.sources.store import Store
 from kerbside.sources.tables import local_table
 from kerbside.sources.text_files import restore_files
-from tests.made_up import HEADER, PLAIN, export_line, line_table, record, write_text
+from tests.made_up import HEADER, PLAIN, export_line, line_table, record, write_tables, write_text
 
 BODY = export_line(PLAIN, suffix="").removesuffix(";")
 
@@ -93,6 +98,56 @@ def test_a_file_read_in_many_blocks_keeps_its_one_header(configure, store, tmp_p
     assert len({row.line_id for row in records}) == len(records)
 
 
+def test_a_file_of_many_blocks_is_read_only_once(spark, configure, store, tmp_path):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    file = tmp_path / "large.txt"
+    write_text(file, [HEADER, *[export_line(record(description="LONG " * 400))] * 10_000, HEADER])
+    configure("spark.sql.files.maxPartitionBytes", file.stat().st_size // 8)
+    before = bytes_read()
+    load_files(store, file)
+    assert 1 <= (bytes_read() - before) / file.stat().st_size < 1.2
+
+
+def test_line_numbers_keys_and_counts_do_not_depend_on_blocks_or_volumes(spark, configure, tmp_path):
+    body = [export_line(record(make=str(n))) if n % 9 else HEADER for n in range(2, 150)]
+    files = {1: [HEADER, *body], 2: ["\ufeff" + HEADER, *body[:60]]}
+    data_dir = write_tables(tmp_path, {"stop_lines": line_table(files)})
+
+    def load() -> tuple:
+        store = Store(spark, source=data_dir)
+        load_files(store, restore_archive(store))
+        encode_loaded(store)
+        places = store.read("features").select("line_key", "line_no", "report.make")
+        return sorted(places.collect()), store.note("lines")
+
+    places, counts = load()
+    assert all(row.line_no == int(row.make) for row in places)
+    assert len({row.line_key for row in places}) == len(places)
+    assert counts == {"all": 149 + 61, "headers": 17 + 1}
+    configure("spark.sql.files.maxPartitionBytes", 3000)
+    configure(ROWS_PER_TASK.setting, 100)
+    assert load() == (places, counts)
+
+
+@pytest.mark.parametrize(
+    "line, named",
+    [
+        ("ab", "'line_no': 4, 'field': None, 'value': 'ab', 'reason': 'short_line'"),
+        (export_line(record(year="20O4")), "'line_no': 4, 'field': 'year', 'value': '20O4'"),
+    ],
+    ids=["short line", "unreadable field"],
+)
+def test_a_strict_run_names_its_first_failure_and_delivers_nothing(spark, tmp_path, line, named):
+    lines = [HEADER, export_line(PLAIN), "too;few;fields####", line, ""]
+    data_dir = write_tables(tmp_path, {"stop_lines": line_table({7: lines})})
+    with pytest.raises(UnreadableValueError, match=re.escape(f"'file': '7', {named}")):
+        report_stop_files(spark, data_dir, tmp_path / "out", strict=True)
+    assert not {"centers", "cluster_report"} & set(Store(spark, tmp_path / "out").tables)
+
+
 def test_another_layout(store, tmp_path):
     write_text(tmp_path / "in.txt", ["a|b|c", "1|2|3", "4|5", "6"])
     layout = ExportLayout(fields=("a", "b", "c"), kept=("b",), delimiter="|", suffix_length=0)

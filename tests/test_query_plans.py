@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from kerbside.jobs.loading import merge_updates
+from kerbside.operators import ingest
 from kerbside.operators.ingest import accepted_records, mark_table_headers
 from kerbside.plans import clusters, dictionaries, encoding, features, forests, loading
 from kerbside.presets import BASE16, DICTIONARY_FIELDS
+from kerbside.sources.scratch import materialize
 from kerbside.sources.tables import read_table
 
 
@@ -88,3 +91,26 @@ def test_only_the_dictionary_beyond_the_limit_is_shuffled(spark, sample, plan_of
 def test_reading_a_merged_table_shuffles_only_changed_records(spark, sample, plan_of):
     steps = operators(plan_of(loading.merge_stop_updates(spark, sample)))
     assert (steps.count("Exchange"), steps.count("SortMergeJoin")) == (1, 0)
+
+
+@pytest.mark.usefixtures("plain_shuffles", "tight_limits")
+def test_deliveries_beyond_the_broadcast_limit_shuffle_nothing_stored(spark, sample, store, plan_of):
+    records, updates = (read_table(spark, sample, name) for name in ("stops", "stop_updates"))
+    for part in range(2):
+        table = merge_updates(store, records, updates.where(f"update_id % 3 = {part}"))
+    delivered = materialize(updates.select(table.current().columns))
+    for frame in (table.current(), table.changes_from(delivered)):
+        plan = plan_of(frame)
+        scans = re.findall(r"^\((\d+)\) Scan(?:.+\n)+?Bucketed: true", plan, re.MULTILINE)
+        assert len(scans) == 2
+        for scan in scans:
+            steps = operators(plan[plan.index(f"\n({scan}) Scan") :])
+            assert "Exchange" not in steps[: steps.index("Sort")]
+
+
+def test_headers_are_found_by_a_pushed_filter_and_no_sort(spark, sample, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ingest, "materialize", lambda x: plans.append(plan_of(x)) or materialize(x))
+    mark_table_headers(read_table(spark, sample, "stop_lines"))
+    (plan,) = plans
+    assert "LessThanOrEqual(line_no,1)" in plan and "Sort" not in plan

@@ -27,6 +27,7 @@ SQL = {
     loading.ingest_quoted_csv: loading_sql.CSV_RECORDS,
     loading.rejected_lines: loading_sql.REJECTED_LINES,
     loading.file_load_audit: loading_sql.FILE_AUDIT,
+    loading.strict_file_check: loading_sql.STRICT_FAILURES,
     loading.shifted_records: loading_sql.SHIFTED_RECORDS,
     loading.union_record_sources: loading_sql.ALL_RECORDS,
     loading.merge_stop_updates: loading_sql.MERGED_RECORDS,
@@ -50,6 +51,7 @@ SQL = {
     features.feature_vectors: features_sql.FEATURE_VECTORS,
     features.stacked_feature_vectors: features_sql.STACKED_VECTORS,
     features.wide_feature_vectors: features_sql.WIDE_VECTORS,
+    features.sparse_one_hot_features: features_sql.SPARSE_VECTORS,
     features.labeled_examples: features_sql.LABELED_EXAMPLES,
     features.feature_statistics: features_sql.FEATURE_STATISTICS,
     features.label_rates_by_feature: features_sql.LABEL_RATES,
@@ -61,6 +63,7 @@ SQL = {
     clusters.cluster_outliers: clusters_sql.OUTLIERS,
     clusters.refresh_cluster_assignments: clusters_sql.ASSIGNMENT_CHANGES,
     forests.forest_vote_scores: forests_sql.VOTE_SCORES,
+    forests.score_published_files: forests_sql.SCORED_CSV_RECORDS,
     forests.forest_success_rate: forests_sql.SUCCESS_RATES,
     forests.forest_errors_by_group: forests_sql.ERRORS_BY_GROUP,
     forests.forest_vote_thresholds: forests_sql.VOTE_THRESHOLDS,
@@ -85,7 +88,9 @@ SIZE_DEPENDENT = [
     dictionaries.dictionary_extend,
     dictionaries.state_list_positions,
     dictionaries.sorted_position_codes,
+    features.sparse_one_hot_features,
     clusters.refresh_cluster_assignments,
+    streams.stream_daily_cluster_sizes,
     streams.stream_feature_upsert,
     streams.stream_unseen_values,
 ]
@@ -116,6 +121,7 @@ def test_query_planned_for_large_data(spark, query, awkward):
 @pytest.mark.parametrize("query", MODEL_DEPENDENT, ids=_name)
 def test_query_without_stored_models(spark, query, tmp_path):
     tables = {"stops": [made_up.record(row_id=1)], "stop_updates": [made_up.message(1, 1, 0)]}
+    tables["stop_csv_lines"] = made_up.line_table({1: ["header", made_up.csv_line(made_up.PLAIN)]})
     data_dir = made_up.write_tables(tmp_path, tables)
     assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
 

@@ -104,6 +104,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
     assert not path.exists()
 
 
+def test_a_finished_stage_frees_its_scratch_tables(spark, store):
+    files = []
+    store.once("stage", lambda _: files.extend(materialize(spark.range(3)).frame.inputFiles()))
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(KerbsideError, match="spark.checkpoint.dir"):

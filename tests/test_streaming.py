@@ -88,6 +88,8 @@ def test_ingest(spark, tmp_path, rough_run, export_files):
     assert_matches_sql(records, data_dir, expected)
     rejected = Store(spark, tmp_path / "store").read("rejected_lines")
     assert sorted(row.line_text for row in rejected.collect()) == ["", "cut"]
+    line_ids = Store(spark, tmp_path / "store").read("records").select("line_id")
+    assert line_ids.distinct().count() == records.count()
 
 
 def test_dictionary_refresh(rough_run, export_files):
@@ -167,6 +169,8 @@ def test_centers_resume_between_days_and_within_a_day(spark, awkward, tmp_path,
     monkeypatch.setattr(moving_centers, "cluster_totals", fail_second_day)
     with pytest.raises(InterruptedError):
         deliver("first", messages[:120])
+    after_first_day = Store(spark, tmp_path / "store").read("moving_centers")
+    assert {row[0]: tuple(row[1]) for row in after_first_day.collect()} == passes[1].positions
     deliver("second", messages[120:190])
     result = deliver("third", messages[190:] + messages[:20])
     assert passes[2] == passes[1] != passes[0]
