@@ -18,24 +18,24 @@ def look_up(rows: DataFrame, key: Column, entries: Measured, name: str, row_key:
     """
     table = entries.frame.toDF("entry_key", name, "entry_rows")
 
-    def join(left: DataFrame, on: Column, right: DataFrame) -> DataFrame:
-        return left.join(right.drop("entry_rows"), on == F.col("entry_key"), "left")
+    def join(left: DataFrame, right: DataFrame, *also: Column) -> DataFrame:
+        return left.join(right.drop("entry_rows"), [key == F.col("entry_key"), *also], "left")
 
     threshold = 0 if entries.fits_broadcast else _frequency_threshold(table)
     if not threshold:
-        return join(rows, key, F.broadcast(table)).drop("entry_key")
+        return join(rows, F.broadcast(table)).drop("entry_key")
 
     frequent, settled = F.col("entry_rows") >= threshold, F.col("settled")
     first_try = (
-        join(rows, key, F.broadcast(table.where(frequent)))
+        join(rows, F.broadcast(table.where(frequent)))
         .withColumn("settled", F.col("entry_key").isNotNull() | key.isNull())
         .withColumnRenamed(name, "frequent_result")
         .drop("entry_key")
     )
-    # Settled rows travel under a key that scatters them evenly; what it matches is ignored.
-    scattered = F.xxhash64(row_key).cast(table.schema["entry_key"].dataType)
+    # A second join key scatters the settled rows evenly; what they then match is ignored.
+    route = F.when(settled, F.xxhash64(row_key)).otherwise(F.xxhash64(key))
     return (
-        join(first_try, F.when(settled, scattered).otherwise(key), table.where(~frequent))
+        join(first_try, table.where(~frequent), route == F.xxhash64("entry_key"))
         .withColumn(name, F.when(settled, F.col("frequent_result")).otherwise(F.col(name)))
         .drop("entry_key", "settled", "frequent_result")
     )
