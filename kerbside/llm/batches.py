@@ -59,9 +59,9 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def unpack(values: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """View strings or binary values as one array of numbers, and the offsets of the rows in it."""
-    _, bounds, data = values.cast(pa.large_binary()).buffers()
-    start = values.cast(pa.large_binary()).offset
-    offsets = np.frombuffer(bounds, np.int64)[start : start + len(values) + 1]
+    values = values.cast(pa.large_binary())
+    _, bounds, data = values.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[values.offset :][: len(values) + 1]
     numbers = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return numbers, (offsets - offsets[0]) // numbers.itemsize
 
@@ -73,7 +73,7 @@ def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class Words(NamedTuple):
-    """The words of several texts: ``codes`` index the distinct words; ``offsets`` part the texts."""
+    """Several texts as ``codes`` into their distinct words; ``offsets`` part the texts."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -65,10 +65,11 @@ def flag_contaminated(
             F.max("n_tokens").alias("longest_overlap"),
         )
 
+    counts = ["n_items", "longest_overlap"]
     return (
         with_decisions(documents, distill(documents.sparkSession, summary))
-        .selectExpr("row.doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "longest_overlap")
-        .fillna(0, ["n_items", "longest_overlap"])
+        .selectExpr("row.doc_id", "n_items IS NOT NULL AS contaminated", *counts)
+        .fillna(0, counts)
     )
 
 

@@ -146,7 +146,9 @@ def _pairs_across_components(members: DataFrame, rule: LinkRule) -> DataFrame:
     pairs = strays.join(everyone, ["bucket", "strays_block", "members_block"])
 
     # Two bitmaps differ in no more bits than their sets differ in shingles.
-    differing = " + ".join(f"bit_count(a.parity[{i}] ^ b.parity[{i}])" for i in range(_PARITY_WORDS))
+    differing = " + ".join(
+        f"bit_count(a.parity[{word}] ^ b.parity[{word}])" for word in range(_PARITY_WORDS)
+    )
     may_link = F.expr(
         f"""a.root != b.root AND (NOT b.stray OR a.node < b.node)
         AND {100 + rule.percent} * ({differing}) <= {100 - rule.percent} * (a.size + b.size)"""

@@ -24,7 +24,7 @@ CAPACITY = 2048
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Cut ``(doc_id, ids)`` into ``(doc_id, piece, start, length, ids)``; only the last is short."""
+    """Cut ``(doc_id, ids)`` into ``(doc_id, piece, start, length, ids)``, full pieces first."""
     width = id_type(tokenized).itemsize
     pieces = f"explode(sequence(0, int((length(ids) - 1) div {capacity * width}))) AS piece"
     start = f"bigint(piece) * {capacity}"

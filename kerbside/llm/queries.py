@@ -98,7 +98,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies by four-word shingles, and whether it is the one kept."""
+    """Each document's group of near copies by four-word shingles, and whether it is kept."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return near_duplicates(documents, NearDedupSettings(shingle_words=4))
 

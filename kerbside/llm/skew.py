@@ -7,7 +7,7 @@ from kerbside.limits import BROADCAST_BYTES, ROWS_PER_TASK
 from kerbside.sources.scratch import materialize
 from kerbside.sources.sizing import Measured
 
-# Only the commonest keys are salted. Any other key has less than this share's worth of the rows.
+# At most so many of the commonest keys are salted. Any other has fewer than one row in so many.
 _SALTED_KEYS = 100_000
 
 

@@ -55,7 +55,7 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) ->
 
 
 def id_type(tokenized: DataFrame) -> np.dtype:
-    """The type of the numbers in a table's ``ids``: 32 bits, unless ``tokenize`` noted otherwise."""
+    """The type of the numbers in a table's ``ids``: 32 bits, unless noted otherwise."""
     return np.dtype(f"<u{tokenized.schema['ids'].metadata.get('id_bytes', 4)}")
 
 

@@ -111,7 +111,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame, column: str = "payload") -> DataFrame:
-    """Give each revisit the ``column`` of the response that it refers to, or null if that is absent.
+    """Give each revisit the ``column`` of the response it refers to; null if that is absent.
 
     Only revisits and the responses that they need take part in the join.
     """

@@ -92,7 +92,7 @@ def _find_directory(file: pa.NativeFile) -> tuple[int, int]:
     tail_size = min(file.size(), locator_size + end_size + _LONGEST_COMMENT)
     tail = read_range(file, file.size() - tail_size, tail_size)
 
-    # The comment may hold the signature too; the true record is the one whose comment ends the file.
+    # The comment may hold the signature too, but the true record's comment ends the file.
     at = max(len(tail) - end_size + len(_END.signature), 0)
     while (at := tail.rfind(_END.signature, 0, at)) >= 0:
         size, offset, comment = _fields(_END, tail, at)

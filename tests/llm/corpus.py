@@ -61,7 +61,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def similar(first: set, second: set) -> bool:
-    return bool(first) and 100 * len(first & second) >= 80 * len(first | second)
+    return not first.isdisjoint(second) and 100 * len(first & second) >= 80 * len(first | second)
 
 
 def components(keys: Iterable[Hashable], linked: Callable) -> dict:

@@ -46,7 +46,8 @@ def test_the_default_masks_miss_no_overlap():
 @pytest.mark.usefixtures("any_size", "without_python")
 def test_flags_equal_those_of_an_exhaustive_search(spark, rng):
     items = [prose(rng, count) for count in (40, 30, 20, 16, 13, 9, 7, 6)]
-    texts = [*ODD_TEXTS, *items, items[0].upper().replace(" ", ",\n "), prose(rng, 20_000) + items[1]]
+    texts = [*ODD_TEXTS, *items, items[0].upper().replace(" ", ",\n ")]
+    texts.append(prose(rng, 20_000) + items[1])
     for _ in range(150):
         words = rng.choice(items).split(" ")
         part = words[rng.randrange(len(words) // 2) :][: rng.randint(10, 25)]

@@ -36,7 +36,7 @@ def brute_force(rows: list, size: int) -> list[tuple]:
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         starts = range(max(len(words) - size + 1, bool(words)))
         sets[doc_id] = {" ".join(words[at : at + size]) for at in starts}
-    root = components(sets, lambda a, b: not sets[a].isdisjoint(sets[b]) and similar(sets[a], sets[b]))
+    root = components(sets, lambda a, b: similar(sets[a], sets[b]))
     return [(doc_id, len(sets[doc_id]), root[doc_id], root[doc_id] == doc_id) for doc_id, _ in rows]
 
 
@@ -82,8 +82,8 @@ def test_every_pair_within_the_radius_shares_a_bucket(spark, rng):
     found = local_table(spark, rows, "a array<long>, b array<long>, errors int").select(
         "errors", hamming_distance(a, b), F.arrays_overlap(index_keys(a), index_keys(b))
     )
-    radius = settings.radius
-    assert set(map(tuple, found.collect())) == {(radius, radius, True), (radius + 1,) * 2 + (False,)}
+    within, beyond = settings.radius, settings.radius + 1
+    assert set(map(tuple, found.collect())) == {(within, within, True), (beyond, beyond, False)}
 
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):

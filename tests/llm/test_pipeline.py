@@ -6,9 +6,10 @@ from tests.llm.corpus import ODD_TEXTS, made_up_words, prose, table, token_ids
 
 
 def write_tables(spark, folder, rows, labels, items) -> str:
-    described = [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows]
+    described = [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
     tables = {
-        "documents": (described, "doc_id long, text string, lang string, source string, n_chars long"),
+        "documents": (described, columns),
         "labels": (labels, "doc_id long, toxic int"),
         "benchmark": (enumerate(items), "item_id long, text string"),
     }

@@ -65,8 +65,9 @@ def test_policies_and_ablations_need_only_the_ledger(spark, rng, tmp_path):
     ledger = write_ledger(documents(spark, enumerate(failures)), f"{tmp_path}/ledger")
     verdicts = apply_policy(ledger).orderBy("doc_id").collect()
     assert [row.failed_rules for row in verdicts] == list(failures.values())
-    for policy, kept in {BASE_POLICY: range(8), STANDARD_POLICY: [0, 3, 7], STRICT_POLICY: [0]}.items():
-        assert {row.doc_id for row in apply_policy(ledger, policy).where("kept").collect()} == {*kept}
+    kept_under = {BASE_POLICY: set(range(8)), STANDARD_POLICY: {0, 3, 7}, STRICT_POLICY: {0}}
+    for policy, kept in kept_under.items():
+        assert {row.doc_id for row in apply_policy(ledger, policy).where("kept").collect()} == kept
 
     effects = {row.rule: row for row in ablations(ledger).collect()}
     assert set(effects) == set(RULES)
@@ -96,7 +97,8 @@ def test_classifier_on_held_out_documents(spark, larger_sample):
 
 def test_one_view_teaches_the_other_what_no_label_shows(spark, rng):
     good, known_spam, new_spam = (made_up_words(rng, 40) for _ in range(3))
-    kinds = [(good, "press"), (known_spam, "farm")] * 100 + [(good, "press"), (new_spam, "farm")] * 200
+    kinds = [(good, "press"), (known_spam, "farm")] * 100
+    kinds += [(good, "press"), (new_spam, "farm")] * 200
     rows = [(n, prose(rng, 50, words), source) for n, (words, source) in enumerate(kinds)]
     rows.append((-1, prose(rng, 50, new_spam), None))
     docs = table(spark, rows, "doc_id long, text string, source string")

@@ -17,7 +17,7 @@ SMALL_FILES = TokenFileSettings(block_tokens=300, file_tokens=20_000)
 
 def tokenized(spark, rows):
     packed = [(doc_id, np.array(ids, "<u4").tobytes()) for doc_id, ids in rows]
-    return table(spark, packed, "doc_id long, tokens_ binary").selectExpr("doc_id", "tokens_ AS ids")
+    return table(spark, packed, "doc_id long, packed binary").selectExpr("doc_id", "packed AS ids")
 
 
 @pytest.mark.parametrize("count", [1, 2, 63, 64, 65, 20_001])
