@@ -124,7 +124,8 @@ def restore_arrivals(store: Store, table: str = "stop_lines") -> list[str]:
     known = store.read("arrived_files").withColumnRenamed("line_count", "known_count")
     sizes = lines.groupBy("file_id").agg(F.count("*").alias("line_count"))
     with scratch_scope(store.spark):
-        new = materialize(sizes.join(known, "file_id", "left").where("!(line_count <=> known_count)"))
+        compared = sizes.join(known, "file_id", "left")
+        new = materialize(compared.where("line_count IS DISTINCT FROM known_count"))
         if changed := new.frame.where("known_count IS NOT NULL").first():
             raise StoreConflictError(f"file {changed.file_id} has changed since it was loaded")
         if new.rows or not store.note("arrivals"):

@@ -43,7 +43,7 @@ def mark_table_headers(lines: DataFrame) -> DataFrame:
 
 
 def identify_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
-    """Give lines from ``read_lines`` a ``line_digest``, and a ``line_id`` that counts up in a block.
+    """Give lines from ``read_lines`` a ``line_digest``, and a ``line_id`` that counts upward.
 
     The ids depend on how the scan was split, so they mean something only once they are written.
     """

@@ -45,7 +45,7 @@ def audit_files(
 
 def short_line_failure() -> Column:
     """What stops a strict run at a line too short for its suffix, as ``first_failure`` puts it."""
-    failure = F.expr("named_struct('field', string(NULL), 'value', line_text, 'reason', 'short_line')")
+    failure = F.expr("struct(string(NULL) AS field, line_text AS value, 'short_line' AS reason)")
     return F.when(F.col("reason") == ExportLayout.unsplittable_reason, failure)
 
 

@@ -53,7 +53,7 @@ def report_stop_files(
     strict: bool = False,
     cluster_id: int = 1,
 ) -> DataFrame:
-    """Load the export files, fit two clusters, and store every record's report row with its cluster.
+    """Load the export files, fit two clusters, and store every record with its cluster.
 
     The rows of the cluster ``cluster_id`` are also listed, in the table ``cluster_listing``.
     """

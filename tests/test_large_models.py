@@ -28,8 +28,8 @@ def test_more_than_a_thousand_centers(spark, tmp_path):
         {"cluster_id": 5 - n, "center": [2.0, n % 30, 1940 + n % 77, *rng.choices([0, 0.5], k=13)]}
         for n in range(1000)
     ]
-    tables = made_up.awkward_tables() | {"given_centers": [*centers, centers[0] | {"cluster_id": 9}]}
-    data_dir = made_up.write_tables(tmp_path, tables)
+    centers.append(centers[0] | {"cluster_id": 9})
+    data_dir = made_up.write_tables(tmp_path, made_up.awkward_tables() | {"given_centers": centers})
     for query in (clusters.nearest_center, clusters.cluster_sizes, clusters.cluster_outliers):
         assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
 
@@ -87,10 +87,10 @@ def lopsided_points(spark):
 
 @pytest.mark.usefixtures("tight_limits")
 def test_a_heavy_point_is_drawn_in_proportion_and_shared_among_tasks(lopsided_points):
-    parts = kmeans._evenly_weighted(lopsided_points, ["x"]).withColumn("task", F.spark_partition_id())
+    parts = kmeans._evenly_weighted(lopsided_points, ["x"]).select("*", F.spark_partition_id())
     heavy = [row for row in parts.collect() if row.features[0] == 0]
     assert (len(heavy), sum(row.weight for row in heavy)) == (300, pytest.approx(1e12))
-    assert len({row.task for row in heavy}) > 1
+    assert len({row[-1] for row in heavy}) > 1
 
 
 def test_a_fit_that_must_settle_is_not_cut_short_in_silence(lopsided_points, monkeypatch):

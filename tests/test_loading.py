@@ -111,7 +111,7 @@ def test_a_file_of_many_blocks_is_read_only_once(spark, configure, store, tmp_pa
     assert 1 <= (bytes_read() - before) / file.stat().st_size < 1.2
 
 
-def test_line_numbers_keys_and_counts_do_not_depend_on_blocks_or_volumes(spark, configure, tmp_path):
+def test_line_keys_and_counts_do_not_depend_on_blocks_or_volumes(spark, configure, tmp_path):
     body = [export_line(record(make=str(n))) if n % 9 else HEADER for n in range(2, 150)]
     files = {1: [HEADER, *body], 2: ["\ufeff" + HEADER, *body[:60]]}
     data_dir = write_tables(tmp_path, {"stop_lines": line_table(files)})

@@ -94,7 +94,7 @@ def test_reading_a_merged_table_shuffles_only_changed_records(spark, sample, pla
 
 
 @pytest.mark.usefixtures("plain_shuffles", "tight_limits")
-def test_deliveries_beyond_the_broadcast_limit_shuffle_nothing_stored(spark, sample, store, plan_of):
+def test_deliveries_too_large_to_broadcast_shuffle_nothing_stored(spark, sample, store, plan_of):
     records, updates = (read_table(spark, sample, name) for name in ("stops", "stop_updates"))
     for part in range(2):
         table = merge_updates(store, records, updates.where(f"update_id % 3 = {part}"))
