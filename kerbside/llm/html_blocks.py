@@ -20,6 +20,7 @@ _UNSEEN_TAGS = set(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
 )
+_PART_TAGS = {"div", "section", "td"}
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
@@ -43,11 +44,20 @@ _IMPLIED_ENDS = {
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names like these say what a page has or is about, not what the element is.
 _MODIFIER = re.compile(r"(has|no|with|without|tag|category)[-_]")
+# Headings that open a part of the page which is not the article.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments?|replies|responses)\W*\d*\W*|leave a (comment|reply)"
+    r"|(related|more) (articles|posts|stories)",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight of them are already beyond Unicode.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 
+# Text counts this many times over under the title, and again in an element marked as the article.
+_HINT_WEIGHT = 3
+
 
 class Block(NamedTuple):
     """
@@ -204,9 +214,16 @@ def parse_blocks(html: str) -> list[Block]:
 
 def _settle_zones(elements: list[_Element], runs: list[_Run]) -> None:
     """Hand zones down the tree. Furniture wins, unless it wraps the page or heads the article."""
-    for run in runs:
-        run.block.prose += len(run.text) - run.link_chars
-        run.block.has_title |= run.block.tag == "h1"
+    opened = set()
+    for text, link_chars, block, _ in runs:
+        block.prose += len(text) - link_chars
+        block.has_title |= block.tag == "h1"
+        opens_part = block.tag in _HEADINGS and block.parent not in opened
+        if opens_part and block.parent.tag in _PART_TAGS and _FURNITURE_HEADING.fullmatch(text):
+            block.parent.zone = FURNITURE
+        while block not in opened:
+            opened.add(block)
+            block = block.parent
     for element in elements[:0:-1]:
         element.parent.prose += element.prose
         element.parent.has_title |= element.has_title or element.tag == "main"
@@ -215,7 +232,8 @@ def _settle_zones(elements: list[_Element], runs: list[_Run]) -> None:
     for element in elements[1:]:
         parent = element.parent
         if element.zone == FURNITURE and element.has_title:
-            if element.tag not in _FURNITURE_TAGS - {"form"} and 2 * element.prose > elements[0].prose:
+            may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
+            if may_wrap and 2 * element.prose > elements[0].prose:
                 element.zone = UNMARKED
             elif parent.zone == ARTICLE and "header" in f"{element.tag} {element.names}":
                 article_headers.add(element)
@@ -227,24 +245,38 @@ def _settle_zones(elements: list[_Element], runs: list[_Run]) -> None:
             element.zone = parent.zone
 
 
+def _under_title(elements: list[_Element], runs: list[_Run]) -> set[_Element]:
+    """The smallest subtree that holds the page's title and some other text."""
+    title = next((run.block for run in runs if run.block.tag == "h1"), None)
+    if title is None:
+        return set()
+    top = title
+    while top.depth and top.prose <= title.prose:
+        top = top.parent
+    subtree = {top}
+    for element in elements[top.number :]:
+        if element.parent in subtree:
+            subtree.add(element)
+    return subtree
+
+
 def _mark_core(elements: list[_Element], runs: list[_Run]) -> None:
     """Mark the element whose children hold the most running text, and the rest of its article."""
-    held = Counter()
-    for run in runs:
-        if run.block.zone != FURNITURE:
-            prose = len(run.text) - run.link_chars
-            holder = run.block if run.steps == 0 else run.block.parent.block
-            held[holder] += prose
-            held[holder.parent.block] += prose / 3
+    runs, held = [run for run in runs if run.block.zone != FURNITURE], Counter()
+    for text, link_chars, block, steps in runs:
+        holder = block if steps == 0 else block.parent.block
+        held[holder] += len(text) - link_chars
+        held[holder.parent.block] += (len(text) - link_chars) / 3
     if not held:
         return
-    core = max(held, key=lambda element: held[element] * (3 if element.has_title else 1))
+    titled = _under_title(elements, runs)
+    core = max(held, key=lambda x: held[x] * _HINT_WEIGHT ** ((x in titled) + (x.zone == ARTICLE)))
     around = core
     while around.depth and around.tag != "article":
         around = around.parent
     core = around if around.depth else core
 
+    comes_in_parts = core.tag == "section" or (core.tag != "article" and bool(core.names))
     for element in elements:
         alike = (element.parent, element.tag, element.names) == (core.parent, core.tag, core.names)
-        continues = alike and (core.tag == "section" or (core.tag != "article" and bool(core.names)))
-        element.in_core = element is core or continues or element.parent.in_core
+        element.in_core = element is core or (alike and comes_in_parts) or element.parent.in_core

@@ -14,7 +14,7 @@ from tests.llm.corpus import table
 
 ONE = "The harbour council met on a wet evening and argued for hours about the old swing bridge."
 TWO = "In the end it voted to repaint the bridge, and to look at the gears again in the spring."
-REMARK = "I have crossed that bridge every day for thirty years and never once seen it swing at all."
+REMARK = "I have crossed that bridge every day for thirty years and never once seen it swing."
 BODY = f"<h1>Bridge vote</h1><p>{ONE}</p><p>So.</p><p>{TWO}</p>"
 TEXT = f"Bridge vote\n\n{ONE}\n\nSo.\n\n{TWO}"
 LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}</a>' for n in range(4))
@@ -39,6 +39,16 @@ LAYOUTS = {
         <div><b>bo</b><p>{REMARK}</p></div></div><div>&copy; Example. All rights reserved.</div>""",
         TEXT,
     ),
+    "short story, long notices": (
+        f"""<div>{REMARK}</div><div><h1>Vote</h1><p>{ONE}</p></div><div>{REMARK}</div>
+        <div><h2>3 Comments</h2><p>{REMARK * 3}</p><p>{REMARK * 3}</p><p>{REMARK}</p></div>""",
+        f"Vote\n\n{ONE}",
+    ),
+    "title in the masthead": (
+        f"""<header><h1>The Daily Example</h1></header><div><h2>Vote</h2><div>{ONE}</div>
+        <div>{TWO}</div></div><div><p>{REMARK}</p></div>""",
+        f"Vote\n\n{ONE}\n\n{TWO}",
+    ),
     "table": (
         f"""<table><tr><td><a href="/">Home</a><br><a href="/b">Back</a>
         <td>{ONE}<br>\n<br>{TWO}<tr><td>Copyright Example</table>""",
@@ -55,10 +65,10 @@ LAYOUTS = {
         f"""<article><section><h2>First</h2><p>{ONE}<ul><li>paint<li>gears</ul></section>
         <section><h2>Second</h2><blockquote>Aye</blockquote><p><a href="/m">The minutes</a>
         <p>{TWO}<table><tr><td>for<td>9</table></section></article>""",
-        "\n\n".join(["First", ONE, "paint", "gears", "Second", "Aye", "The minutes", TWO, "for", "9"]),
+        f"First|{ONE}|paint|gears|Second|Aye|The minutes|{TWO}|for|9".replace("|", "\n\n"),
     ),
     "characters": (
-        "<main><p> a&amp;b\t&lt;i&gt;\r\n c<b>af</b>&eacute;<br>&#x1F697;&nbsp;1 < 2 <!-- x --></main>",
+        "<main><p> a&amp;b\t&lt;i&gt;\r\n c<b>af</b>&eacute;<br>&#x1F697;&nbsp;1 < 2 <!-- x -->",
         "a&b <i> café \U0001f697 1 < 2",
     ),
     "plain text": (ONE, ONE),
@@ -97,7 +107,8 @@ def test_the_article_is_found_in_every_layout(spark):
 def test_garbled_markup_never_stops_the_parser(rng):
     tags = "p div a li td table b h1 svg script article form br select span title".split()
     pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
-    pieces += ["<![x", "<!--", "-->", "<", "&#x110000;", "&#", "<p class>", "<p/>", '<a href="', "w "]
+    pieces += ["<![x", "<!--", "-->", "<", "&#x110000;", "&#", "w "]
+    pieces += ["<p class>", "<p/>", '<a href="']
     for _ in range(2000):
         blocks = parse_blocks("".join(rng.choices(pieces, k=30)))
         assert all(block.text.strip() and block.steps >= 0 for block in blocks)
