@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.documents import document_key, with_decisions
 from kerbside.llm.expressions import character_shingles, trimmed
-from kerbside.llm.linking import LinkRule, connect, shared_buckets
+from kerbside.llm.linking import LinkRule, connect, nodes_of, shared_buckets
 from kerbside.llm.union_find import with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import distill, materialize
@@ -104,9 +104,9 @@ def _duplicates(documents: DataFrame, settings: LineDedupSettings) -> DataFrame:
     nodes = materialize(_signatures(lines, settings)).frame
     shared = shared_buckets(nodes, rule)
 
-    proposed = materialize(shared.frame.select("node", F.lit(True).alias("proposed")).distinct())
+    proposed = nodes_of(shared).for_join().withColumn("proposed", F.lit(True))
     involved = materialize(
-        nodes.join(proposed.for_join(), "node", "left")
+        nodes.join(proposed, "node", "left")
         .where("proposed OR copies > 1")
         .select("digest", F.struct("node", "proposed").alias("entry"), "copies")
     )

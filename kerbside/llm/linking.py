@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbside.limits import ROWS_PER_TASK
 from kerbside.llm.expressions import let
-from kerbside.llm.skew import attach, spread
+from kerbside.llm.skew import attach, condensed, spread
 from kerbside.llm.union_find import union_find, with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import materialize
@@ -60,8 +60,9 @@ def shared_buckets(nodes: DataFrame, rule: LinkRule) -> Measured:
 def connect(nodes: DataFrame, shared: Measured, texts: Measured, rule: LinkRule) -> Measured:
     """The components as a forest ``(node, root)``, given the ``(node, text)`` of shared buckets."""
     spokes = shared.frame.where("node != hub").selectExpr("hub AS a", "node AS b").distinct()
+    spokes = condensed(spokes, shared.rows)
     if rule.near:
-        signatures = _only(nodes.select("node", "signature"), texts.frame)
+        signatures = _only(nodes.select("node", "signature"), texts)
         spokes = _with_both(materialize(spokes).frame, materialize(signatures))
         spokes = spokes.where(rule.near(F.col("of_a"), F.col("of_b"))).select("a", "b")
     forest = union_find(_confirm(spokes, texts, rule))
@@ -69,14 +70,19 @@ def connect(nodes: DataFrame, shared: Measured, texts: Measured, rule: LinkRule)
     members = _members_of_divided_buckets(shared, forest)
     if not members.rows:
         return forest
-    sketches = _sketch(_only(texts.frame, members.frame), rule)
+    sketches = _sketch(_only(texts.frame, members), rule)
     sketches = materialize(nodes.select("node", "signature").join(sketches.for_join(), "node"))
     pairs = _pairs_across_components(members.frame.join(sketches.for_join(), "node"), rule)
     return union_find(_confirm(pairs, texts, rule), forest)
 
 
-def _only(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(materialize(wanted.select("node").distinct()).for_join(), "node", "left_semi")
+def nodes_of(table: Measured) -> Measured:
+    """The distinct nodes that a table mentions."""
+    return materialize(condensed(table.frame.select("node").distinct(), table.rows))
+
+
+def _only(rows: DataFrame, wanted: Measured) -> DataFrame:
+    return rows.join(nodes_of(wanted).for_join(), "node", "left_semi")
 
 
 def _with_both(pairs: DataFrame, values: Measured) -> DataFrame:
@@ -111,7 +117,8 @@ def _members_of_divided_buckets(shared: Measured, forest: Measured) -> Measured:
     shape = F.struct(F.max_by("root", "count").alias("main"), members, strays).alias("shape")
     parts = rooted.groupBy("bucket", "root").count()
     divided = parts.groupBy("bucket").agg(shape, members).where("members > 2 AND shape.strays > 0")
-    shaped = look_up(rooted, F.col("bucket"), materialize(divided), "shape", "node")
+    shapes = materialize(condensed(divided, shared.rows))
+    shaped = look_up(rooted, F.col("bucket"), shapes, "shape", "node")
     return materialize(shaped.where(F.col("shape").isNotNull()))
 
 

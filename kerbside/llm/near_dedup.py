@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.batches import hash_strings, map_texts, mix, shingle_hashes, split_words
 from kerbside.llm.documents import document_key, with_decisions, without
 from kerbside.llm.expressions import word_shingles, words
-from kerbside.llm.linking import LinkRule, connect, shared_buckets
+from kerbside.llm.linking import LinkRule, connect, nodes_of, shared_buckets
 from kerbside.llm.union_find import with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import distill, materialize
@@ -125,7 +125,7 @@ def _components(documents: DataFrame, settings: NearDedupSettings) -> DataFrame:
         .withColumn("node", F.col("document.doc_id"))
     ).frame
     shared = shared_buckets(nodes, rule)
-    proposed = nodes.select("document", "node").join(shared.frame.select("node").distinct(), "node")
+    proposed = nodes.select("document", "node").join(nodes_of(shared).for_join(), "node")
     texts = with_decisions(documents, materialize(proposed), "inner").select("node", "row.text")
     forest = connect(nodes, shared, materialize(texts.distinct()), rule)
 

@@ -1,5 +1,7 @@
 """Sharing work evenly among tasks, whatever the keys."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def condensed(frame: DataFrame, most_rows: int) -> DataFrame:
+    """Merge partitions, so that a light step on a small table doesn't pay for hundreds of tasks."""
+    return frame.coalesce(max(1, math.ceil(10 * most_rows / ROWS_PER_TASK.get(frame.sparkSession))))
+
+
 def join_skewed(rows: DataFrame, entries: Measured, key: str, how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join in which one key may have any share of the distinct ``rows``.
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.skew import attach
+from kerbside.llm.skew import attach, condensed
 from kerbside.sources.scratch import materialize
 from kerbside.sources.sizing import Measured
 
@@ -30,8 +30,9 @@ def union_find(links: Measured, forest: Measured | None = None) -> Measured:
     if forest and links.rows:
         links = _between_trees(links, forest)
     while links.rows:
-        by_larger = links.frame.groupBy(F.greatest("a", "b").alias("node"))
-        hooks = materialize(by_larger.agg(F.min(F.least("a", "b")).alias("root")))
+        by_larger = condensed(links.frame, links.rows).groupBy(F.greatest("a", "b").alias("node"))
+        smallest = by_larger.agg(F.min(F.least("a", "b")).alias("root"))
+        hooks = materialize(condensed(smallest, links.rows))
         if hooks.rows == links.rows:
             # Every link has become a hook, so none is left between two trees.
             return _compress(reduce(Measured.union, layers, hooks))
@@ -45,7 +46,8 @@ def union_find(links: Measured, forest: Measured | None = None) -> Measured:
 def _between_trees(links: Measured, forest: Measured) -> Measured:
     rooted = with_root(with_root(links.frame, "a", forest, "root_a"), "b", forest, "root_b")
     ends = F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b")
-    return materialize(rooted.select(*ends).where("a != b").distinct())
+    between = condensed(rooted, links.rows).select(*ends).where("a != b")
+    return materialize(condensed(between.distinct(), links.rows))
 
 
 def _compress(forest: Measured) -> Measured:
@@ -53,7 +55,8 @@ def _compress(forest: Measured) -> Measured:
     while True:
         climbed = with_root(with_root(forest.frame, "root", forest, "next"), "next", forest, "top")
         rising = (F.col("top") != F.col("next")).alias("rising")
-        step = materialize(climbed.select("node", F.col("top").alias("root"), rising))
+        moved = climbed.select("node", F.col("top").alias("root"), rising)
+        step = materialize(condensed(moved, forest.rows))
         forest = step.bounding(step.frame.drop("rising"))
         if step.frame.where("rising").isEmpty():
             return forest
