@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.errors import KerbsideError, ReconciliationError, StoreConflictError, TooLargeError
-from kerbside.jobs import analysis
+from kerbside.jobs import clustering
 from kerbside.plans import dictionaries
 from kerbside.plans.loading import full_analysis_run
 from kerbside.plans.loading_sql import OUTPUT_COUNTS
@@ -131,7 +131,7 @@ def test_a_stopped_analysis_resumes_and_later_notices_lost_rows(
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(analysis, "store_report", stop_half_way)
+        patch.setattr(clustering, "store_report", stop_half_way)
         full_analysis_run(spark, awkward, tmp_path)
     stopped = Store(spark, tmp_path)
     assert "centers" in stopped.tables and "cluster_report" not in stopped.tables
