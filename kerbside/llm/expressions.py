@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+# In UTF-32 a shingle can be cut out without walking the text up to it.
+CHARACTER_BYTES = 4
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Spark would repeat it for each element of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(**values: Column) -> Column:
+    """Generator: the values as columns that Spark won't merge into the expressions using them.
+
+    Those expressions are then compiled, even if the values need lambdas, which are interpreted.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     # Splitting at a plain space is several times faster than splitting at a pattern.
@@ -40,16 +51,22 @@ def word_windows(word_array: Column, size: int) -> Column:
 
 
 def word_shingles(word_array: Column, size: int) -> Column:
-    """The distinct windows of ``size`` words; fewer words make a single shingle."""
+    """The windows of ``size`` words, repeats included; fewer words make a single shingle."""
     return let(
         word_array,
         lambda bound: F.when(
             F.size(bound).between(1, size), F.array(F.concat_ws(" ", bound))
-        ).otherwise(F.array_distinct(word_windows(bound, size))),
+        ).otherwise(word_windows(bound, size)),
     )
 
 
 def character_shingles(text: Column, size: int) -> Column:
-    """The distinct runs of ``size`` code points; a shorter text is a single shingle."""
-    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
-    return F.when(F.length(text) <= size, F.array(text)).otherwise(F.array_distinct(runs))
+    """A 64-bit hash of every run of ``size`` code points; a shorter text is a single shingle."""
+    width = CHARACTER_BYTES * size
+
+    def hashes(wide: Column) -> Column:
+        last = F.greatest(F.length(wide) - width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(CHARACTER_BYTES))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, F.lit(width))))
+
+    return let(F.encode(text, "UTF-32"), hashes)

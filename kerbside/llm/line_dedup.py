@@ -17,15 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.documents import document_key, with_decisions
-from kerbside.llm.expressions import character_shingles, trimmed
+from kerbside.llm.expressions import CHARACTER_BYTES, character_shingles, computed_once, trimmed
 from kerbside.llm.linking import LinkRule, connect, nodes_of, shared_buckets
 from kerbside.llm.union_find import with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import distill, materialize
 
-_CHARACTER_BYTES = 4
 _MINIMUM_BITS = 24
 _PROBES = 8
+_SHINGLES_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -145,40 +145,58 @@ def _signatures(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
     its minimum. An empty bin borrows from others in a fixed random order (Shrivastava, 2017).
     """
     bins = range(settings.bands * settings.band_rows)
+    keys = [f"key{slot}" for slot in range(_SHINGLES_PER_ROW)]
 
-    def minimum(own: int) -> str:
+    def minimum(own: int) -> Column:
+        # The xor clears the high bits of this bin's keys alone, which makes them the smallest.
+        least = f"least({', '.join(f'{key} ^ {own << _MINIMUM_BITS}' for key in keys)})"
+        found = f"min({least}) FILTER (WHERE hit & shiftleft(1L, {own}) != 0)"
+        return F.expr(f"if({found} < {1 << _MINIMUM_BITS}, {found}, NULL) AS min{own}")
+
+    def filled(own: int) -> str:
         lenders = random.Random(own).choices(bins, k=_PROBES)
-        return f"coalesce({', '.join(f'least[{i}]' for i in [own, *lenders])}, array_min(least))"
+        return f"coalesce({', '.join(f'min{number}' for number in [own, *lenders])}, any_minimum)"
 
+    hit = " | ".join(f"shiftleft(1L, int({key} >> {_MINIMUM_BITS}))" for key in keys)
+    minima = F.array(*(f"min{number}" for number in bins))
     bands = ", ".join(
-        f"xxhash64({band}, {', '.join(map(minimum, bins[band :: settings.bands]))})"
+        f"xxhash64({band}, {', '.join(map(filled, bins[band :: settings.bands]))})"
         for band in range(settings.bands)
     )
-    minima = ", ".join(f"min(value) FILTER (WHERE bin = {own})" for own in bins)
-
-    # In UTF-32 a shingle can be cut out without walking the line up to it. The generator around
-    # the encoding keeps it from being repeated for each shingle.
-    width = _CHARACTER_BYTES * settings.shingle_chars
-    starts = f"sequence(1, greatest(length(wide) - {width - 1}, 1), {_CHARACTER_BYTES})"
     return (
-        lines.selectExpr("inline(array(struct(digest.*, encode(line, 'UTF-32') AS wide)))")
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("*", f"xxhash64(substring(wide, start, {width})) AS hash")
-        .selectExpr(
-            "*",
-            f"int(hash >>> {64 - _MINIMUM_BITS}) AS value",
-            f"(hash & {2**32 - 1}) * {len(bins)} >> 32 AS bin",
-        )
+        _shingle_keys(lines, settings.shingle_chars, len(bins))
+        .selectExpr("*", f"{hit} AS hit")
         .groupBy("high", "low")
-        .agg(
-            F.expr("count_if(start = 1) AS copies"),
-            F.expr(f"array({minima}) AS minima"),
-        )
-        .selectExpr("*", f"explode(transform(array(minima), least -> array({bands}))) AS signature")
+        .agg(F.expr("count(*) FILTER (WHERE start = 1) AS copies"), *map(minimum, bins))
+        .withColumn("any_minimum", F.array_min(minima))
         .selectExpr(
             "monotonically_increasing_id() AS node",
             "struct(high, low) AS digest",
             "copies",
-            "signature",
+            # The lambda takes this step out of a generated method too long for the JIT compiler.
+            f"transform(array({bands}), band -> band) AS signature",
         )
     )
+
+
+def _shingle_keys(lines: DataFrame, shingle_chars: int, bins: int) -> DataFrame:
+    """Each shingle's bin and hash in one number. Several to a row are faster to aggregate."""
+    width, slots = CHARACTER_BYTES * shingle_chars, range(_SHINGLES_PER_ROW)
+    last = f"greatest(length(wide) - {width - 1}, 1)"
+    starts = f"sequence(1, {last}, {CHARACTER_BYTES * _SHINGLES_PER_ROW})"
+
+    def shingle_hash(slot: int) -> str:
+        start = f"least(start + {CHARACTER_BYTES * slot}, last)"
+        return f"xxhash64(substring(wide, {start}, {width})) AS hash{slot}"
+
+    def key(slot: int) -> str:
+        own_bin = f"(hash{slot} & {2**32 - 1}) * {bins} >> 32"
+        return f"{own_bin} << {_MINIMUM_BITS} | hash{slot} >>> {64 - _MINIMUM_BITS} AS key{slot}"
+
+    halves = {half: F.col("digest")[half] for half in ("high", "low")}
+    return (
+        lines.select(computed_once(**halves, wide=F.encode("line", "UTF-32")))
+        .selectExpr("*", f"{last} AS last", f"explode({starts}) AS start")
+        .selectExpr("*", *map(shingle_hash, slots))
+        .selectExpr("high", "low", "start", *map(key, slots))
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.limits import ROWS_PER_TASK
-from kerbside.llm.expressions import let
+from kerbside.llm.expressions import computed_once
 from kerbside.llm.skew import attach, condensed, spread
 from kerbside.llm.union_find import union_find, with_root
 from kerbside.operators.lookup import look_up
@@ -31,7 +31,7 @@ class LinkRule:
     """Two texts are linked if they share a bucket, are near, and are similar enough.
 
     ``buckets`` gives the array of a signature's buckets, and ``near``, if given, tests two
-    signatures. ``shingles`` gives a text's set, whose Jaccard similarity must reach ``percent``.
+    signatures. ``shingles`` lists a text's shingles; as sets, ``percent`` of them must be shared.
     """
 
     buckets: Callable[[Column], Column]
@@ -91,18 +91,14 @@ def _with_both(pairs: DataFrame, values: Measured) -> DataFrame:
 
 def _confirm(pairs: DataFrame, texts: Measured, rule: LinkRule) -> Measured:
     """The pairs whose full shingle sets are similar enough."""
-
-    def similar(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        both = F.size(sets[0]).cast("long") + F.size(sets[1])
-        return (100 + rule.percent) * common >= rule.percent * both
-
     candidates = materialize(pairs)
     if not candidates.rows:
         return candidates
-    sets = F.array(rule.shingles(F.col("of_a")), rule.shingles(F.col("of_b")))
     with_texts = _with_both(spread(candidates.frame, "a", "b"), texts)
-    return materialize(with_texts.where(let(sets, similar)).select("a", "b"))
+    sets = computed_once(x=rule.shingles(F.col("of_a")), y=rule.shingles(F.col("of_b")))
+    similar = f"""100L * (size(array_distinct(x)) + size(array_distinct(y)))
+        >= {100 + rule.percent}L * size(array_union(x, y))"""
+    return materialize(with_texts.select("a", "b", sets).where(similar).select("a", "b"))
 
 
 def _members_of_divided_buckets(shared: Measured, forest: Measured) -> Measured:
@@ -124,9 +120,10 @@ def _members_of_divided_buckets(shared: Measured, forest: Measured) -> Measured:
 
 def _sketch(texts: DataFrame, rule: LinkRule) -> Measured:
     """Each set's size, and a bitmap in which each of its shingles has flipped one bit."""
-    shingle = F.explode(rule.shingles(F.col("text"))).alias("shingle")
+    listed = spread(texts, "node").select("node", computed_once(all=rule.shingles(F.col("text"))))
+    shingle = F.explode(F.array_distinct("all")).alias("shingle")
     bit = F.pmod(F.hash("shingle"), 64 * _PARITY_WORDS).alias("bit")
-    bits = spread(texts, "node").select("node", shingle).select("node", bit)
+    bits = listed.select("node", shingle).select("node", bit)
     parity = [
         F.expr(f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit), 0L))")
         for word in range(_PARITY_WORDS)
