@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbside.limits import ROWS_PER_TASK
 from kerbside.llm.expressions import computed_once
-from kerbside.llm.skew import attach, condensed, spread
+from kerbside.llm.skew import attach, condensed, join_salted, spread
 from kerbside.llm.union_find import union_find, with_root
 from kerbside.operators.lookup import look_up
 from kerbside.sources.scratch import materialize
@@ -62,9 +62,10 @@ def connect(nodes: DataFrame, shared: Measured, texts: Measured, rule: LinkRule)
     spokes = shared.frame.where("node != hub").selectExpr("hub AS a", "node AS b").distinct()
     spokes = condensed(spokes, shared.rows)
     if rule.near:
-        signatures = _only(nodes.select("node", "signature"), texts)
-        spokes = _with_both(materialize(spokes).frame, materialize(signatures))
-        spokes = spokes.where(rule.near(F.col("of_a"), F.col("of_b"))).select("a", "b")
+        signatures = materialize(_only(nodes.select("node", "signature"), texts))
+        signed = attach(materialize(spokes).frame, "a", signatures, "of_a")
+        signed = attach(signed, "b", signatures, "of_b")
+        spokes = signed.where(rule.near(F.col("of_a"), F.col("of_b"))).select("a", "b")
     forest = union_find(_confirm(spokes, texts, rule))
 
     members = _members_of_divided_buckets(shared, forest)
@@ -85,8 +86,15 @@ def _only(rows: DataFrame, wanted: Measured) -> DataFrame:
     return rows.join(nodes_of(wanted).for_join(), "node", "left_semi")
 
 
-def _with_both(pairs: DataFrame, values: Measured) -> DataFrame:
-    return attach(attach(pairs, "a", values, "of_a"), "b", values, "of_b")
+def _with_texts(pairs: Measured, texts: Measured) -> DataFrame:
+    """Add ``of_a`` and ``of_b``. Texts grow with the corpus, so they are never broadcast."""
+    rows = pairs.frame
+    for end in ("a", "b"):
+        own = texts.frame.toDF(end, f"of_{end}")
+        if pairs.fits_broadcast:
+            own = own.join(pairs.for_join(), end, "left_semi")
+        rows = join_salted(rows, texts.bounding(own.hint("merge")), end, keys=pairs)
+    return rows
 
 
 def _confirm(pairs: DataFrame, texts: Measured, rule: LinkRule) -> Measured:
@@ -94,7 +102,7 @@ def _confirm(pairs: DataFrame, texts: Measured, rule: LinkRule) -> Measured:
     candidates = materialize(pairs)
     if not candidates.rows:
         return candidates
-    with_texts = _with_both(spread(candidates.frame, "a", "b"), texts)
+    with_texts = _with_texts(candidates, texts)
     sets = computed_once(x=rule.shingles(F.col("of_a")), y=rule.shingles(F.col("of_b")))
     similar = f"""100L * (size(array_distinct(x)) + size(array_distinct(y)))
         >= {100 + rule.percent}L * size(array_union(x, y))"""

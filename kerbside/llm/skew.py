@@ -26,17 +26,28 @@ def condensed(frame: DataFrame, most_rows: int) -> DataFrame:
 def join_skewed(rows: DataFrame, entries: Measured, key: str, how: str = "inner") -> DataFrame:
     """An ``inner`` or ``left`` join in which one key may have any share of the distinct ``rows``.
 
-    Entries that fit are broadcast. Otherwise the rows of each common key are salted into lanes,
-    and its entries are repeated in every lane; that reads the keys of ``rows`` once more.
+    Entries that fit are broadcast. Otherwise the keys of ``rows`` are read once more, for salting.
     """
     if entries.fits_broadcast:
         return rows.join(F.broadcast(entries.frame), key, how)
+    return join_salted(rows, entries, key, how)
 
+
+def join_salted(
+    rows: DataFrame, entries: Measured, key: str, how: str = "inner", keys: Measured | None = None
+) -> DataFrame:
+    """A shuffle join that deals the rows of each common key into lanes, which all get its entries.
+
+    ``keys``, if given, has the same keys as ``rows`` and is cheaper to count.
+    """
     spark = rows.sparkSession
-    by_bytes = BROADCAST_BYTES.get(spark) * entries.rows // entries.size
+    by_bytes = BROADCAST_BYTES.get(spark) * entries.rows // max(entries.size, 1)
     rows_per_lane = max(1, min(ROWS_PER_TASK.get(spark), by_bytes))
+    if keys and keys.rows <= rows_per_lane:
+        return rows.join(entries.frame, key, how)
     common = materialize(
-        rows.groupBy(key)
+        (keys.frame if keys else rows)
+        .groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_lane).alias("lanes"))
         .where(F.col("lanes") > 1)
         .orderBy(F.desc("lanes"), key)
