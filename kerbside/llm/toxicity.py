@@ -195,6 +195,8 @@ def fit_toxicity(
         evidence = scans.select("label", *law.evidence(F.struct("n_words", "segments")))
         label, *features = (column.to_numpy() for column in evidence.toArrow().columns)
     weights = fit_logistic(np.column_stack(features), label, _PRIOR_WEIGHTS)
+    # Arrow would otherwise hold on to the memory through which the lexicon came.
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(lexicon, law, tuple(weights.tolist()), settings)
 
 
