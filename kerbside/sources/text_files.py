@@ -8,7 +8,6 @@ from kerbside.limits import ROWS_PER_TASK
 from kerbside.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_RESTORED_PATH = r"/file_id=(-?\d+)/volume=(\d+)/[^/]*$"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -73,14 +72,19 @@ def _in_volumes(lines: DataFrame) -> DataFrame:
     return numbered.drop("stretch").unionByName(copies)
 
 
+def _restored_number(which: int) -> Column:
+    below_folder = F.substring_index("source_file", "/", -3)
+    return F.regexp_extract(below_folder, r"^file_id=(-?\d+)/volume=(\d+)/", which).try_cast("long")
+
+
 def restored_file_id() -> Column:
     """The ``file_id`` of a row whose ``source_file`` was written by ``restore_files``, or null."""
-    return F.regexp_extract("source_file", _RESTORED_PATH, 1).try_cast("long").alias("file_id")
+    return _restored_number(1).alias("file_id")
 
 
 def volume_number() -> Column:
     """Which volume of a restored file a ``source_file`` is; 0 for any other file."""
-    return F.coalesce(F.regexp_extract("source_file", _RESTORED_PATH, 2).try_cast("long"), F.lit(0))
+    return F.coalesce(_restored_number(2), F.lit(0))
 
 
 def delivered_name() -> Column:
