@@ -5,10 +5,12 @@ summed class probabilities. So each tree is fitted on its own, with its own boot
 the trees are read into a ``Forest``, which decides by majority vote like any stored one.
 """
 
+import math
 import random
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import compress
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -46,6 +48,23 @@ class ForestSettings:
     feature_subset: str = "sqrt"
     seed: int = SEED
 
+    def candidates(self, feature_count: int) -> str:
+        """``feature_subset``, with the square root taken of all features, constant ones too."""
+        if self.feature_subset == "sqrt":
+            return str(math.ceil(math.sqrt(feature_count)))
+        return self.feature_subset
+
+
+def _splitting_features(examples: DataFrame, features: Sequence[str]) -> tuple[str, ...]:
+    """The features that vary, or else the first one; none if there are no examples.
+
+    A node whose candidates are all constant becomes a leaf, however mixed its labels are.
+    """
+    varies = examples.agg(*(F.min(name) < F.max(name) for name in features)).first()
+    if varies[0] is None:
+        return ()
+    return tuple(compress(features, varies)) or (features[0],)
+
 
 def _bootstrap(examples: DataFrame, task: Task, seed: int) -> DataFrame:
     """One tree's sample of the weighted examples, in the form that the estimator takes.
@@ -70,9 +89,11 @@ def train_and_save(
     """Train a forest and save it under a new path, together with its feature order.
 
     ``examples`` is a written table of codes with a ``row_count`` weight. If it is empty, nothing
-    is saved.
+    is saved. Features that never vary are left out, so that they don't crowd out other candidates.
     """
-    if examples.isEmpty():
+    candidates = settings.candidates(len(task.features))
+    task = replace(task, features=_splitting_features(examples, task.features))
+    if not task.features:
         return
 
     def train_tree(number: int) -> str:
@@ -87,7 +108,7 @@ def train_and_save(
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             impurity=settings.impurity,
-            featureSubsetStrategy=settings.feature_subset,
+            featureSubsetStrategy=candidates,
             seed=seed,
             weightCol="weight",
         )

@@ -62,12 +62,13 @@ def test_poisson_draws_have_their_mean_as_variance(spark, mean):
     assert zeros == pytest.approx(np.exp(-mean), abs=0.015)
 
 
-def test_a_weak_signal_among_millions_of_copies_is_learnt(spark):
+@pytest.mark.parametrize("varying", [len(BASE16), 6])
+def test_a_weak_signal_among_millions_of_copies_is_learnt(spark, varying):
     def errors_beyond_the_best_rule(seed: int) -> float:
         rng, rows = random.Random(seed), []
         for _ in range(64):
-            # All features vary, since a node whose four candidates are constant becomes a leaf.
-            codes = [rng.randrange(2 if slot == seed else 6) for slot in range(len(BASE16))]
+            codes = [rng.randrange(2 if slot == seed else 6) for slot in range(varying)]
+            codes += [0] * (len(BASE16) - varying)
             copies, percent = rng.randrange(5000, 10_000), 55 if codes[seed] else 47
             rows += [(*codes, 1, copies * percent), (*codes, 0, copies * (100 - percent))]
         columns = ", ".join(f"{name} int" for name in (*BASE16, INJURY.target))
