@@ -24,18 +24,25 @@ def _sum_before(weight: Column, window: WindowSpec) -> Column:
 
 
 def with_position(
-    table: Measured, group: str, order: Sequence[Column], name: str, weight: Column | None = None
+    table: Measured,
+    group: str,
+    order: Sequence[Column],
+    name: str,
+    weight: Column | None = None,
+    fewest_slices: int = 1,
 ) -> DataFrame:
     """Add each row's zero-based position in its group; ``order`` must leave no ties.
 
-    With a ``weight``, each row takes up that many positions.
+    With a ``weight``, each row takes up that many positions. ``fewest_slices`` shares a dominant
+    group among tasks even where the table would fit one.
 
     A large table is cut into consecutive slices of the order. Each slice is numbered on its own
     and then shifted by the total of the slices before it. The slices are written down first,
     because their bounds come from a sample and both steps must see the same ones.
     """
     weight = F.lit(1) if weight is None else weight
-    slices = math.ceil(table.rows / ROWS_PER_TASK.get(table.frame.sparkSession))
+    rows_per_task = ROWS_PER_TASK.get(table.frame.sparkSession)
+    slices = max(fewest_slices, math.ceil(table.rows / rows_per_task))
     if slices <= 1:
         in_group = Window.partitionBy(group).orderBy(*order)
         return table.frame.withColumn(name, _sum_before(weight, in_group))
