@@ -14,6 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm.batches import map_texts, pack, unpack
 
@@ -86,6 +87,15 @@ class _Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition.value)
 
+    @cached_property
+    def _running_tokenizer(self) -> Tokenizer:
+        """For joined words. Byte-level BPE goes without its split pattern, the costliest step."""
+        if not isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+            return self._tokenizer
+        unsplit = Tokenizer.from_str(self._definition.value)
+        unsplit.pre_tokenizer.use_regex = False
+        return unsplit
+
     @cached_property
     def _cut_between(self) -> np.ndarray:
         """For each pair of bytes, whether a text may be cut between them."""
@@ -129,23 +139,27 @@ class _Encoder:
 
         plain_words, others = map(words.take, groups)
         self._words = pa.concat_arrays([self._words, plain_words, others])
-        found = [self._encode_joined(plain_words), self._encode_each(others)]
+        found = [self._encode_joined(plain_words), self._encode_each(others, self._tokenizer)]
         self._ids = pa.concat_arrays([self._ids, *found])
         return self._ids.take(places)
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
         lots = map(list, batched(texts.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE))
-        encode = self._tokenizer.encode_batch_fast
+        encode = tokenizer.encode_batch_fast
         ids = [each.ids for lot in lots for each in encode(lot, add_special_tokens=False)]
         return pa.array(ids, self._ids.type)
 
     def _encode_joined(self, words: pa.Array) -> pa.Array:
-        """Encode words of a space and letters as running text, which halves the cost of each."""
+        """Encode words of a space and letters as running text, at a fraction of the cost.
+
+        If the tokens part at every word's edge, no merge crossed one, so each has its own ids.
+        """
         lots = batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
-        ids = self._encode_each(pa.array(map("".join, lots), pa.string())).flatten()
+        texts = pa.array(map("".join, lots), pa.string())
+        ids = self._encode_each(texts, self._running_tokenizer).flatten()
         if len(ids):
             opens, closes = self._word_edges[:, ids.to_numpy()]
             starts = np.flatnonzero(opens | np.roll(closes, 1))
             if len(starts) == len(words):
                 return pa.ListArray.from_arrays(np.append(starts, len(ids)), ids)
-        return self._encode_each(words)
+        return self._encode_each(words, self._tokenizer)

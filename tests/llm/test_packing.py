@@ -6,6 +6,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kerbside.llm.documents import read_corpus_table
 from kerbside.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -49,6 +52,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, rng, name):
     assert [as_list(row.ids) for row in found.collect()] == token_ids(name, texts, 2)
 
 
+def test_a_merge_across_a_space_never_joins_two_words(spark):
+    # A made-up vocabulary whose only merge is one that the split pattern rules out.
+    tokenizer = Tokenizer(BPE({"a": 0, "b": 1, "Ġ": 2, "aĠ": 3}, [("a", "Ġ")]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    found = tokenize(documents(spark, [(1, " a b")]), Vocabulary(tokenizer.to_str(), end_id=9))
+    assert as_list(found.first().ids) == [2, 0, 2, 1, 9]
+
+
 def test_exact_complements_beat_best_fit():
     lengths = [51] * 6 + [27] * 6 + [26] * 6 + [23] * 12
     assert best_fit_decreasing(lengths, 100) == 11
