@@ -172,9 +172,10 @@ def _signatures(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
         .selectExpr(
             "monotonically_increasing_id() AS node",
             "struct(high, low) AS digest",
-            "copies",
-            # The lambda takes this step out of a generated method too long for the JIT compiler.
-            f"transform(array({bands}), band -> band) AS signature",
+            # A lambda takes this step out of a generated method too long for the JIT compiler.
+            # What it wraps is interpreted, so it goes around the cheapest column.
+            "transform(array(copies), same -> same)[0] AS copies",
+            f"array({bands}) AS signature",
         )
     )
 
