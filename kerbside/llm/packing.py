@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.packing_plan import Pattern, plan_patterns
+from kerbside.llm.skew import shuffle_tasks
 from kerbside.llm.tokenizing import id_type
 from kerbside.operators.ranking import with_position
 from kerbside.sources.scratch import materialize
@@ -48,7 +49,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         _slots(plan_patterns(counts, capacity)),
         "length long, first_rank long, end_rank long, repeats long, sequence long, place long",
     )
-    ranked = with_position(stored, "length", [F.col("row.doc_id"), F.col("row.piece")], "rank")
+    # Full pieces all have one length, and so do the pieces of copies.
+    order, tasks = [F.col("row.doc_id"), F.col("row.piece")], shuffle_tasks(pieces.sparkSession)
+    ranked = with_position(stored, "length", order, "rank", fewest_slices=tasks)
     return (
         ranked.join(F.broadcast(slots), "length")
         .where("first_rank <= rank AND rank < end_rank")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.limits import BROADCAST_BYTES, ROWS_PER_TASK
@@ -13,9 +13,13 @@ from kerbside.sources.sizing import Measured
 _SALTED_KEYS = 100_000
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal out rows that are small but costly, which Spark would leave to a few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
 
 
 def condensed(frame: DataFrame, most_rows: int) -> DataFrame:
