@@ -12,7 +12,7 @@ from kerbside.jobs.clustering import report_loaded
 from kerbside.jobs.encoding import encode_loaded
 from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
-from kerbside.presets import TASKS
+from kerbside.presets import SEED, TASKS
 from kerbside.session import run_concurrently
 from kerbside.sources.store import Store
 from kerbside.sources.tables import local_table
@@ -30,7 +30,7 @@ OUTPUTS = (
 
 
 def _encode_and_model(store: Store) -> None:
-    encode_loaded(store)
+    encode_loaded(store, split_seed=SEED)
     classifiers = (partial(classify_loaded, store, task) for task in TASKS)
     run_concurrently(store.spark, partial(report_loaded, store), *classifiers)
     rates = reduce(DataFrame.union, (store.read(f"{task.name}_success_rate") for task in TASKS))

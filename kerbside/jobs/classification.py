@@ -1,14 +1,13 @@
 """Training forests, testing them on held-out records, and scoring new records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import class_name, label_of, percentage
 from kerbside.functions.parsing import EXPORT, Layout
-from kerbside.functions.sampling import held_out
 from kerbside.functions.trees import prediction
 from kerbside.functions.vectors import vector
-from kerbside.jobs.encoding import encode_loaded
+from kerbside.jobs.encoding import encode_loaded, split_features
 from kerbside.jobs.loading import load_files
 from kerbside.jobs.reporting import report
 from kerbside.operators.encode import flagged_codes, usable_codes
@@ -21,15 +20,11 @@ from kerbside.operators.forest_training import (
 )
 from kerbside.operators.lookup import join_few_to_many
 from kerbside.operators.versions import VERSION_COLUMNS, latest_versions
-from kerbside.presets import HELD_OUT_SHARE, Task
+from kerbside.presets import Task
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import Commit, Store
 
 
-def _is_held_out(settings: ForestSettings) -> Column:
-    return held_out("line_key", HELD_OUT_SHARE, settings.seed)
-
-
 def classify_loaded(store: Store, task: Task, settings: ForestSettings = ForestSettings()) -> None:
     """Stage: train a forest on most of the stored ``features``, and test it on the rest.
 
@@ -37,12 +32,12 @@ def classify_loaded(store: Store, task: Task, settings: ForestSettings = ForestS
     """
 
     def train_and_test(commit: Commit) -> None:
-        codes, for_testing = store.read("features"), _is_held_out(settings)
-        examples = distinct_examples(codes.where(~for_testing), [task])
+        training, held_out = split_features(store, settings.seed)
+        examples = distinct_examples(training, [task])
         forest = train_forest(examples, task, settings, commit.attach(f"{task.name}_forest"))
         predictions = commit.write(
             f"{task.name}_predictions",
-            codes.where(for_testing).select(
+            held_out.select(
                 "line_id",
                 vector(task.features).alias("features"),
                 class_name(task, label_of(task)).alias("label"),
@@ -81,14 +76,11 @@ def classified_records(
     store: Store, task: Task, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Every example of a finished classification; only held-out ones have a prediction."""
-    training = (
-        store.read("features")
-        .where(~_is_held_out(settings))
-        .select(
-            vector(task.features).alias("features"),
-            class_name(task, label_of(task)).alias("label"),
-            F.lit(False).alias("held_out"),
-        )
+    codes, _ = split_features(store, settings.seed)
+    training = codes.select(
+        vector(task.features).alias("features"),
+        class_name(task, label_of(task)).alias("label"),
+        F.lit(False).alias("held_out"),
     )
     tested = store.read(f"{task.name}_predictions").select(
         "features", "label", F.lit(True).alias("held_out"), "prediction"

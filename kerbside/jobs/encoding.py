@@ -17,30 +17,49 @@ def report_text(shown: Sequence[str] = REPORT_FIELDS) -> Column:
     return F.struct(*shown).alias("report")
 
 
+def _is_held_out(seed: int) -> Column:
+    return held_out("line_key", HELD_OUT_SHARE, seed)
+
+
 def store_features(
-    store: Store, records: DataFrame, keep: list[Column], features: Mapping[str, Column]
+    store: Store,
+    records: DataFrame,
+    keep: list[Column],
+    features: Mapping[str, Column],
+    split_seed: int | None = None,
 ) -> None:
     """Stage: split records into ``features`` and ``unusable_records`` in one pass.
 
     A usable record gives its ``keep`` columns, computed from its text, and its ``features``,
     computed from its codes. An unusable one keeps all its columns in ``record``, with a ``reason``.
+
+    With a ``split_seed``, each side of that split gets its own files. They make up ``features``
+    together, and the tables ``training`` and ``held_out`` apart.
     """
+    parts, part = ["features"], F.lit("features")
+    if split_seed is not None:
+        parts = ["training", "held_out"]
+        part = F.when(_is_held_out(split_seed), "held_out").otherwise("training")
 
     def encode(commit: Commit) -> None:
         quarantined = [unusable_reason().alias("reason"), F.struct("*").alias("record")]
         commit.append_routed(
             flagged_codes(records, [*keep, *quarantined]).withColumns(dict(features)),
-            F.when(F.col("usable"), "features").otherwise("unusable_records"),
+            F.when(F.col("usable"), part).otherwise("unusable_records"),
             {
-                "features": [*records.select(keep).columns, *features],
+                **dict.fromkeys(parts, [*records.select(keep).columns, *features]),
                 "unusable_records": ["reason", "record"],
             },
         )
+        commit.combine("features", parts)
+        commit.note("split_seed", split_seed)
 
     store.once("encode", encode, records.select(keep).schema.simpleString(), list(features))
 
 
-def encode_loaded(store: Store, shown: Sequence[str] = REPORT_FIELDS) -> None:
+def encode_loaded(
+    store: Store, shown: Sequence[str] = REPORT_FIELDS, split_seed: int | None = None
+) -> None:
     """Stage: encode the loaded ``records``, keeping each code in a column of its own.
 
     The long free-text fields aren't read; ``line_id`` leads back to them in ``records``.
@@ -49,7 +68,18 @@ def encode_loaded(store: Store, shown: Sequence[str] = REPORT_FIELDS) -> None:
     numbered = with_line_numbers(store.read("records"), store.measured("line_blocks"))
     records = numbered.select(*place, *dict.fromkeys([*CODEBOOK, *shown]))
     codes = {field: F.col(field) for field in CODEBOOK}
-    store_features(store, records, [*map(F.col, place), report_text(shown)], codes)
+    store_features(store, records, [*map(F.col, place), report_text(shown)], codes, split_seed)
+
+
+def split_features(store: Store, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The loaded records' ``features`` to train on, and those held out for testing.
+
+    If they were stored under this seed, neither side reads the rows of the other.
+    """
+    if store.note("split_seed") == seed:
+        return store.read("training"), store.read("held_out")
+    codes, for_testing = store.read("features"), _is_held_out(seed)
+    return codes.where(~for_testing), codes.where(for_testing)
 
 
 def store_split(

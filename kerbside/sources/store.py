@@ -277,6 +277,12 @@ class Commit:
             segments = [*(each for each in segments if each not in small), merged]
         self._set(table, schema, segments)
 
+    def combine(self, table: str, parts: Sequence[str]) -> None:
+        """Make a table of the folders of like tables of this commit, without copying any rows."""
+        entries = [self.tables[part] for part in parts]
+        segments = [segment for entry in entries for segment in entry["segments"]]
+        self._set(table, StructType.fromJson(entries[0]["schema"]), segments)
+
     def _set(self, table: str, schema: StructType, segments: Sequence[Segment]) -> None:
         filled = [segment for segment in segments if segment.rows]
         self.tables[table] = {"schema": schema.jsonValue(), "segments": filled}
