@@ -9,11 +9,13 @@ from kerbside.errors import ReconciliationError
 from kerbside.functions.parsing import EXPORT, Layout
 from kerbside.jobs.classification import classify_loaded
 from kerbside.jobs.clustering import report_loaded
-from kerbside.jobs.encoding import encode_loaded
+from kerbside.jobs.encoding import encode_loaded, split_features
 from kerbside.jobs.indexing import store_loaded_dictionaries
 from kerbside.jobs.loading import load_files
+from kerbside.operators.forest_training import distinct_examples
 from kerbside.presets import SEED, TASKS
 from kerbside.session import run_concurrently
+from kerbside.sources.scratch import scratch_scope
 from kerbside.sources.store import Store
 from kerbside.sources.tables import local_table
 
@@ -29,11 +31,23 @@ OUTPUTS = (
 )
 
 
+def _shared_counts(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The examples for the forests, and those with the held-out records added for the clusters."""
+    training, held_out = split_features(store, SEED)
+    examples = distinct_examples(training, TASKS)
+    others = held_out.withColumn("row_count", F.lit(1)).select(examples.columns)
+    return examples, examples.union(others)
+
+
 def _encode_and_model(store: Store) -> None:
     encode_loaded(store, split_seed=SEED)
-    classifiers = (partial(classify_loaded, store, task) for task in TASKS)
-    run_concurrently(store.spark, partial(report_loaded, store), *classifiers)
-    rates = reduce(DataFrame.union, (store.read(f"{task.name}_success_rate") for task in TASKS))
+    rate_tables = [f"{task.name}_success_rate" for task in TASKS]
+    all_fitted = {"centers", *rate_tables} <= set(store.tables)
+    with scratch_scope(store.spark):
+        examples, counted = (None, None) if all_fitted else _shared_counts(store)
+        classifiers = (partial(classify_loaded, store, task, shared=examples) for task in TASKS)
+        run_concurrently(store.spark, partial(report_loaded, store, counted=counted), *classifiers)
+    rates = reduce(DataFrame.union, map(store.read, rate_tables))
     store.once("success rates", lambda commit: commit.write("success_rates", rates))
 
 

@@ -11,6 +11,7 @@ from kerbside.jobs.encoding import encode_loaded, split_features
 from kerbside.jobs.loading import load_files
 from kerbside.jobs.reporting import report
 from kerbside.operators.encode import flagged_codes, usable_codes
+from kerbside.operators.features import task_columns
 from kerbside.operators.forest_training import (
     ForestSettings,
     distinct_examples,
@@ -25,15 +26,23 @@ from kerbside.sources.scratch import materialize
 from kerbside.sources.store import Commit, Store
 
 
-def classify_loaded(store: Store, task: Task, settings: ForestSettings = ForestSettings()) -> None:
+def classify_loaded(
+    store: Store,
+    task: Task,
+    settings: ForestSettings = ForestSettings(),
+    shared: DataFrame | None = None,
+) -> None:
     """Stage: train a forest on most of the stored ``features``, and test it on the rest.
 
     Saves ``<task>_forest``, and writes ``<task>_predictions`` and ``<task>_success_rate``.
+    If the training side's ``distinct_examples`` are ``shared`` among tasks, it isn't read again.
     """
 
     def train_and_test(commit: Commit) -> None:
         training, held_out = split_features(store, settings.seed)
-        examples = distinct_examples(training, [task])
+        examples = distinct_examples(training, [task]) if shared is None else shared
+        # The bootstrap hashes the columns in order, so a forest depends on that order.
+        examples = examples.select(*dict.fromkeys([*task_columns([task]), *examples.columns]))
         forest = train_forest(examples, task, settings, commit.attach(f"{task.name}_forest"))
         predictions = commit.write(
             f"{task.name}_predictions",

@@ -17,7 +17,7 @@ from kerbside.limits import GROUPS_PER_FIT
 from kerbside.operators import lloyd
 from kerbside.operators.centers import Centers, assign, assign_usable, summarize_clusters
 from kerbside.operators.encode import flagged_codes
-from kerbside.operators.features import count_distinct_rows
+from kerbside.operators.features import add_up_counts, count_distinct_rows
 from kerbside.operators.kmeans import KMeansSettings, centers_of, fit_model
 from kerbside.operators.versions import (
     VERSION_COLUMNS,
@@ -38,14 +38,19 @@ def store_clusters(
     features: Sequence[str] = BASE16,
     settings: KMeansSettings = KMeansSettings(),
     origin: str = "record table",
+    counted: DataFrame | None = None,
 ) -> Centers:
     """Stage: fit k-means, write ``centers`` with their sizes and costs, and save the model.
 
-    ``origin`` names the records; stored centers of another origin are refused.
+    ``origin`` names the records; stored centers of another origin are refused. ``counted``, the
+    same records on fewer rows with a ``row_count`` each, is read in place of the codes if given.
     """
 
     def fit(commit: Commit) -> None:
-        points = materialize(count_distinct_rows(codes, features))
+        if counted is None:
+            points = materialize(count_distinct_rows(codes, features))
+        else:
+            points = materialize(add_up_counts(counted, features))
         model = fit_model(points, features, settings)
         centers = centers_of(model, features)
         commit.note("centers", list(centers.positions.items()))
@@ -58,9 +63,12 @@ def store_clusters(
     return Centers(tuple(features), dict(store.note("centers")))
 
 
-def cluster_loaded(store: Store, settings: KMeansSettings = KMeansSettings()) -> Centers:
+def cluster_loaded(
+    store: Store, settings: KMeansSettings = KMeansSettings(), counted: DataFrame | None = None
+) -> Centers:
     """Stage: fit and store clusters of the loaded records' ``features``."""
-    return store_clusters(store, store.read("features"), BASE16, settings, origin="loaded files")
+    codes = store.read("features")
+    return store_clusters(store, codes, BASE16, settings, origin="loaded files", counted=counted)
 
 
 def store_report(store: Store, codes: DataFrame, centers: Centers, *keep: str) -> None:
@@ -73,10 +81,12 @@ def store_report(store: Store, codes: DataFrame, centers: Centers, *keep: str) -
     store.once("report", write, centers, keep)
 
 
-def report_loaded(store: Store, settings: KMeansSettings = KMeansSettings()) -> None:
+def report_loaded(
+    store: Store, settings: KMeansSettings = KMeansSettings(), counted: DataFrame | None = None
+) -> None:
     """Stages: cluster the loaded records' ``features``, and write the report of that fit."""
     codes = store.read("features").withColumn("features", vector(BASE16))
-    centers = cluster_loaded(store, settings)
+    centers = cluster_loaded(store, settings, counted)
     store_report(store, codes, centers, "source_file", "line_no", "line_id", "features")
 
 

@@ -26,6 +26,11 @@ def count_distinct_rows(frame: DataFrame, columns: Sequence[str | Column]) -> Da
     return frame.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
+def add_up_counts(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like ``count_distinct_rows``, for rows that each stand for ``row_count`` records."""
+    return counted.groupBy(*columns).agg(F.sum("row_count").alias("row_count"))
+
+
 def task_columns(tasks: Sequence[Task]) -> list[str]:
     """The encoded fields that the tasks need, as features or as targets."""
     return list(dict.fromkeys(name for task in tasks for name in (*task.features, task.target)))

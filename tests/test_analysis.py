@@ -39,10 +39,16 @@ def analysis(spark, awkward, tmp_path_factory) -> tuple[Store, Counter]:
     return store, rows_read
 
 
-def test_each_model_reads_only_its_side_of_the_split(analysis):
+def test_training_records_are_grouped_once_and_not_read_for_testing(analysis):
+    store, rows_read = analysis
+    grouping, report = 1, 1
+    assert rows_read["training"] == (grouping + report) * store.measured("training").rows
+
+
+def test_held_out_records_are_not_read_for_training(analysis):
     store, rows_read = analysis
     points, report = 1, 1
-    assert rows_read["features"] == (points + report + len(TASKS)) * store.measured("features").rows
+    assert rows_read["held_out"] == (points + report + len(TASKS)) * store.measured("held_out").rows
 
 
 @pytest.mark.parametrize("seed", [SEED, SEED + 1], ids=["stored seed", "other seed"])
