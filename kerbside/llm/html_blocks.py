Skip needless work per tag when page_texts builds a page's tree

Symptom: HTML extraction took 571 CPU seconds a GB, 479 of them in Python, mostly in the parsing stage.
Evidence: A profile put half of parsing in the tag handlers: every element had its names and style examined, every end tag searched the open elements, and a character class was tried at each place in the text.
Fix: Attributes are examined only where there are some, an end tag tries the innermost element first, empty runs return at once, and white space is found by literal searches. The blocks are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 205 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1213 -> 819 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 64 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 181 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,7 @@
 """Cutting one HTML page, however malformed, into text blocks that know their place in the tree."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -31,6 +31,7 @@ _FURNITURE_NAMES = set(
     subscribe toolbar topbar topnav trending widget""".split()
 )
 _ARTICLE_NAMES = {"article", "content", "entry", "main", "post", "story"}
+_TAG_ZONES = dict.fromkeys(_FURNITURE_TAGS, FURNITURE) | dict.fromkeys(_ARTICLE_NAMES, ARTICLE)
 # The open elements that a start tag ends, and those beyond which it doesn't look for them.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -41,6 +42,7 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "a": ({"a"}, _BLOCK_TAGS),
 }
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names like these say what a page has or is about, not what the element is.
 _MODIFIER = re.compile(r"(has|no|with|without|tag|category)[-_]")
@@ -53,7 +55,7 @@ _FURNITURE_HEADING = re.compile(
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits; eight of them are already beyond Unicode.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
+_SPACES = re.compile("  +")
 
 # Text counts this many times over under the title, and again in an element marked as the article.
 _HINT_WEIGHT = 3
@@ -105,7 +107,7 @@ class _Parser(HTMLParser):
         root.block = root.parent = root
         self.elements, self.runs = [root], []
         self._top = root
-        self._open: dict[str, list[_Element]] = {}
+        self._open: dict[str, list[_Element]] = defaultdict(list)
         self._parts, self._link_chars, self._after_break = [], 0, False
         self._last_depth = self._shallowest = 0
 
@@ -120,14 +122,17 @@ class _Parser(HTMLParser):
             if self._top.block.tag == "p" or self._top.block.tag in _HEADINGS:
                 self._close(self._top.block)
         if tag in _IMPLIED_ENDS:
-            ended, barrier = map(self._innermost, _IMPLIED_ENDS[tag])
-            if ended.depth > barrier.depth:
+            ends, barriers = _IMPLIED_ENDS[tag]
+            ended = self._innermost(ends)
+            if ended.depth and ended.depth > self._innermost(barriers).depth:
                 self._close(ended)
         if tag not in _VOID_TAGS:
-            self._push(tag, dict(attrs))
+            self._push(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        element = self._innermost(_HEADINGS if tag in _HEADINGS else [tag])
+        element = self._top
+        if element.tag != tag:
+            element = self._innermost(_HEADINGS if tag in _HEADINGS else [tag])
         if element.depth and (
             element.block is element or element.unseen or element.depth > self._top.block.depth
         ):
@@ -151,26 +156,24 @@ class _Parser(HTMLParser):
         self._end_run()
 
     def _innermost(self, tags) -> _Element:
-        found = (self._open[tag][-1] for tag in self._open.keys() & tags if self._open[tag])
-        return max(found, key=lambda element: element.depth, default=self.elements[0])
+        innermost = self.elements[0]
+        for tag in tags:
+            if (opened := self._open.get(tag)) and opened[-1].depth > innermost.depth:
+                innermost = opened[-1]
+        return innermost
 
-    def _push(self, tag: str, attrs: dict) -> None:
+    def _push(self, tag: str, attrs: list) -> None:
         parent = self._top
         element = _Element(tag, len(self.elements), parent, parent.depth + 1)
-        element.names = " ".join(filter(None, map(attrs.get, ("class", "id", "role", "itemprop"))))
-        element.zone = _own_zone(tag, element.names)
-        element.linked = parent.linked or (tag == "a" and "href" in attrs)
-        element.unseen = (
-            parent.unseen
-            or tag in _UNSEEN_TAGS
-            or "hidden" in attrs
-            or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-            or (element.zone == FURNITURE and tag in ("a", "span", "ins"))
-        )
+        element.zone = _TAG_ZONES.get(tag, UNMARKED)
+        element.linked = parent.linked
+        element.unseen = parent.unseen or tag in _UNSEEN_TAGS
+        if attrs:
+            _apply_attributes(element, dict(attrs))
         starts_block = tag in _BLOCK_TAGS and not parent.unseen
         element.block = element if starts_block else parent.block
         self.elements.append(element)
-        self._open.setdefault(tag, []).append(element)
+        self._open[tag].append(element)
         self._top = element
 
     def _close(self, element: _Element) -> None:
@@ -178,17 +181,43 @@ class _Parser(HTMLParser):
             self._end_run()
         while self._top is not element.parent:
             self._top = self._open[self._top.tag].pop().parent
-        self._shallowest = min(self._shallowest, self._top.depth)
+        if self._top.depth < self._shallowest:
+            self._shallowest = self._top.depth
 
     def _end_run(self) -> None:
-        text, block = _WHITE_SPACE.sub(" ", "".join(self._parts)).strip(" "), self._top.block
+        if not self._parts:
+            return
+        text, block = "".join(self._parts), self._top.block
         if text and not text.isspace():
+            text = _collapse_white_space(text)
             steps = self._last_depth + block.depth - 2 * min(self._shallowest, block.depth)
             self.runs.append(_Run(text, min(self._link_chars, len(text)), block, steps))
             self._last_depth = self._shallowest = block.depth
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
+def _collapse_white_space(text: str) -> str:
+    # Searching for literals is several times faster than trying a character class at every place.
+    for space in "\t\n\v\f\r":
+        if space in text:
+            text = text.replace(space, " ")
+    return _SPACES.sub(" ", text).strip(" ")
+
+
+def _apply_attributes(element: _Element, attrs: dict) -> None:
+    if not attrs.keys().isdisjoint(_NAMING_ATTRIBUTES):
+        element.names = " ".join(filter(None, map(attrs.get, _NAMING_ATTRIBUTES)))
+        element.zone = _own_zone(element.tag, element.names)
+    if element.tag == "a" and "href" in attrs:
+        element.linked = True
+    if (
+        "hidden" in attrs
+        or (attrs.get("style") and _HIDING_STYLE.search(attrs["style"]))
+        or (element.zone == FURNITURE and element.tag in ("a", "span", "ins"))
+    ):
+        element.unseen = True
+
+
 def _own_zone(tag: str, names: str) -> str:
     if tag in ("html", "body"):
         return UNMARKED
@@ -262,7 +291,7 @@ def _under_title(elements: list[_Element], runs: list[_Run]) -> set[_Element]:
 
 def _mark_core(elements: list[_Element], runs: list[_Run]) -> None:
     """Mark the element whose children hold the most running text, and the rest of its article."""
-    runs, held = [run for run in runs if run.block.zone != FURNITURE], Counter()
+    runs, held = [run for run in runs if run.block.zone != FURNITURE], defaultdict(int)
     for text, link_chars, block, steps in runs:
         holder = block if steps == 0 else block.parent.block
         held[holder] += len(text) - link_chars
@@ -278,5 +307,6 @@ def _mark_core(elements: list[_Element], runs: list[_Run]) -> None:
 
     comes_in_parts = core.tag == "section" or (core.tag != "article" and bool(core.names))
     for element in elements:
-        alike = (element.parent, element.tag, element.names) == (core.parent, core.tag, core.names)
+        beside = element.parent is core.parent
+        alike = beside and (element.tag, element.names) == (core.tag, core.names)
         element.in_core = element is core or (alike and comes_in_parts) or element.parent.in_core

@@ -3,7 +3,9 @@
 import html
 import re
 from itertools import combinations, product
+from unittest.mock import Mock
 
+from kerbside.llm import html_blocks
 from kerbside.llm.documents import read_corpus_table
 from kerbside.llm.html_blocks import parse_blocks
 from kerbside.llm.html_extraction import extract_main_text
@@ -115,6 +117,21 @@ def test_garbled_markup_never_stops_the_parser(rng):
     assert parse_blocks(f"<p>a &#{'9' * 5000}; b")[0].text == "a � b"
 
 
+def test_only_elements_with_names_have_them_examined(monkeypatch):
+    monkeypatch.setattr(html_blocks, "_own_zone", own_zone := Mock(wraps=html_blocks._own_zone))
+    blocks = parse_blocks(f'<nav>{LINKS}</nav><main>{BODY}<p class="ad">{REMARK}</main><p>{ONE}')
+    zones = ["furniture"] * 4 + ["article"] * 4 + ["furniture", "unmarked"]
+    assert [block.zone for block in blocks] == zones
+    own_zone.assert_called_once_with("p", "ad")
+
+
+def test_only_ascii_white_space_is_collapsed(rng):
+    for _ in range(500):
+        text = "".join(rng.choices("a  \t\n\v\f\r\x1c\x85\xa0\u2003", k=rng.randrange(9)))
+        expected = [re.sub(r"[\t-\r ]+", " ", text).strip(" ")] if text.strip() else []
+        assert [block.text for block in parse_blocks(f"<p>{text}</p>")] == expected
+
+
 def test_sample_pages_give_their_article(spark, larger_sample):
     expected = []
     for page_id, url, page in read_corpus_table(spark, larger_sample, "pages").collect():
