Read a well-formed tag with one match in page_texts

Symptom: Parsing still took 38 of the 58 task seconds of HTML extraction, nearly all in Python.
Evidence: In a profile, the standard parser's tokenizing cost more than the handlers now do: several matches and a count of lines for each tag.
Fix: One match reads a well-formed tag and the text before it. Comments, scripts and malformed markup still go to the standard parser, and the handlers get the same events.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 205 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1213 -> 819 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 64 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 181 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,9 +3,10 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from kerbside.llm.html_tags import TagParser
+
 # The zones of a page: marked as not content, marked as the article, or not marked.
 FURNITURE, ARTICLE, UNMARKED = "furniture", "article", "unmarked"
 
@@ -100,7 +101,7 @@ class _Run(NamedTuple):
     steps: int
 
 
-class _Parser(HTMLParser):
+class _Parser(TagParser):
     def __init__(self):
         super().__init__()
         root = _Element("", 0)

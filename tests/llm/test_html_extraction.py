@@ -2,6 +2,7 @@
 
 import html
 import re
+from html.parser import HTMLParser
 from itertools import combinations, product
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ from kerbside.llm import html_blocks
 from kerbside.llm.documents import read_corpus_table
 from kerbside.llm.html_blocks import parse_blocks
 from kerbside.llm.html_extraction import extract_main_text
+from kerbside.llm.html_tags import TagParser
 from kerbside.llm.min_cut import label_by_min_cut
 from kerbside.llm.queries import page_texts
 from tests.compare import assert_same_rows
@@ -117,6 +119,55 @@ def test_garbled_markup_never_stops_the_parser(rng):
     assert parse_blocks(f"<p>a &#{'9' * 5000}; b")[0].text == "a � b"
 
 
+def parser_events(base: type[HTMLParser], page: str) -> list[tuple]:
+    events = []
+
+    class Recorder(base):
+        def handle_starttag(self, tag, attrs):
+            events.append(("start", tag, [(name, value or "") for name, value in attrs]))
+
+        def handle_endtag(self, tag):
+            events.append(("end", tag))
+
+        def handle_data(self, data):
+            events.append(("text", data))
+
+    parser = Recorder()
+    parser.feed(page)
+    parser.close()
+    return events
+
+
+def test_tags_are_read_as_the_standard_parser_reads_them(rng):
+    # The markup is made up for the test, and much of it is corrupted on purpose.
+    names = ["p", "DIV", "a", "br", "x-y", "o:p", "a.b", "script", "Style", "title", "é", ""]
+    attributes = [" hidden", " ID=a/", ' class="a &amp; b"', " href='>'", ' a=""', " b=c'd", " /"]
+    attributes += [" b =x", " b= x", " b==x", 'c="d"', " id=", "\xa0id=a", " id=a\xa0b", ' a="']
+    texts = ["", "", "w ", "\n", "&amp", "&#10;", "&", "<", "<!-- <p> -->", "<?x?>", "<!doctype>"]
+
+    def piece() -> str:
+        inner = rng.choice(names) + "".join(rng.choices(attributes, k=rng.choice([0, 0, 1, 2])))
+        end = rng.choice([">"] * 8 + [" >", "/>", " />", "/ >", ""])
+        return rng.choice(["<", "<", "</"]) + inner + end + rng.choice(texts)
+
+    for _ in range(3000):
+        page = "".join(piece() for _ in range(8))
+        assert parser_events(TagParser, page) == parser_events(HTMLParser, page), page
+
+
+def test_only_odd_and_raw_text_tags_take_the_tolerant_way(monkeypatch):
+    tolerated = []
+
+    def parse_starttag(parser, at, parse=HTMLParser.parse_starttag):
+        end = parse(parser, at)
+        tolerated.append(parser.rawdata[at:end])
+        return end
+
+    monkeypatch.setattr(HTMLParser, "parse_starttag", parse_starttag)
+    parse_blocks(f"<ul id=menu>{LINKS}</ul><script>1<b</script><div class = odd>{BODY}<br/></div>")
+    assert tolerated == ["<script>", "<div class = odd>"]
+
+
 def test_only_elements_with_names_have_them_examined(monkeypatch):
     monkeypatch.setattr(html_blocks, "_own_zone", own_zone := Mock(wraps=html_blocks._own_zone))
     blocks = parse_blocks(f'<nav>{LINKS}</nav><main>{BODY}<p class="ad">{REMARK}</main><p>{ONE}')
