Set up each page's minimum cut from plain lists in page_texts

Symptom: The labelling stage of HTML extraction spent more time in Python than in the JVM, on graphs of about twenty nodes.
Evidence: 9 of its 17 task seconds were outside the JVM. Each number became an Arrow scalar, each node a Counter, and edges at furniture were made only to be dropped.
Fix: A batch's numbers are converted through NumPy, capacities are kept in dicts, and only the edges that count are made. Maximum flow still labels every page.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 205 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1213 -> 819 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 64 -> 38 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 181 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,13 +14,14 @@ gets its own result. Columns other than ``page_id``, ``url`` and ``html`` are ne
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from kerbside.llm.batches import map_texts
+from kerbside.llm.batches import map_texts, offsets_of
 from kerbside.llm.expressions import let
 from kerbside.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, parse_blocks
 from kerbside.llm.min_cut import label_by_min_cut
@@ -135,21 +136,24 @@ def _graph(blocks: Column, shape_evidence: list[int]) -> Column:
     return let(marked, lambda has_article: F.transform(blocks, lambda b: node(b, has_article)))
 
 
-def _edges(nodes: list[list[int]]) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
-    for at, (_, parent, steps) in enumerate(nodes):
-        if at:
-            yield at - 1, at, _NEIGHBOURS // max(steps, 2)
-        if parent in last_child:
-            yield last_child[parent], at, _SIBLINGS
+def _edges(
+    gains: list[int], parents: list[int], steps: list[int]
+) -> Iterator[tuple[int, int, int]]:
+    # Furniture is expected beside content, so it says nothing about its neighbours.
+    joins, last_child = [gain > _FURNITURE // 2 for gain in gains], {}
+    for at, parent in enumerate(parents):
+        if joins[at]:
+            if at and joins[at - 1]:
+                yield at - 1, at, _NEIGHBOURS // max(steps[at], 2)
+            if parent in last_child and joins[last_child[parent]]:
+                yield last_child[parent], at, _SIBLINGS
         last_child[parent] = at
 
 
 def _label_pages(graphs: pa.Array) -> pa.Array:
-    def label(nodes: list[list[int]]) -> list[bool]:
-        gains = [gain for gain, _, _ in nodes]
-        # Furniture is expected beside content, so it says nothing about its neighbours.
-        edges = (e for e in _edges(nodes) if min(gains[e[0]], gains[e[1]]) > _FURNITURE // 2)
-        return label_by_min_cut(gains, edges)
-
-    return pa.array([label(nodes.as_py()) for nodes in graphs], pa.list_(pa.bool_()))
+    # Through NumPy, the numbers reach Python without an Arrow scalar being made for each.
+    nodes, labels = graphs.flatten().flatten().to_numpy().reshape(-1, 3), []
+    for start, end in pairwise(offsets_of(graphs.value_lengths())):
+        gains, parents, steps = nodes[start:end].T.tolist()
+        labels.append(label_by_min_cut(gains, _edges(gains, parents, steps)))
+    return pa.array(labels, pa.list_(pa.bool_()))

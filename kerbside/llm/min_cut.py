@@ -1,6 +1,6 @@
 """The best two-way labelling of a graph, as a minimum cut found by maximum flow."""
 
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Iterable, Sequence
 
 
@@ -11,10 +11,9 @@ def label_by_min_cut(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]
     Of equally good choices the smallest is returned.
     """
     excess = list(gains)
-    residual = [Counter() for _ in gains]
+    residual = [{} for _ in gains]
     for a, b, weight in edges:
-        residual[a][b] += weight
-        residual[b][a] += weight
+        residual[a][b] = residual[b][a] = residual[a].get(b, 0) + weight
 
     chosen = [False] * len(gains)
     for start in range(len(gains)):
@@ -39,7 +38,7 @@ def label_by_min_cut(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]
 
 
 def _search(
-    start: int, residual: list[Counter], excess: list[int], chosen: list[bool]
+    start: int, residual: list[dict[int, int]], excess: list[int], chosen: list[bool]
 ) -> tuple[dict[int, int], int | None]:
     """Search breadth first for a node that can still pass flow to the sink."""
     came_from, queue = {start: start}, deque([start])

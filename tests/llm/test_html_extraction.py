@@ -1,12 +1,15 @@
 """Main-text extraction on made-up pages, and the minimum cut against trying every labelling."""
 
+import cProfile
 import html
 import re
 from html.parser import HTMLParser
 from itertools import combinations, product
 from unittest.mock import Mock
 
-from kerbside.llm import html_blocks
+import pyarrow as pa
+
+from kerbside.llm import html_blocks, html_extraction
 from kerbside.llm.documents import read_corpus_table
 from kerbside.llm.html_blocks import parse_blocks
 from kerbside.llm.html_extraction import extract_main_text
@@ -101,6 +104,24 @@ def test_the_cut_is_the_best_of_all_labellings(rng):
         assert tuple(label_by_min_cut(gains, edges)) == max(worth, key=worth.get)
 
 
+def test_pages_of_a_batch_are_labelled_apart_and_furniture_pulls_no_neighbour():
+    # Each node is its gain, its parent and the steps from the node before.
+    strong, weak, doubtful, furniture = [90, 1, 2], [5, 1, 2], [-5, 1, 2], [-100, 1, 2]
+    graphs = [[strong], [], [doubtful, strong], [doubtful], [], [weak, furniture, doubtful]]
+    labels = [[True], [], [True, True], [False], [], [True, False, False]]
+    batch = pa.array(graphs, pa.list_(pa.list_(pa.int32())))
+    for start in range(len(graphs) + 1):
+        assert html_extraction._label_pages(batch[start:]).to_pylist() == labels[start:]
+
+
+def test_labelling_makes_few_python_calls_for_each_block():
+    blocks = 1000
+    batch = pa.array([[[90, 1, 2]] * blocks], pa.list_(pa.list_(pa.int32())))
+    with cProfile.Profile(builtins=False) as profile:
+        html_extraction._label_pages(batch)
+    assert sum(entry.callcount for entry in profile.getstats()) < 3 * blocks
+
+
 def test_the_article_is_found_in_every_layout(spark):
     rows = [(None, name, page) for name, (page, _) in LAYOUTS.items()]
     found = extract_main_text(pages(spark, rows + rows[:1])).select("url", "text").collect()
