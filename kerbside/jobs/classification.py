@@ -1,6 +1,6 @@
 """Training forests, testing them on held-out records, and scoring new records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.functions.labels import class_name, label_of, percentage
@@ -24,6 +24,9 @@ from kerbside.operators.versions import VERSION_COLUMNS, latest_versions
 from kerbside.presets import Task
 from kerbside.sources.scratch import materialize
 from kerbside.sources.store import Commit, Store
+from kerbside.sources.tables import local_table
+
+_RATE_SCHEMA = "task string, tested bigint, errors bigint, success_rate double"
 
 
 def classify_loaded(
@@ -44,22 +47,22 @@ def classify_loaded(
         # The bootstrap hashes the columns in order, so a forest depends on that order.
         examples = examples.select(*dict.fromkeys([*task_columns([task]), *examples.columns]))
         forest = train_forest(examples, task, settings, commit.attach(f"{task.name}_forest"))
-        predictions = commit.write(
-            f"{task.name}_predictions",
-            held_out.select(
-                "line_id",
-                vector(task.features).alias("features"),
-                class_name(task, label_of(task)).alias("label"),
-                class_name(task, prediction(forest)).alias("prediction"),
-            ),
+        predictions = held_out.select(
+            "line_id",
+            vector(task.features).alias("features"),
+            class_name(task, label_of(task)).alias("label"),
+            class_name(task, prediction(forest)).alias("prediction"),
         )
         tested, right = F.count("prediction"), F.count_if(F.col("prediction") == F.col("label"))
-        rate = predictions.frame.agg(
-            F.lit(task.name).alias("task"),
+        observation = Observation()
+        counted = predictions.observe(
+            observation,
             tested.alias("tested"),
             (tested - right).alias("errors"),
             percentage(right, tested).alias("success_rate"),
         )
+        commit.write(f"{task.name}_predictions", counted)
+        rate = local_table(store.spark, [(task.name, *observation.get.values())], _RATE_SCHEMA)
         commit.write(f"{task.name}_success_rate", rate)
 
     store.once(f"classify {task.name}", train_and_test, task, settings)

@@ -16,6 +16,7 @@ from kerbside.plans.loading import full_analysis_run
 from kerbside.presets import HELD_OUT_SHARE, SEED, TASKS
 from kerbside.sources.store import Store
 from tests.compare import assert_same_rows
+from tests.made_up import HEADER, write_text
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,24 @@ def test_held_out_records_are_not_read_for_training(analysis):
     assert rows_read["held_out"] == (points + report + len(TASKS)) * store.measured("held_out").rows
 
 
+@pytest.mark.parametrize("task", [task.name for task in TASKS])
+def test_predictions_are_rated_without_being_read_back(analysis, task):
+    store, rows_read = analysis
+    hits = [row.prediction == row.label for row in store.read(f"{task}_predictions").collect()]
+    expected = (task, len(hits), hits.count(False), 100 * sum(hits) / len(hits))
+    assert_same_rows(store.read(f"{task}_success_rate").collect(), [expected])
+    assert rows_read[f"{task}_predictions"] == 0
+
+
+def test_without_records_the_success_rates_are_null(store, tmp_path):
+    write_text(tmp_path / "in.txt", [HEADER, "", HEADER])
+    load_files(store, tmp_path / "in.txt")
+    encode_loaded(store, split_seed=SEED)
+    for task in TASKS:
+        classify_loaded(store, task)
+        assert store.read(f"{task.name}_success_rate").collect() == [(task.name, 0, 0, None)]
+
+
 @pytest.mark.parametrize("seed", [SEED, SEED + 1], ids=["stored seed", "other seed"])
 def test_the_sides_of_a_split_follow_its_seed(analysis, seed):
     store, _ = analysis
